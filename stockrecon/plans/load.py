@@ -2,7 +2,10 @@
 
 Rows whose key is null, and every row of a key that occurs more than once,
 go to a quarantine side table; the rest becomes a published version whose
-keys are known to be usable as join targets.
+keys are known to be usable as join targets. Keys are counted first (one
+map-side-combined aggregate per table), so a table without bad keys skips
+the anti join and writes no quarantine at all. With ``copy=False`` such a
+table is not copied either: the version names the source in place.
 """
 
 from __future__ import annotations
@@ -14,27 +17,41 @@ from pyspark.sql import DataFrame, SparkSession
 from stockrecon.model import KEYS, LEDGER_TABLES, Ledger
 from stockrecon.plans.runs import new_run_id
 from stockrecon.sinks.snapshots import SnapshotStore
-from stockrecon.sources.files import load_report_row, read_table, split_bad_keys
+from stockrecon.sources.files import load_report_row, read_table, split_bad_keys, table_path
 
 
 def load_tables(
-    store: SnapshotStore, tables: dict[str, DataFrame], run_id: str | None = None
+    store: SnapshotStore,
+    tables: dict[str, DataFrame],
+    run_id: str | None = None,
+    sources: dict[str, str] | None = None,
 ) -> tuple[int, DataFrame]:
     """Quarantine bad keys of typed ``tables`` and publish the rest.
 
+    ``sources`` maps table names to read-only source paths; when given and
+    no key is bad, the new version names those paths instead of copying.
     Returns the new version and the load report (table_name, rows_read,
     null_keys, repeated_key_rows, rows_loaded), staged in the run folder.
     """
     run_id = run_id or new_run_id("load")
     base = store.latest_version()
+    splits = {name: split_bad_keys(tables[name], KEYS[name]) for name in LEDGER_TABLES}
+    reports = [load_report_row(name, splits[name][2]) for name in LEDGER_TABLES]
+    report = store.stage(reduce(DataFrame.unionByName, reports), run_id, "load_report")
+    bad = {r["table_name"]: r["null_keys"] + r["repeated_key_rows"] for r in report.collect()}
+    if sources is not None and not any(bad.values()):
+        version = store.publish_paths(
+            {n: sources[n] for n in LEDGER_TABLES}, base, run_id, note="registered keys_checked"
+        )
+        return version, report
     clean: dict[str, DataFrame] = {}
-    reports = []
     for name in LEDGER_TABLES:
-        ok, bad, counts = split_bad_keys(tables[name], KEYS[name])
-        bad.write.mode("errorifexists").parquet(f"{store.quarantine_dir(run_id)}/{name}")
-        clean[name] = ok
-        reports.append(load_report_row(name, counts))
-    report = store.stage(reduce(DataFrame.unionByName, reports), run_id, "load_report")
+        ok, quarantined, _ = splits[name]
+        if bad[name]:
+            quarantined.write.mode("errorifexists").parquet(f"{store.quarantine_dir(run_id)}/{name}")
+            clean[name] = ok
+        else:
+            clean[name] = tables[name]
     ledger = Ledger(*(clean[n] for n in LEDGER_TABLES))
     name = store.write_tables(ledger, store.new_dir_name(run_id))
     version = store.publish(name, base, run_id, note="load keys_checked")
@@ -43,8 +60,13 @@ def load_tables(
 
 def load_ledger(
     spark: SparkSession, src_root: str, store: SnapshotStore, fmt: str = "parquet",
-    run_id: str | None = None,
+    run_id: str | None = None, copy: bool = True,
 ) -> tuple[int, DataFrame]:
-    """Read the three tables from files at ``src_root`` and load them into ``store``."""
+    """Read the three tables from files at ``src_root`` and load them into ``store``.
+
+    ``copy=False`` registers clean Parquet sources in place instead of
+    copying them; the source must then never change.
+    """
     tables = {n: read_table(spark, src_root, n, fmt) for n in LEDGER_TABLES}
-    return load_tables(store, tables, run_id)
+    sources = {n: table_path(src_root, n, fmt) for n in LEDGER_TABLES} if not copy and fmt == "parquet" else None
+    return load_tables(store, tables, run_id, sources)

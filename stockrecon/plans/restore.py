@@ -51,10 +51,10 @@ def restore_snapshot(
     run_id = run_id or new_run_id("restore")
     latest = store.latest_version()
     report = store.stage(restore_report(store, version), run_id, "restore_report")
-    target_dir = store.marker(version)["dir"]
-    if dry_run or store.marker(latest)["dir"] == target_dir:
+    target = store.table_paths(version)
+    if dry_run or store.table_paths(latest) == target:
         return report, None
-    new_version = store.publish(target_dir, latest, run_id, note=f"restore of {version} keys_checked")
+    new_version = store.publish_paths(target, latest, run_id, note=f"restore of {version} keys_checked")
     row = store.spark.createDataFrame([(version,)], "row_key bigint").select(
         F.lit(None).cast("bigint").alias("line_id"), F.lit(0).alias("step"),
         F.lit("ledger").alias("table_name"), F.lit("restore").alias("action"), "row_key",

@@ -3,7 +3,7 @@
 Layout under ``root``::
 
     data/<dir>/<table>/      Parquet files of one written state
-    published/<NNNNNNNNNN>   marker of version N: JSON naming the data dir
+    published/<NNNNNNNNNN>   marker of version N: JSON naming each table's path
     runs/<run_id>/...        plans, verifications and change lists of a run
     audit/run_id=<id>/       the append-only audit trail
     quarantine/<run_id>/     rows set aside on load
@@ -14,13 +14,16 @@ If that marker exists, another run published first and this one is refused,
 so readers never mix tables of two versions and a run never publishes on a
 stale base. The store needs a file system whose create-if-absent is atomic.
 Earlier versions stay readable; restoring one publishes a new marker that
-points at its folder, copying nothing.
+points at its tables, copying nothing. A version may also name tables
+outside the store (a key-checked source registered in place), which are
+then treated as read-only and never written.
 """
 
 from __future__ import annotations
 
 import json
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -67,41 +70,64 @@ class SnapshotStore:
     def marker(self, version: int) -> dict:
         return json.loads(self.fs.read_text(self._marker(version)))
 
-    def published_dirs(self) -> set[str]:
-        return {self.marker(v)["dir"] for v in self.versions()}
+    def table_paths(self, version: int) -> dict[str, str]:
+        return self.marker(version)["tables"]
+
+    def published_paths(self) -> set[str]:
+        return {p for v in self.versions() for p in self.table_paths(v).values()}
 
     def unpublished_dirs(self) -> list[str]:
         """Data folders no marker names: writes of runs that stopped or were refused."""
-        published = self.published_dirs()
-        return [d for d in self.fs.list_names(f"{self.root}/data") if d not in published]
+        published = self.published_paths()
+        return [
+            d for d in self.fs.list_names(f"{self.root}/data")
+            if not any(p.startswith(self.data_dir(d) + "/") for p in published)
+        ]
 
     def read(self, version: int | None = None) -> Ledger:
         """The three tables of ``version`` (default: the latest)."""
         v = self.latest_version() if version is None else version
         if v is None:
             raise LookupError(f"no published version in {self.root}")
-        return self.read_dir(self.marker(v)["dir"])
+        return self.read_paths(self.table_paths(v))
 
-    def read_dir(self, name: str) -> Ledger:
-        base = self.data_dir(name)
-        t = {n: conform(self.spark.read.parquet(f"{base}/{n}"), n) for n in LEDGER_TABLES}
+    def read_paths(self, paths: dict[str, str]) -> Ledger:
+        t = {n: conform(self.spark.read.parquet(paths[n]), n) for n in LEDGER_TABLES}
         return Ledger(*(t[n] for n in LEDGER_TABLES))
 
+    def dir_paths(self, name: str, tables: tuple[str, ...] = LEDGER_TABLES) -> dict[str, str]:
+        return {t: f"{self.data_dir(name)}/{t}" for t in tables}
+
+    def read_dir(self, name: str) -> Ledger:
+        return self.read_paths(self.dir_paths(name))
+
     # -- writes ----------------------------------------------------------------
     def new_dir_name(self, run_id: str) -> str:
         return f"{run_id}-{uuid.uuid4().hex[:8]}"
 
     def write_tables(self, ledger: Ledger, name: str, tables: tuple[str, ...] = LEDGER_TABLES) -> str:
-        """Write ``tables`` of ``ledger`` into data folder ``name`` (not yet visible)."""
-        base = self.data_dir(name)
-        for t in tables:
-            ledger.table(t).write.mode("errorifexists").parquet(f"{base}/{t}")
+        """Write ``tables`` of ``ledger`` into data folder ``name`` (not yet visible).
+
+        The tables are written by concurrent Spark jobs that share the
+        cluster, so the slowest table, not the sum, sets the time.
+        """
+        paths = self.dir_paths(name, tables)
+
+        def write(t: str) -> None:
+            ledger.table(t).write.mode("errorifexists").parquet(paths[t])
+
+        with ThreadPoolExecutor(max_workers=len(tables)) as pool:
+            list(pool.map(write, tables))
         return name
 
     def publish(self, name: str, base: int | None, run_id: str, note: str = "") -> int:
         """Make data folder ``name`` the next version after ``base``, or refuse."""
+        return self.publish_paths(self.dir_paths(name), base, run_id, note)
+
+    def publish_paths(self, paths: dict[str, str], base: int | None, run_id: str, note: str = "") -> int:
+        """Make the tables at ``paths`` the next version after ``base``, or refuse."""
         version = 1 if base is None else base + 1
-        body = json.dumps({"version": version, "dir": name, "base": base, "run_id": run_id, "note": note})
+        body = json.dumps({"version": version, "tables": paths, "base": base, "run_id": run_id, "note": note})
         if not self.fs.create_exclusive(self._marker(version), body.encode("utf-8")):
             raise StalePublishError(
                 f"version {version} already exists; base {base} is no longer the latest"
