@@ -7,6 +7,14 @@ removed with streaming state keyed by ``transaction_id``; that state
 remembers every id seen, because a record may be delivered again at any
 later time and none may be dropped for lateness. The state store should be
 RocksDB-backed on large streams.
+
+A re-delivery may carry a quantity its first copy lacked. The counting jobs
+therefore dedupe twice, in one query: the first copy of each id supplies the
+count, and the first copy of each id *with a quantity* supplies the
+quantity. Both branches are unioned into a single aggregation, so each id
+counts once and its quantity once, whichever copy brought it. Copies with a
+null grouping key (such as the item) are dropped before deduplication, so a
+later copy that carries the key is the one that counts.
 """
 
 from __future__ import annotations
@@ -58,6 +66,20 @@ def _normalized(stream: DataFrame) -> DataFrame:
     return stream.withColumn("txn_type", normalized_type())
 
 
+def counted_once(stream: DataFrame, keys: list[str]) -> DataFrame:
+    """Rows ``keys, _one, quantity``: each id once with 1 and no quantity, and
+    once more (if any copy has one) with 0 and its quantity."""
+    first = stream.dropDuplicates(["transaction_id"]).select(
+        *keys, F.lit(1).alias("_one"), F.lit(None).cast("decimal(18,4)").alias("quantity")
+    )
+    valued = (
+        stream.where(F.col("quantity").isNotNull())
+        .dropDuplicates(["transaction_id"])
+        .select(*keys, F.lit(0).alias("_one"), "quantity")
+    )
+    return first.unionByName(valued)
+
+
 def ingest_transactions(spark: SparkSession, stream: DataFrame, work: str) -> DataFrame:
     """Clean movement table: one row per id, normalized type, copies and lateness."""
     agg = _normalized(stream).groupBy("transaction_id").agg(
@@ -87,10 +109,11 @@ def read_ingested(spark: SparkSession, work: str) -> DataFrame:
 
 def item_balances(spark: SparkSession, stream: DataFrame, work: str) -> DataFrame:
     """Running net quantity change per item, each transaction id counted once."""
-    unique = _normalized(stream).dropDuplicates(["transaction_id"]).where(F.col("item_id").isNotNull())
-    agg = unique.groupBy("item_id").agg(
+    with_item = _normalized(stream).where(F.col("item_id").isNotNull())
+    once = counted_once(with_item, ["item_id", "txn_type", "txn_ts"])
+    agg = once.groupBy("item_id").agg(
         F.sum(signed_quantity()).cast("decimal(28,4)").alias("net_change"),
-        F.count(F.lit(1)).cast("bigint").alias("movements"),
+        F.sum("_one").cast("bigint").alias("movements"),
         F.max("txn_ts").alias("last_txn_ts"),
     )
     sink = KeyedChangeLog(f"{work}/out", ["item_id"])
@@ -100,16 +123,12 @@ def item_balances(spark: SparkSession, stream: DataFrame, work: str) -> DataFram
 
 def receipt_progress(spark: SparkSession, stream: DataFrame, lines: DataFrame, work: str) -> DataFrame:
     """Receipts streamed per order line so far, and whether the line is complete."""
-    receipts = (
-        _normalized(stream)
-        .where((F.col("txn_type") == "RECEIVE") & F.col("line_id").isNotNull())
-        .dropDuplicates(["transaction_id"])
-        .select("line_id", "quantity")
-    )
-    joined = receipts.join(lines.select("line_id", "order_id", "ordered_qty"), "line_id", "inner")
+    receipts = _normalized(stream).where((F.col("txn_type") == "RECEIVE") & F.col("line_id").isNotNull())
+    once = counted_once(receipts, ["line_id"])
+    joined = once.join(lines.select("line_id", "order_id", "ordered_qty"), "line_id", "inner")
     agg = joined.groupBy("line_id", "order_id", "ordered_qty").agg(
         F.sum("quantity").cast("decimal(28,4)").alias("streamed_received"),
-        F.count(F.lit(1)).cast("bigint").alias("receipts"),
+        F.sum("_one").cast("bigint").alias("receipts"),
     )
     sink = KeyedChangeLog(f"{work}/out", ["line_id"])
     run_until_caught_up(agg, sink, f"{work}/checkpoint")
@@ -122,9 +141,9 @@ def receipt_progress(spark: SparkSession, stream: DataFrame, lines: DataFrame, w
 
 def daily_movement_volume(spark: SparkSession, stream: DataFrame, work: str) -> DataFrame:
     """Movements and quantity per UTC day of ``txn_ts`` and type; late records count in their day."""
-    unique = _normalized(stream).dropDuplicates(["transaction_id"])
-    agg = unique.groupBy(utc_date("txn_ts").alias("txn_date"), "txn_type").agg(
-        F.count(F.lit(1)).cast("bigint").alias("movements"),
+    once = counted_once(_normalized(stream), ["txn_type", "txn_ts"])
+    agg = once.groupBy(utc_date("txn_ts").alias("txn_date"), "txn_type").agg(
+        F.sum("_one").cast("bigint").alias("movements"),
         F.sum("quantity").cast("decimal(28,4)").alias("quantity_total"),
     )
     sink = KeyedChangeLog(f"{work}/out", ["txn_date", "txn_type"])
