@@ -14,12 +14,11 @@ from pyspark.sql import functions as F
 
 
 def number_rows(
-    df: DataFrame, order_by: list[str], first: int | DataFrame, out_col: str, partitions: int | None = None
+    df: DataFrame, order_by: list[str], first: int, out_col: str, partitions: int | None = None
 ) -> DataFrame:
     """Add ``out_col = first + rank - 1``, ranking rows by ``order_by`` from 1.
 
-    ``first`` is an int or a one-row frame with a column ``first``. The sort
-    key must be unique for the numbering to be reproducible.
+    The sort key must be unique for the numbering to be reproducible.
     """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -33,11 +32,6 @@ def number_rows(
         (F.sum("_cnt").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1))).alias("_off"),
     ).select("_pid", F.coalesce(F.col("_off"), F.lit(0)).alias("_off"))
     with_off = local.join(F.broadcast(offsets), "_pid", "inner")
-    if isinstance(first, DataFrame):
-        with_off = with_off.join(F.broadcast(first.select("first")), how="inner")
-        start = F.col("first")
-    else:
-        start = F.lit(int(first))
     return with_off.withColumn(
-        out_col, (start + F.col("_off") + F.col("_local") - 1).cast("bigint")
-    ).drop("_pid", "_local", "_off", "first")
+        out_col, (F.lit(int(first)) + F.col("_off") + F.col("_local") - 1).cast("bigint")
+    ).drop("_pid", "_local", "_off")

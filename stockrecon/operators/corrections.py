@@ -65,18 +65,18 @@ def decrement_counters(orders: DataFrame, plan: DataFrame) -> DataFrame:
     return shift_counters(orders, plan, -1)
 
 
-def first_free_item_id(items: DataFrame, lines: DataFrame) -> DataFrame:
-    """One row, ``first``: one above the largest item id or placeholder link.
+def first_free_item_id(items: DataFrame, lines: DataFrame) -> int:
+    """One above the largest item id or placeholder link (one scalar).
 
     Counting links too means a dangling link is never revived by a new item.
     """
     mx = items.agg(F.max("item_id").alias("m")).unionByName(
         lines.agg(F.max("placeholder_id").alias("m"))
     )
-    return mx.agg((F.coalesce(F.max("m"), F.lit(0)) + 1).cast("bigint").alias("first"))
+    return int(mx.agg((F.coalesce(F.max("m"), F.lit(0)) + 1).cast("bigint")).collect()[0][0])
 
 
-def assign_new_item_ids(plan: DataFrame, first: int | DataFrame) -> DataFrame:
+def assign_new_item_ids(plan: DataFrame, first: int) -> DataFrame:
     """Number reopened lines ``first, first+1, ...`` in ``order_id, line_id`` order."""
     return number_rows(plan, ["order_id", "line_id"], first, "new_item_id")
 
