@@ -2,10 +2,10 @@
 
 The plan is made once against one published version and staged in the run
 folder, so the three corrections, the verification and the audit all read
-the same rows even if the source changes meanwhile. The new tables are
-written to an unpublished folder, read back and verified there; only when
-every planned line passes is the folder published, and only if its base is
-still the latest version.
+the same rows even if the source changes meanwhile. Only the key ranges that
+hold planned rows are rewritten, into an unpublished folder; they are read
+back and verified there, and only when every planned line passes is the new
+version published, and only if its base is still the latest version.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stockrecon.model import Ledger
+from stockrecon.model import ITEMS, LINES, ORDERS, Ledger
 from stockrecon.operators.checks import (
     OLDER_POLICIES,
     POLICIES,
@@ -42,6 +42,21 @@ from stockrecon.plans.runs import (
 )
 from stockrecon.sinks.snapshots import SnapshotStore
 
+
+def touched_by(store: SnapshotStore, plan: DataFrame, item_key: str = "item_id") -> dict[str, set[int]]:
+    """Key ranges of each table a plan changes, from one small aggregate."""
+    keys = (
+        plan.select(F.lit(ORDERS).alias("t"), F.col("order_id").alias("k"))
+        .unionByName(plan.select(F.lit(LINES).alias("t"), F.col("line_id").alias("k")))
+        .unionByName(plan.select(F.lit(ITEMS).alias("t"), F.col(item_key).alias("k")))
+        .where(F.col("k").isNotNull())
+    )
+    rows = keys.select("t", F.floor(F.col("k") / F.lit(store.range_width)).cast("bigint").alias("r")).distinct().collect()
+    out: dict[str, set[int]] = {ORDERS: set(), LINES: set(), ITEMS: set()}
+    for r in rows:
+        out[r["t"]].add(int(r["r"]))
+    return out
+
 DECISION_COLUMNS = [
     "policy", "line_id", "order_id", "placeholder_id", "item_id", "on_order", "item_qty",
     "decision", "skip_reason", "order_number",
@@ -144,15 +159,15 @@ def finalize(
         if policy in OLDER_POLICIES:
             write_audit(store, skips, run_id, run_ts, "finalize", policy, "skipped")
         return result(EMPTY, verification=verify_finalization(ledger, plan))
-    name = store.write_tables(apply_finalize(ledger, plan), store.new_dir_name(run_id))
-    written = store.read_dir(name)
+    kept, part = store.split(base, touched_by(store, plan))
+    _, specs, written = store.write_changed(apply_finalize(part, plan), kept, run_id)
     verification = store.stage(verify_finalization(written, plan), run_id, "verification")
     failures = verification.where(F.col("status") != "ok").count()
     if failures:
         write_audit(store, changes.unionByName(skips, allowMissingColumns=True),
                     run_id, run_ts, "finalize", policy, "rejected")
         return result(REJECTED, verification=verification, failures=failures)
-    version = store.publish(name, base, run_id, note=f"finalize {policy} keys_checked")
+    version = store.publish_specs(specs, base, run_id, note=f"finalize {policy} keys_checked")
     write_audit(store, changes, run_id, run_ts, "finalize", policy, "applied")
     if policy in OLDER_POLICIES:
         write_audit(store, skips, run_id, run_ts, "finalize", policy, "skipped")

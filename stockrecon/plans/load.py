@@ -39,10 +39,9 @@ def load_tables(
     reports = [load_report_row(name, splits[name][2]) for name in LEDGER_TABLES]
     report = store.stage(reduce(DataFrame.unionByName, reports), run_id, "load_report")
     bad = {r["table_name"]: r["null_keys"] + r["repeated_key_rows"] for r in report.collect()}
+
     if sources is not None and not any(bad.values()):
-        version = store.publish_paths(
-            {n: sources[n] for n in LEDGER_TABLES}, base, run_id, note="registered keys_checked"
-        )
+        version = store.register(tables, sources, base, run_id, note="registered keys_checked")
         return version, report
     clean: dict[str, DataFrame] = {}
     for name in LEDGER_TABLES:
@@ -53,8 +52,8 @@ def load_tables(
         else:
             clean[name] = tables[name]
     ledger = Ledger(*(clean[n] for n in LEDGER_TABLES))
-    name = store.write_tables(ledger, store.new_dir_name(run_id))
-    version = store.publish(name, base, run_id, note="load keys_checked")
+    specs = store.write_tables(ledger, store.new_dir_name(run_id))
+    version = store.publish_specs(specs, base, run_id, note="load keys_checked")
     return version, report
 
 

@@ -25,6 +25,7 @@ from stockrecon.operators.corrections import (
 )
 from stockrecon.operators.reports import outstanding_totals_of
 from stockrecon.operators.selections import reopen_candidates
+from stockrecon.plans.finalize import touched_by
 from stockrecon.plans.runs import (
     APPLIED,
     DRY_RUN,
@@ -120,12 +121,13 @@ def reopen(
         return result(DRY_RUN)
     if n_plan == 0:
         return result(EMPTY, verification=verify_reopen(ledger, plan))
-    name = store.write_tables(apply_reopen(ledger, plan), store.new_dir_name(run_id))
-    verification = store.stage(verify_reopen(store.read_dir(name), plan), run_id, "verification")
+    kept, part = store.split(base, touched_by(store, plan, "new_item_id"))
+    _, specs, written = store.write_changed(apply_reopen(part, plan), kept, run_id)
+    verification = store.stage(verify_reopen(written, plan), run_id, "verification")
     failures = verification.where(F.col("status") != "ok").count()
     if failures:
         write_audit(store, changes, run_id, run_ts, "reopen", None, "rejected")
         return result(REJECTED, verification=verification, failures=failures)
-    version = store.publish(name, base, run_id, note="reopen keys_checked")
+    version = store.publish_specs(specs, base, run_id, note="reopen keys_checked")
     write_audit(store, changes, run_id, run_ts, "reopen", None, "applied")
     return result(APPLIED, version, store.read(version), verification)

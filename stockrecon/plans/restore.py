@@ -1,10 +1,12 @@
 """Make an earlier published version current again, or report what that changes.
 
 Rows are compared whole, on every column, with nulls equal and repeated rows
-counted by multiplicity (``exceptAll``). The report is staged before
-anything is published, so it describes the state the restore replaced.
-Publishing points a new marker at the old version's folder; no data is
-copied and every earlier version stays readable.
+counted by multiplicity (``exceptAll``). Range folders that both versions
+share hold the same rows and cancel out, so only the folders that differ are
+compared. The report is staged before anything is published, so it
+describes the state the restore replaced. Publishing names the old version's
+folders in a new marker; no data is copied and every earlier version stays
+readable.
 """
 
 from __future__ import annotations
@@ -20,19 +22,28 @@ from stockrecon.plans.runs import new_run_id, run_timestamp, write_audit
 from stockrecon.sinks.snapshots import SnapshotStore
 
 
+def _count(df: DataFrame, alias: str) -> DataFrame:
+    return df.agg(F.count(F.lit(1)).cast("bigint").alias(alias))
+
+
 def restore_report(store: SnapshotStore, version: int) -> DataFrame:
     """Per table: rows now and in ``version``, and whole rows only in each."""
-    current = store.read()
-    restored = store.read(version)
+    now_specs = store.marker(store.latest_version())["tables"]
+    then_specs = store.marker(version)["tables"]
     parts = []
     for name in LEDGER_TABLES:
-        now, then = current.table(name), restored.table(name)
-        then = then.select(*now.columns) if set(then.columns) == set(now.columns) else then
+        now_spec, then_spec = now_specs[name], then_specs[name]
+        shared = set(now_spec["paths"]) & set(then_spec["paths"])
+        now_all = store.read_table(now_spec, name)
+        then_all = store.read_table(then_spec, name)
+        now_diff = store.read_table(now_spec, name, [p for p in now_spec["paths"] if p not in shared])
+        then_diff = store.read_table(then_spec, name, [p for p in then_spec["paths"] if p not in shared])
+        then_diff = then_diff.select(*now_diff.columns) if set(then_diff.columns) == set(now_diff.columns) else then_diff
         row = side_by_side(
-            now.agg(F.count(F.lit(1)).cast("bigint").alias("current_rows")),
-            then.agg(F.count(F.lit(1)).cast("bigint").alias("restored_rows")),
-            now.exceptAll(then).agg(F.count(F.lit(1)).cast("bigint").alias("only_current")),
-            then.exceptAll(now).agg(F.count(F.lit(1)).cast("bigint").alias("only_restored")),
+            _count(now_all, "current_rows"),
+            _count(then_all, "restored_rows"),
+            _count(now_diff.exceptAll(then_diff), "only_current"),
+            _count(then_diff.exceptAll(now_diff), "only_restored"),
         )
         parts.append(row.select(F.lit(name).alias("table_name"), "*"))
     return reduce(DataFrame.unionByName, parts)
@@ -51,10 +62,10 @@ def restore_snapshot(
     run_id = run_id or new_run_id("restore")
     latest = store.latest_version()
     report = store.stage(restore_report(store, version), run_id, "restore_report")
-    target = store.table_paths(version)
-    if dry_run or store.table_paths(latest) == target:
+    target = store.marker(version)["tables"]
+    if dry_run or store.table_paths(latest) == store.table_paths(version):
         return report, None
-    new_version = store.publish_paths(target, latest, run_id, note=f"restore of {version} keys_checked")
+    new_version = store.publish_specs(target, latest, run_id, note=f"restore of {version} keys_checked")
     row = store.spark.createDataFrame([(version,)], "row_key bigint").select(
         F.lit(None).cast("bigint").alias("line_id"), F.lit(0).alias("step"),
         F.lit("ledger").alias("table_name"), F.lit("restore").alias("action"), "row_key",

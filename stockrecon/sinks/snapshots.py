@@ -2,44 +2,64 @@
 
 Layout under ``root``::
 
-    data/<dir>/<table>/      Parquet files of one written state
-    published/<NNNNNNNNNN>   marker of version N: JSON naming each table's path
-    runs/<run_id>/...        plans, verifications and change lists of a run
-    audit/run_id=<id>/       the append-only audit trail
-    quarantine/<run_id>/     rows set aside on load
-
-A run writes its new tables into a fresh data folder, which no reader
-follows, and then creates the marker of ``base + 1`` with create-if-absent.
-If that marker exists, another run published first and this one is refused,
-so readers never mix tables of two versions and a run never publishes on a
-stale base. The store needs a file system whose create-if-absent is atomic.
-Earlier versions stay readable; restoring one publishes a new marker that
-points at its tables, copying nothing. A version may also name tables
-outside the store (a key-checked source registered in place), which are
-then treated as read-only and never written.
+    data/<dir>/<table>/key_range=<n>/   Parquet files of one key range of a table
+    published/<NNNNNNNNNN>              marker of version N: JSON naming each
+                                        table's folders and schema
+    runs/<run_id>/...                   plans, verifications and reports of a run
+    audit/run_id=<id>/                  the append-only audit trail
+    quarantine/<run_id>/                rows set aside on load
+    set_aside/<dir>.json                partial writes a restart set aside
+
+Tables are stored in ranges of their key (``key div range_width``). A run
+rewrites only the ranges that hold planned rows, into a fresh data folder no
+reader follows, and the next version's marker names those new range folders
+plus the base version's folders for every untouched range. So a run's write
+cost follows the size of its plan, not of the ledger.
+
+Publishing creates the marker of ``base + 1`` with create-if-absent; if it
+exists, another run published first and this one is refused. Readers follow
+the highest marker, so they never mix tables of two versions. The store needs
+a file system whose create-if-absent is atomic. Earlier versions stay
+readable; restoring one publishes a new marker naming its folders, copying
+nothing. A version may also name a table outside the store (a key-checked
+source registered in place), which is read-only and is rewritten into ranges
+by the first run that changes it.
 """
 
 from __future__ import annotations
 
 import json
+import re
 import uuid
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from stockrecon.model import LEDGER_TABLES, Ledger
+from stockrecon.model import KEYS, LEDGER_TABLES, Ledger
 from stockrecon.sinks.fs import FileSystemView
 from stockrecon.sources.files import conform
 
+RANGE_COLUMN = "key_range"
+_RANGE_DIR = re.compile(rf"/{RANGE_COLUMN}=(-?\d+)$")
+
 
 class StalePublishError(RuntimeError):
     """The base version is no longer the latest: another run published first."""
 
 
+def range_of(path: str) -> int | None:
+    """Key range of a range folder, or None for a whole-table path."""
+    m = _RANGE_DIR.search(path.rstrip("/"))
+    return int(m.group(1)) if m else None
+
+
 class SnapshotStore:
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, range_width: int = 1 << 20):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.range_width = int(range_width)
         self.fs = FileSystemView(spark, self.root)
 
     # -- paths ---------------------------------------------------------------
@@ -59,6 +79,9 @@ class SnapshotStore:
     def _marker(self, version: int) -> str:
         return f"{self.root}/published/{version:010d}"
 
+    def key_range(self, table: str, key: str | None = None) -> F.Column:
+        return F.floor(F.col(key or KEYS[table]) / F.lit(self.range_width)).cast("bigint")
+
     # -- versions --------------------------------------------------------------
     def versions(self) -> list[int]:
         return [int(n) for n in self.fs.list_names(f"{self.root}/published") if n.isdigit()]
@@ -70,11 +93,11 @@ class SnapshotStore:
     def marker(self, version: int) -> dict:
         return json.loads(self.fs.read_text(self._marker(version)))
 
-    def table_paths(self, version: int) -> dict[str, str]:
-        return self.marker(version)["tables"]
+    def table_paths(self, version: int) -> dict[str, list[str]]:
+        return {t: spec["paths"] for t, spec in self.marker(version)["tables"].items()}
 
     def published_paths(self) -> set[str]:
-        return {p for v in self.versions() for p in self.table_paths(v).values()}
+        return {p for v in self.versions() for ps in self.table_paths(v).values() for p in ps}
 
     def unpublished_dirs(self) -> list[str]:
         """Data folders no marker names: writes of runs that stopped or were refused."""
@@ -89,57 +112,61 @@ class SnapshotStore:
         v = self.latest_version() if version is None else version
         if v is None:
             raise LookupError(f"no published version in {self.root}")
-        return self.read_paths(self.table_paths(v))
+        return self.read_spec(self.marker(v)["tables"])
 
-    def read_paths(self, paths: dict[str, str]) -> Ledger:
-        t = {n: conform(self.spark.read.parquet(paths[n]), n) for n in LEDGER_TABLES}
-        return Ledger(*(t[n] for n in LEDGER_TABLES))
+    def read_table(self, spec: dict, table: str, paths: list[str] | None = None) -> DataFrame:
+        paths = spec["paths"] if paths is None else paths
+        if not paths:
+            schema = T.StructType.fromJson(json.loads(spec["schema"]))
+            return conform(self.spark.createDataFrame([], schema), table)
+        return conform(self.spark.read.schema(T.StructType.fromJson(json.loads(spec["schema"])))
+                       .parquet(*paths), table)
 
-    def dir_paths(self, name: str, tables: tuple[str, ...] = LEDGER_TABLES) -> dict[str, str]:
-        return {t: f"{self.data_dir(name)}/{t}" for t in tables}
-
-    def read_dir(self, name: str) -> Ledger:
-        return self.read_paths(self.dir_paths(name))
+    def read_spec(self, specs: dict) -> Ledger:
+        return Ledger(*(self.read_table(specs[t], t) for t in LEDGER_TABLES))
 
     # -- writes ----------------------------------------------------------------
     def new_dir_name(self, run_id: str) -> str:
         return f"{run_id}-{uuid.uuid4().hex[:8]}"
 
-    def write_tables(self, ledger: Ledger, name: str, tables: tuple[str, ...] = LEDGER_TABLES) -> str:
-        """Write ``tables`` of ``ledger`` into data folder ``name`` (not yet visible).
+    def write_ranges(self, df: DataFrame, table: str, name: str) -> dict:
+        """Write ``df`` into data folder ``name`` in key ranges; return its spec.
 
-        The tables are written by concurrent Spark jobs that share the
-        cluster, so the slowest table, not the sum, sets the time.
+        Rows are clustered by range before the write so each range folder
+        gets few, large files.
         """
-        paths = self.dir_paths(name, tables)
+        base = f"{self.data_dir(name)}/{table}"
+        cols = df.columns
+        ranged = df.withColumn(RANGE_COLUMN, self.key_range(table))
+        ranged.repartition(RANGE_COLUMN).write.mode("errorifexists").partitionBy(RANGE_COLUMN).parquet(base)
+        folders = [n for n in self.fs.list_names(base) if n.startswith(f"{RANGE_COLUMN}=")]
+        return {"paths": [f"{base}/{n}" for n in folders], "schema": df.select(*cols).schema.json()}
 
-        def write(t: str) -> None:
-            ledger.table(t).write.mode("errorifexists").parquet(paths[t])
+    def write_tables(self, ledger: Ledger, name: str, tables: tuple[str, ...] = LEDGER_TABLES) -> dict:
+        """Write ``tables`` of ``ledger`` whole into data folder ``name`` (not yet visible).
 
+        The tables are written by concurrent Spark jobs that share the
+        cluster, so the slowest table, not the sum, sets the time.
+        """
         with ThreadPoolExecutor(max_workers=len(tables)) as pool:
-            list(pool.map(write, tables))
-        return name
+            specs = list(pool.map(lambda t: self.write_ranges(ledger.table(t), t, name), tables))
+        return dict(zip(tables, specs))
 
-    def publish(self, name: str, base: int | None, run_id: str, note: str = "") -> int:
-        """Make data folder ``name`` the next version after ``base``, or refuse."""
-        return self.publish_paths(self.dir_paths(name), base, run_id, note)
-
-    def publish_paths(self, paths: dict[str, str], base: int | None, run_id: str, note: str = "") -> int:
-        """Make the tables at ``paths`` the next version after ``base``, or refuse."""
+    def publish_specs(self, specs: dict, base: int | None, run_id: str, note: str = "") -> int:
+        """Make the tables described by ``specs`` the next version after ``base``, or refuse."""
         version = 1 if base is None else base + 1
-        body = json.dumps({"version": version, "tables": paths, "base": base, "run_id": run_id, "note": note})
+        body = json.dumps({"version": version, "tables": specs, "base": base, "run_id": run_id, "note": note})
         if not self.fs.create_exclusive(self._marker(version), body.encode("utf-8")):
             raise StalePublishError(
                 f"version {version} already exists; base {base} is no longer the latest"
             )
         return version
 
-    def write_and_publish(self, ledger: Ledger, base: int | None, run_id: str, note: str = "") -> int:
-        latest = self.latest_version()
-        if latest != base:
-            raise StalePublishError(f"base {base} is not the latest version ({latest})")
-        name = self.write_tables(ledger, self.new_dir_name(run_id))
-        return self.publish(name, base, run_id, note)
+    def register(self, tables: dict[str, DataFrame], paths: dict[str, str], base: int | None,
+                 run_id: str, note: str = "") -> int:
+        """Publish read-only source tables in place (no copy)."""
+        specs = {t: {"paths": [paths[t]], "schema": tables[t].schema.json()} for t in LEDGER_TABLES}
+        return self.publish_specs(specs, base, run_id, note)
 
     def stage(self, df: DataFrame, run_id: str, name: str) -> DataFrame:
         """Write an intermediate result of a run once and read it back.
@@ -150,3 +177,38 @@ class SnapshotStore:
         path = f"{self.run_dir(run_id)}/{name}"
         df.write.mode("errorifexists").parquet(path)
         return self.spark.read.parquet(path)
+
+    # -- range-wise rewrites -------------------------------------------------------
+    def touched_ranges(self, keys: DataFrame, table: str, key: str) -> set[int]:
+        """Distinct key ranges of ``keys`` (one small aggregate; at most one row per range)."""
+        rows = keys.where(F.col(key).isNotNull()).select(self.key_range(table, key).alias("r")).distinct().collect()
+        return {int(r["r"]) for r in rows}
+
+    def split(self, version: int, touched: dict[str, set[int]]) -> tuple[dict, Ledger]:
+        """The untouched part of ``version`` and the touched part as a Ledger.
+
+        A table stored whole (not in ranges) counts as touched everywhere.
+        Returns ``(kept, touched_ledger)`` where ``kept[t]`` lists the range
+        folders carried over unchanged.
+        """
+        specs = self.marker(version)["tables"]
+        kept, parts = {}, {}
+        for t in LEDGER_TABLES:
+            spec = specs[t]
+            ranged = all(range_of(p) is not None for p in spec["paths"])
+            if not ranged:
+                kept[t] = []
+                parts[t] = self.read_table(spec, t)
+                continue
+            hit = touched.get(t, set())
+            kept[t] = [p for p in spec["paths"] if range_of(p) not in hit]
+            parts[t] = self.read_table(spec, t, [p for p in spec["paths"] if range_of(p) in hit])
+        return kept, Ledger(*(parts[t] for t in LEDGER_TABLES))
+
+    def write_changed(self, new_parts: Ledger, kept: dict, run_id: str) -> tuple[str, dict, Ledger]:
+        """Write the rewritten ranges; return the folder, the full specs and the written part."""
+        name = self.new_dir_name(run_id)
+        written = self.write_tables(new_parts, name)
+        specs = {t: {"paths": kept[t] + written[t]["paths"], "schema": written[t]["schema"]} for t in LEDGER_TABLES}
+        part = Ledger(*(self.read_table(written[t], t) for t in LEDGER_TABLES))
+        return name, specs, part

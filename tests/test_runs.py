@@ -90,9 +90,9 @@ def test_stale_base_is_refused(spark, store):
     led = store.read()
     first = store.write_tables(led, store.new_dir_name("a"))
     second = store.write_tables(led, store.new_dir_name("b"))
-    store.publish(first, base, "a")
+    store.publish_specs(first, base, "a")
     with pytest.raises(StalePublishError):
-        store.publish(second, base, "b")
+        store.publish_specs(second, base, "b")
 
 
 def test_restart_after_partial_write(spark, store):
@@ -129,3 +129,27 @@ def test_restore_earlier_version(spark, store):
     same, unchanged = restore_snapshot(store, new_version)
     assert unchanged is None
     assert all(r["only_current"] == 0 and r["only_restored"] == 0 for r in same.collect())
+
+
+def test_run_rewrites_only_touched_ranges(spark):
+    store = SnapshotStore(spark, new_work_dir(spark, "ranged"), range_width=200)
+    load_ledger(spark, data_dir("sf0.001"), store)
+    base = store.latest_version()
+    before = store.read(base)
+    expected = apply_finalize(before, plan_of(decide(before)))
+    # a one-line run touches one range of each table
+    result = finalize(store, limit=1)
+    assert result.status == "applied"
+    one = result.plan.collect()[0]
+    old_paths, new_paths = store.table_paths(base), store.table_paths(result.version)
+    for name, key in ((ORDERS, one["order_id"]), (LINES, one["line_id"]), (ITEMS, one["item_id"])):
+        touched = key // 200
+        carried = [p for p in new_paths[name] if p in old_paths[name]]
+        assert len(carried) == len(old_paths[name]) - 1, name
+        assert all(not p.endswith(f"key_range={touched}") for p in carried)
+    # a full run over the ranged store ends where one whole-table transform would
+    finalize(store)
+    after = store.read()
+    for name in (ORDERS, LINES, ITEMS):
+        a, b = after.table(name), expected.table(name)
+        assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
