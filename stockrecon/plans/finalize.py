@@ -28,7 +28,7 @@ from stockrecon.operators.corrections import (
     mark_finalized,
     plan_changes,
 )
-from stockrecon.operators.reports import candidates_by_order
+from stockrecon.operators.reports import candidates_by_order, side_by_side
 from stockrecon.operators.selections import finalize_candidates
 from stockrecon.plans.runs import (
     APPLIED,
@@ -145,7 +145,8 @@ def finalize(
     plan = plan_of(decisions)
     changes = plan_changes(plan, FINALIZE, keep=("order_id",))
     skips = _skip_rows(decisions)
-    n_plan = plan.count()
+    touched = touched_by(store, plan)
+    n_plan = len(touched[LINES])
 
     def result(status, version=None, after=ledger, verification=None, failures=0):
         return RunResult(run_id, status, base, version, decisions, plan, changes, after,
@@ -159,7 +160,7 @@ def finalize(
         if policy in OLDER_POLICIES:
             write_audit(store, skips, run_id, run_ts, "finalize", policy, "skipped")
         return result(EMPTY, verification=verify_finalization(ledger, plan))
-    kept, part = store.split(base, touched_by(store, plan))
+    kept, part = store.split(base, touched)
     _, specs, written = store.write_changed(apply_finalize(part, plan), kept, run_id)
     verification = store.stage(verify_finalization(written, plan), run_id, "verification")
     failures = verification.where(F.col("status") != "ok").count()
@@ -184,3 +185,23 @@ def decision_outcome(result: RunResult) -> DataFrame:
         "line_id", "order_id", "item_id", "decision", "skip_reason", "finalized",
         "placeholder_id", "finalized_count",
     )
+
+
+def summarize_run(result: RunResult) -> DataFrame:
+    """End-of-run summary: found, processed, skipped, orders, verification."""
+    d = result.decisions.agg(
+        F.count(F.lit(1)).cast("bigint").alias("found"),
+        F.count(F.when(F.col("decision") == "finalize", 1)).cast("bigint").alias("processed"),
+        F.count(F.when(F.col("decision") == "skip", 1)).cast("bigint").alias("skipped"),
+        F.count_distinct(F.when(F.col("decision") == "finalize", F.col("order_id"))).cast("bigint").alias("orders"),
+    )
+    if result.verification is None:
+        v = d.sparkSession.range(1).select(
+            F.lit(0).cast("bigint").alias("verified_ok"), F.lit(0).cast("bigint").alias("verified_failed")
+        )
+    else:
+        v = result.verification.agg(
+            F.count(F.when(F.col("status") == "ok", 1)).cast("bigint").alias("verified_ok"),
+            F.count(F.when(F.col("status") != "ok", 1)).cast("bigint").alias("verified_failed"),
+        )
+    return side_by_side(d, v).select(F.lit(result.status).alias("status"), "*")

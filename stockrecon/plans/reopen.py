@@ -110,7 +110,8 @@ def reopen(
     ledger = store.read(base)
     plan = store.stage(reopen_plan(ledger, line_id, first_id), run_id, "plan")
     changes = plan_changes(plan, REOPEN, keep=("order_id",))
-    n_plan = plan.count()
+    touched = touched_by(store, plan, "new_item_id")
+    n_plan = len(touched["po_lines"])
 
     def result(status, version=None, after=ledger, verification=None, failures=0):
         return RunResult(run_id, status, base, version, plan, plan, changes, after,
@@ -121,7 +122,7 @@ def reopen(
         return result(DRY_RUN)
     if n_plan == 0:
         return result(EMPTY, verification=verify_reopen(ledger, plan))
-    kept, part = store.split(base, touched_by(store, plan, "new_item_id"))
+    kept, part = store.split(base, touched)
     _, specs, written = store.write_changed(apply_reopen(part, plan), kept, run_id)
     verification = store.stage(verify_reopen(written, plan), run_id, "verification")
     failures = verification.where(F.col("status") != "ok").count()
