@@ -214,3 +214,11 @@ def sql_query(spark: SparkSession, root: str) -> DataFrame:
         "GROUP BY o.order_number",
         {"min_count": 1},
     )
+
+
+def placeholder_quantity_drift(spark: SparkSession, root: str) -> DataFrame:
+    return reports.placeholder_quantity_drift(read_ledger(spark, root))
+
+
+def order_finalization_progress(spark: SparkSession, root: str) -> DataFrame:
+    return reports.order_finalization_progress(read_ledger(spark, root))

@@ -459,3 +459,60 @@ def ledger_health_report(ledger: Ledger) -> DataFrame:
     )
     one = side_by_side(order_counts, line_counts, item_counts, shared)
     return metric_rows(one.select(*[F.col(m).cast("bigint").alias(m) for m in HEALTH_METRICS]), HEALTH_METRICS)
+
+
+# ---- further reconciliation checks ------------------------------------------------
+
+def placeholder_quantity_drift(ledger: Ledger) -> DataFrame:
+    """Open lines whose on-order placeholder no longer holds what is outstanding.
+
+    A placeholder should hold ``ordered - received`` (never below zero). One
+    that holds more, less or null has drifted from its line's receipts, so the
+    current rule (which waits for exactly zero) will finalize it early, late
+    or never. Only existing placeholders flagged on order are compared.
+    """
+    lines = ledger.lines.where(is_open() & F.col("placeholder_id").isNotNull()).select(
+        "line_id", "order_id", "placeholder_id", "ordered_qty", "received_qty"
+    )
+    items = ledger.items.where(F.col("on_order") == 1).select("item_id", "item_qty")
+    j = lines.join(items, lines.placeholder_id == items.item_id, "inner")
+    outstanding = F.col("ordered_qty") - F.col("received_qty")
+    expected = F.when(outstanding < 0, F.lit(0).cast("decimal(19,4)")).otherwise(outstanding).cast("decimal(19,4)")
+    out = j.select(
+        "line_id", "order_id", "item_id", "ordered_qty", "received_qty", "item_qty",
+        expected.alias("expected_qty"),
+        (F.col("item_qty") - expected).cast("decimal(20,4)").alias("drift"),
+    )
+    return out.where(F.col("drift").isNull() | (F.col("drift") != 0))
+
+
+def order_finalization_progress(ledger: Ledger) -> DataFrame:
+    """Per order: lines finalized, open, fully received, and ready to finalize now.
+
+    ``ready_share`` is the share of open lines the current rule would
+    finalize (null for an order with no open lines). Lines are aggregated per
+    order before the join, so a blanket order costs one row per task.
+    """
+    zero = ledger.items.where(is_zero()).select(F.col("item_id").alias("_z")).distinct()
+    lines = ledger.lines.select("line_id", "order_id", "placeholder_id", "finalized",
+                                "ordered_qty", "received_qty")
+    lz = lines.join(zero, lines.placeholder_id == zero._z, "left")
+    per_order = lz.groupBy("order_id").agg(
+        F.count(F.lit(1)).cast("bigint").alias("lines"),
+        count_if(is_finalized()).alias("finalized_lines"),
+        count_if(is_open()).alias("open_lines"),
+        count_if(F.col("received_qty") >= F.col("ordered_qty")).alias("fully_received_lines"),
+        count_if(is_open() & F.col("_z").isNotNull()).alias("ready_lines"),
+    )
+    orders = ledger.orders.select("order_id", "order_number", "finalized_count")
+    j = orders.join(per_order, "order_id", "left")
+    zero_l = F.lit(0).cast("bigint")
+    out = j.select(
+        "order_id", "order_number", "finalized_count",
+        *[F.coalesce(F.col(c), zero_l).alias(c) for c in
+          ("lines", "finalized_lines", "open_lines", "fully_received_lines", "ready_lines")],
+    )
+    return out.withColumn(
+        "ready_share",
+        F.when(F.col("open_lines") > 0, F.col("ready_lines") / F.col("open_lines")).cast("double"),
+    )
