@@ -23,13 +23,7 @@ from stockrecon.functions.predicates import (
     receive_status,
 )
 from stockrecon.model import Ledger
-from stockrecon.operators.checks import (
-    FULL_RECEIPT,
-    OLDER_POLICIES,
-    ZERO_PLACEHOLDER,
-    guard_decisions,
-    linked_placeholders,
-)
+from stockrecon.operators.checks import OLDER_POLICIES, ZERO_PLACEHOLDER, guard_decisions
 from stockrecon.operators.selections import current_rule_pairs, finalize_candidates, order_numbers
 
 

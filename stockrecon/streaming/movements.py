@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from stockrecon.functions.movements import HOUR_MICROS, normalized_type, signed_quantity, utc_date
+from stockrecon.functions.movements import HOUR_MICROS, delay_micros, normalized_type, signed_quantity, utc_date
 from stockrecon.streaming.changelog import KeyedChangeLog, run_until_caught_up
 
 INGEST_SCHEMA = T.StructType([
@@ -100,7 +100,7 @@ def ingest_transactions(spark: SparkSession, stream: DataFrame, work: str) -> Da
 
 def read_ingested(spark: SparkSession, work: str) -> DataFrame:
     cur = KeyedChangeLog(f"{work}/out", ["transaction_id"]).current(spark, INGEST_SCHEMA)
-    late = (F.unix_micros("first_recorded_ts") - F.unix_micros("txn_ts")) > HOUR_MICROS
+    late = delay_micros("first_recorded_ts", "txn_ts") > HOUR_MICROS
     return cur.select(
         "transaction_id", "item_id", "line_id", "txn_type", "quantity", "txn_ts",
         "first_recorded_ts", "copies", F.coalesce(late, F.lit(False)).alias("late"), "user_code", "memo",
