@@ -132,13 +132,14 @@ class SnapshotStore:
     def write_ranges(self, df: DataFrame, table: str, name: str) -> dict:
         """Write ``df`` into data folder ``name`` in key ranges; return its spec.
 
-        Rows are clustered by range before the write so each range folder
-        gets few, large files.
+        Rows are clustered by range with a rebalance, so each range folder
+        gets few files of the advisory size: adaptive execution splits a
+        large range over several tasks and merges small ones.
         """
         base = f"{self.data_dir(name)}/{table}"
         cols = df.columns
         ranged = df.withColumn(RANGE_COLUMN, self.key_range(table))
-        ranged.repartition(RANGE_COLUMN).write.mode("errorifexists").partitionBy(RANGE_COLUMN).parquet(base)
+        ranged.hint("rebalance", RANGE_COLUMN).write.mode("errorifexists").partitionBy(RANGE_COLUMN).parquet(base)
         folders = [n for n in self.fs.list_names(base) if n.startswith(f"{RANGE_COLUMN}=")]
         return {"paths": [f"{base}/{n}" for n in folders], "schema": df.select(*cols).schema.json()}
 
