@@ -5,6 +5,11 @@ batch id. If a batch is replayed after a failure it rewrites the same
 folder, so nothing is lost or repeated, and the checkpoint keeps the stream's
 progress and state. The current value of a key is its row from the highest
 batch.
+
+So that reading the current values does not grow with the stream's age,
+:meth:`KeyedChangeLog.compact` writes the current rows as a snapshot; readers
+then take the newest snapshot plus only the batches after it (the batch
+number is a partition column, so older batch folders are pruned, not read).
 """
 
 from __future__ import annotations
@@ -15,25 +20,71 @@ from pyspark.sql import types as T
 
 from stockrecon.sinks.fs import FileSystemView
 
+COMPACT_AFTER_BATCHES = 50
+
 
 class KeyedChangeLog:
     def __init__(self, path: str, keys: list[str]):
         self.path = path.rstrip("/")
         self.keys = keys
 
+    @property
+    def batches_dir(self) -> str:
+        return f"{self.path}/batches"
+
+    @property
+    def snapshots_dir(self) -> str:
+        return f"{self.path}/snapshots"
+
     def write_batch(self, df: DataFrame, batch_id: int) -> None:
-        df.write.mode("overwrite").parquet(f"{self.path}/batch={batch_id:012d}")
+        df.write.mode("overwrite").parquet(f"{self.batches_dir}/batch={batch_id}")
+
+    def _ids(self, spark: SparkSession, folder: str, prefix: str) -> list[int]:
+        names = FileSystemView(spark, folder).list_names(folder)
+        return sorted(int(n[len(prefix):]) for n in names if n.startswith(prefix) and n[len(prefix):].isdigit())
 
     def current(self, spark: SparkSession, schema: T.StructType) -> DataFrame:
         """Latest row per key, with the given value schema (keys included)."""
-        if not FileSystemView(spark, self.path).exists(self.path):
+        batches = self._ids(spark, self.batches_dir, "batch=")
+        snaps = self._ids(spark, self.snapshots_dir, "upto=")
+        if not batches and not snaps:
             return spark.createDataFrame([], schema)
-        with_batch = T.StructType(list(schema.fields) + [T.StructField("batch", T.LongType())])
-        log = spark.read.schema(with_batch).parquet(self.path)
-        values = [f.name for f in schema.fields if f.name not in self.keys and f.name != "batch"]
+        upto = snaps[-1] if snaps else -1
+        parts = []
+        if snaps:
+            parts.append(spark.read.schema(schema).parquet(f"{self.snapshots_dir}/upto={upto}")
+                         .withColumn("batch", F.lit(upto).cast("long")))
+        if any(b > upto for b in batches):
+            with_batch = T.StructType(list(schema.fields) + [T.StructField("batch", T.LongType())])
+            log = spark.read.schema(with_batch).parquet(self.batches_dir).where(F.col("batch") > upto)
+            parts.append(log)
+        log = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+        values = [f.name for f in schema.fields if f.name not in self.keys]
         latest = log.groupBy(*self.keys).agg(F.max_by(F.struct(*values), "batch").alias("_v"))
         return latest.select(*self.keys, *[F.col(f"_v.{v}").alias(v) for v in values])
 
+    def compact(self, spark: SparkSession, schema: T.StructType) -> int | None:
+        """Write the current rows as a snapshot up to the last batch; return its batch id."""
+        batches = self._ids(spark, self.batches_dir, "batch=")
+        if not batches:
+            return None
+        upto = batches[-1]
+        target = f"{self.snapshots_dir}/upto={upto}"
+        if FileSystemView(spark, target).exists(target):
+            return upto
+        self.current(spark, schema).write.mode("errorifexists").parquet(target)
+        return upto
+
+    def maybe_compact(self, spark: SparkSession, schema: T.StructType,
+                      after: int = COMPACT_AFTER_BATCHES) -> int | None:
+        """Compact once ``after`` batches have piled up since the last snapshot."""
+        batches = self._ids(spark, self.batches_dir, "batch=")
+        snaps = self._ids(spark, self.snapshots_dir, "upto=")
+        upto = snaps[-1] if snaps else -1
+        if sum(1 for b in batches if b > upto) >= after:
+            return self.compact(spark, schema)
+        return None
+
 
 def run_until_caught_up(
     stream: DataFrame, sink: KeyedChangeLog, checkpoint: str, output_mode: str = "update"

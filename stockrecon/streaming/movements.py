@@ -95,6 +95,7 @@ def ingest_transactions(spark: SparkSession, stream: DataFrame, work: str) -> Da
     )
     sink = KeyedChangeLog(f"{work}/out", ["transaction_id"])
     run_until_caught_up(agg, sink, f"{work}/checkpoint")
+    sink.maybe_compact(spark, INGEST_SCHEMA)
     return read_ingested(spark, work)
 
 
@@ -118,6 +119,7 @@ def item_balances(spark: SparkSession, stream: DataFrame, work: str) -> DataFram
     )
     sink = KeyedChangeLog(f"{work}/out", ["item_id"])
     run_until_caught_up(agg, sink, f"{work}/checkpoint")
+    sink.maybe_compact(spark, BALANCE_SCHEMA)
     return sink.current(spark, BALANCE_SCHEMA)
 
 
@@ -132,6 +134,7 @@ def receipt_progress(spark: SparkSession, stream: DataFrame, lines: DataFrame, w
     )
     sink = KeyedChangeLog(f"{work}/out", ["line_id"])
     run_until_caught_up(agg, sink, f"{work}/checkpoint")
+    sink.maybe_compact(spark, RECEIPT_SCHEMA)
     cur = sink.current(spark, RECEIPT_SCHEMA)
     complete = F.col("ordered_qty").isNotNull() & (F.col("streamed_received") >= F.col("ordered_qty"))
     return cur.withColumn(
@@ -148,4 +151,5 @@ def daily_movement_volume(spark: SparkSession, stream: DataFrame, work: str) ->
     )
     sink = KeyedChangeLog(f"{work}/out", ["txn_date", "txn_type"])
     run_until_caught_up(agg, sink, f"{work}/checkpoint")
+    sink.maybe_compact(spark, VOLUME_SCHEMA)
     return sink.current(spark, VOLUME_SCHEMA)

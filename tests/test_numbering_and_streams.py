@@ -84,3 +84,21 @@ def test_streams_restart_without_loss_or_repeats(spark):
     assert {r["item_id"]: r["movements"] for r in bal2.collect()} == got
     assert vol.agg(F.sum("movements")).collect()[0][0] == whole.select("transaction_id").distinct().count()
     assert rec.count() > 0
+
+
+def test_change_log_compaction_keeps_current_rows(spark):
+    from pyspark.sql import types as T
+
+    from stockrecon.streaming.changelog import KeyedChangeLog
+
+    schema = T.StructType([T.StructField("k", T.LongType()), T.StructField("v", T.LongType())])
+    log = KeyedChangeLog(new_work_dir(spark, "changelog"), ["k"])
+    log.write_batch(spark.createDataFrame([(1, 10), (2, 20)], schema), 0)
+    log.write_batch(spark.createDataFrame([(1, 11)], schema), 1)
+    before = sorted(tuple(r) for r in log.current(spark, schema).collect())
+    assert before == [(1, 11), (2, 20)]
+    assert log.compact(spark, schema) == 1
+    log.write_batch(spark.createDataFrame([(2, 21), (3, 30)], schema), 2)
+    log.write_batch(spark.createDataFrame([(2, 22)], schema), 2)  # a replayed batch replaces itself
+    after = sorted(tuple(r) for r in log.current(spark, schema).collect())
+    assert after == [(1, 11), (2, 22)]
