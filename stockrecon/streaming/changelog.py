@@ -1,10 +1,12 @@
 """An append-only, replay-safe sink for keyed streaming aggregates.
 
 Each micro-batch of updated rows is written to its own folder named by
-batch id. If a batch is replayed after a failure it rewrites the same
-folder, so nothing is lost or repeated, and the checkpoint keeps the stream's
-progress and state. The current value of a key is its row from the highest
-batch.
+batch id, and the checkpoint keeps the stream's progress and state. Spark's
+file commit makes a folder's data files visible only when its write job
+commits, so a batch whose folder already holds data files is complete: a
+replay of it after a failure is skipped, and a replay of a batch that never
+committed writes it afresh. Nothing is lost or repeated and nothing is
+deleted. The current value of a key is its row from the highest batch.
 
 So that reading the current values does not grow with the stream's age,
 :meth:`KeyedChangeLog.compact` writes the current rows as a snapshot; readers
@@ -37,7 +39,12 @@ class KeyedChangeLog:
         return f"{self.path}/snapshots"
 
     def write_batch(self, df: DataFrame, batch_id: int) -> None:
-        df.write.mode("overwrite").parquet(f"{self.batches_dir}/batch={batch_id}")
+        folder = f"{self.batches_dir}/batch={batch_id}"
+        visible = [n for n in FileSystemView(df.sparkSession, folder).list_names(folder)
+                   if not n.startswith(("_", "."))]
+        if visible:
+            return
+        df.write.mode("append").parquet(folder)
 
     def _ids(self, spark: SparkSession, folder: str, prefix: str) -> list[int]:
         names = FileSystemView(spark, folder).list_names(folder)
