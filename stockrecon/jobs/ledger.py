@@ -54,10 +54,7 @@ def received_line_placeholders(spark: SparkSession, root: str) -> DataFrame:
 
 
 def guard_decisions(spark: SparkSession, root: str) -> DataFrame:
-    ledger = read_ledger(spark, root)
-    a = checks.guard_decisions(ledger, checks.ANY_RECEIPT)
-    f = checks.guard_decisions(ledger, checks.FULL_RECEIPT)
-    return a.unionByName(f).drop("order_number")
+    return checks.guard_decisions_both(read_ledger(spark, root)).drop("order_number")
 
 
 def orphan_zero_inventory(spark: SparkSession, root: str) -> DataFrame:

@@ -325,3 +325,61 @@ def candidate_risk_flags(ledger: Ledger) -> DataFrame:
         "risky",
         (F.col("receive_status") != "Fully Received") | F.col("not_on_order") | F.col("shared_item"),
     )
+
+
+def guard_decisions_both(ledger: Ledger) -> DataFrame:
+    """:func:`guard_decisions` for both older rules from one pass over the tables.
+
+    The full-receipt selection is a subset of the any-receipt one, so the
+    lines are selected, joined to orders and items once; one map-side
+    aggregate per placeholder finds each rule's first eligible line, and the
+    rows of both rules come out of a single ``inline``. Same columns as
+    :func:`guard_decisions`, every selected line, no limit.
+    """
+    sel = any_receipt_candidates(ledger).select(
+        "line_id", "order_id", "placeholder_id", "order_number",
+        (F.col("received_qty") >= F.col("ordered_qty")).alias("_full"),
+    )
+    items = ledger.items.select(F.col("item_id").alias("_item"), "on_order", "item_qty")
+    j = sel.join(items, sel.placeholder_id == items._item, "left")
+    base_reason = F.when(F.col("_item").isNull(), F.lit("not_found")).when(
+        not_one("on_order"), F.lit("not_on_order")
+    )
+    full_reason = base_reason.when(F.col("item_qty").isNull(), F.lit("qty_null")).when(
+        F.col("item_qty") > 0, F.lit("qty_positive")
+    )
+    g = j.select(
+        "*", base_reason.alias("_r_any"),
+        F.when(F.coalesce(F.col("_full"), F.lit(False)), full_reason).alias("_r_full"),
+    )
+    key = F.struct("order_id", "line_id")
+    eligible_full = F.coalesce(F.col("_full"), F.lit(False)) & F.col("_r_full").isNull()
+    firsts = g.groupBy("placeholder_id").agg(
+        F.min(F.when(F.col("_r_any").isNull(), key)).alias("_fa"),
+        F.min(F.when(eligible_full, key)).alias("_ff"),
+    )
+    marks = (
+        firsts.select(F.col("_fa.line_id").alias("line_id"), F.lit(True).alias("_first_any"),
+                      F.lit(None).cast("boolean").alias("_first_full"))
+        .unionByName(firsts.select(F.col("_ff.line_id").alias("line_id"),
+                                   F.lit(None).cast("boolean").alias("_first_any"), F.lit(True).alias("_first_full")))
+        .where(F.col("line_id").isNotNull())
+        .groupBy("line_id")
+        .agg(F.max("_first_any").alias("_first_any"), F.max("_first_full").alias("_first_full"))
+    )
+    d = g.join(marks, "line_id", "left")
+
+    def rule(policy: str, reason: str, first: str) -> F.Column:
+        skip = F.coalesce(F.col(reason), F.when(F.col(first).isNull(), F.lit("not_found")))
+        return F.struct(
+            F.lit(policy).alias("policy"), F.col("line_id"), F.col("order_id"), F.col("placeholder_id"),
+            F.col("on_order"), F.col("item_qty"),
+            F.when(skip.isNull(), F.lit("finalize")).otherwise(F.lit("skip")).alias("decision"),
+            skip.alias("skip_reason"), F.col("order_number"),
+        )
+
+    rows = F.when(
+        F.coalesce(F.col("_full"), F.lit(False)),
+        F.array(rule(ANY_RECEIPT, "_r_any", "_first_any"), rule(FULL_RECEIPT, "_r_full", "_first_full")),
+    ).otherwise(F.array(rule(ANY_RECEIPT, "_r_any", "_first_any")))
+    return d.select(F.inline(rows))

@@ -23,7 +23,7 @@ from stockrecon.functions.predicates import (
     receive_status,
 )
 from stockrecon.model import Ledger
-from stockrecon.operators.checks import OLDER_POLICIES, ZERO_PLACEHOLDER, guard_decisions
+from stockrecon.operators.checks import OLDER_POLICIES, ZERO_PLACEHOLDER, guard_decisions_both
 from stockrecon.operators.selections import current_rule_pairs, finalize_candidates, order_numbers
 
 
@@ -249,19 +249,18 @@ def run_summary(ledger: Ledger) -> DataFrame:
         F.lit(0).cast("bigint").alias("skipped"),
         F.count_distinct("order_id").cast("bigint").alias("orders"),
     )
-    parts = [current]
-    for policy in OLDER_POLICIES:
-        d = guard_decisions(ledger, policy)
-        parts.append(
-            d.agg(
-                F.lit(policy).alias("policy"),
-                F.count(F.lit(1)).cast("bigint").alias("found"),
-                count_if(F.col("decision") == "finalize").alias("processed"),
-                count_if(F.col("decision") == "skip").alias("skipped"),
-                F.count_distinct(F.when(F.col("decision") == "finalize", F.col("order_id"))).cast("bigint").alias("orders"),
-            )
-        )
-    out = reduce(DataFrame.unionByName, parts)
+    older = guard_decisions_both(ledger).groupBy("policy").agg(
+        F.count(F.lit(1)).cast("bigint").alias("found"),
+        count_if(F.col("decision") == "finalize").alias("processed"),
+        count_if(F.col("decision") == "skip").alias("skipped"),
+        F.count_distinct(F.when(F.col("decision") == "finalize", F.col("order_id"))).cast("bigint").alias("orders"),
+    )
+    policies = ledger.lines.sparkSession.createDataFrame([(p,) for p in OLDER_POLICIES], "policy string")
+    older = policies.join(older, "policy", "left").select(
+        "policy",
+        *[F.coalesce(F.col(c), F.lit(0).cast("bigint")).alias(c) for c in ("found", "processed", "skipped", "orders")],
+    )
+    out = current.unionByName(older)
     return out.select(
         "*", F.col("processed").alias("verified_ok"), F.lit(0).cast("bigint").alias("verified_failed")
     )
@@ -269,9 +268,8 @@ def run_summary(ledger: Ledger) -> DataFrame:
 
 def skip_reason_counts(ledger: Ledger) -> DataFrame:
     """Skipped lines per older rule and reason."""
-    parts = [guard_decisions(ledger, p).where(F.col("decision") == "skip") for p in OLDER_POLICIES]
     return (
-        reduce(DataFrame.unionByName, parts)
+        guard_decisions_both(ledger).where(F.col("decision") == "skip")
         .groupBy("policy", "skip_reason")
         .agg(F.count(F.lit(1)).cast("bigint").alias("lines"))
     )

@@ -73,3 +73,14 @@ def test_empty_tables(spark):
     f = selection_funnel(led).collect()[0]
     assert (f["zero_items"], f["zero_item_links"], f["open_zero_item_links"]) == (0, 0, 0)
     assert decide(led, FULL_RECEIPT).count() == 0
+
+
+def test_one_pass_guards_equal_per_rule_guards(spark):
+    from stockrecon.operators.checks import guard_decisions_both
+
+    led = edge_case_ledger(spark)
+    both = guard_decisions_both(led)
+    for policy in (ANY_RECEIPT, FULL_RECEIPT):
+        one = guard_decisions(led, policy)
+        mine = both.where(both.policy == policy)
+        assert mine.exceptAll(one).count() == 0 and one.exceptAll(mine).count() == 0
