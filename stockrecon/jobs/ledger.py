@@ -219,3 +219,7 @@ def placeholder_quantity_drift(spark: SparkSession, root: str) -> DataFrame:
 
 def order_finalization_progress(spark: SparkSession, root: str) -> DataFrame:
     return reports.order_finalization_progress(read_ledger(spark, root))
+
+
+def open_receipt_aging(spark: SparkSession, root: str) -> DataFrame:
+    return reports.open_receipt_aging(read_ledger(spark, root))

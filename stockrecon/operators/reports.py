@@ -22,6 +22,7 @@ from stockrecon.functions.predicates import (
     is_zero,
     receive_status,
 )
+from stockrecon.functions.movements import utc_date
 from stockrecon.model import Ledger
 from stockrecon.operators.checks import OLDER_POLICIES, ZERO_PLACEHOLDER, guard_decisions_both
 from stockrecon.operators.selections import current_rule_pairs, finalize_candidates, order_numbers
@@ -508,3 +509,24 @@ def order_finalization_progress(ledger: Ledger) -> DataFrame:
         "ready_share",
         F.when(F.col("open_lines") > 0, F.col("ready_lines") / F.col("open_lines")).cast("double"),
     )
+
+
+def open_receipt_aging(ledger: Ledger, entered_at: str = "created_at") -> DataFrame:
+    """Open lines still waiting for material, by the month their order was entered.
+
+    Per UTC month of the order's ``entered_at`` column (passed through from
+    the source): open lines with something outstanding, how many received
+    nothing and how many only part, and the quantity still to come. Lines of
+    orders without that time are grouped under a null month.
+    """
+    received = F.coalesce(F.col("received_qty"), F.lit(0).cast("decimal(18,4)"))
+    lines = ledger.lines.where(is_open() & (F.col("ordered_qty") > received)).select(
+        "order_id", (F.col("ordered_qty") - received).alias("_out"), (received > 0).alias("_some")
+    )
+    orders = ledger.orders.select("order_id", F.trunc(utc_date(entered_at), "month").alias("order_month"))
+    return lines.join(orders, "order_id", "inner").groupBy("order_month").agg(
+        F.count(F.lit(1)).cast("bigint").alias("open_lines"),
+        count_if(~F.col("_some")).alias("not_received_lines"),
+        count_if(F.col("_some")).alias("partly_received_lines"),
+        F.sum("_out").cast("decimal(29,4)").alias("outstanding_qty"),
+    )
