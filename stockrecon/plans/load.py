@@ -41,7 +41,7 @@ def load_tables(
     bad = {r["table_name"]: r["null_keys"] + r["repeated_key_rows"] for r in report.collect()}
 
     if sources is not None and not any(bad.values()):
-        version = store.register(tables, sources, base, run_id, note="registered keys_checked")
+        version = store.register(sources, base, run_id, note="registered keys_checked")
         return version, report
     clean: dict[str, DataFrame] = {}
     for name in LEDGER_TABLES:

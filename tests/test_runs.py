@@ -153,3 +153,21 @@ def test_run_rewrites_only_touched_ranges(spark):
     for name in (ORDERS, LINES, ITEMS):
         a, b = after.table(name), expected.table(name)
         assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_registered_source_with_wider_physical_types(spark):
+    from stockrecon.model import LEDGER_TABLES
+    from tests.ledger_rows import edge_case_ledger
+
+    # flags stored as int, as another writer might leave them
+    src = new_work_dir(spark, "wide-source")
+    led = edge_case_ledger(spark)
+    led.orders.write.parquet(f"{src}/{ORDERS}.parquet")
+    led.lines.withColumn("finalized", F.col("finalized").cast("int")).write.parquet(f"{src}/{LINES}.parquet")
+    led.items.withColumn("on_order", F.col("on_order").cast("int")).write.parquet(f"{src}/{ITEMS}.parquet")
+    store = SnapshotStore(spark, new_work_dir(spark, "wide-store"))
+    load_ledger(spark, src, store, copy=False)
+    assert dict(store.read().lines.dtypes)["finalized"] == "tinyint"
+    result = finalize(store)
+    assert result.status == "applied" and result.plan.count() == 8
+    assert all(name in store.table_paths(result.version) for name in LEDGER_TABLES)
