@@ -94,7 +94,7 @@ def key_audit(spark: SparkSession, root: str) -> DataFrame:
 
 
 def candidates_by_order(spark: SparkSession, root: str) -> DataFrame:
-    return reports.candidates_by_order(selections.finalize_candidates(read_ledger(spark, root)))
+    return reports.candidates_by_order(selections.finalize_candidates(read_ledger(spark, root), ordered=False))
 
 
 def selection_funnel(spark: SparkSession, root: str) -> DataFrame:

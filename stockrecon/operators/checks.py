@@ -43,9 +43,9 @@ def selected_lines(
 ) -> DataFrame:
     """The lines an older rule selects, before any guard."""
     if policy == ANY_RECEIPT:
-        return any_receipt_candidates(ledger, order_id, limit)
+        return any_receipt_candidates(ledger, order_id, limit, ordered=False)
     if policy == FULL_RECEIPT:
-        return full_receipt_candidates(ledger, order_id, limit)
+        return full_receipt_candidates(ledger, order_id, limit, ordered=False)
     raise ValueError(f"no line-by-line guards for policy {policy!r}")
 
 
@@ -306,7 +306,7 @@ def candidate_risk_flags(ledger: Ledger) -> DataFrame:
     item) and ``risky`` when any of them is a concern. Links are counted per
     placeholder before the join, so a hot placeholder is one row.
     """
-    cands = finalize_candidates(ledger).select(
+    cands = finalize_candidates(ledger, ordered=False).select(
         "line_id", "item_id", "order_number", "on_order", "ordered_qty", "received_qty"
     )
     links = (
@@ -336,7 +336,7 @@ def guard_decisions_both(ledger: Ledger) -> DataFrame:
     rows of both rules come out of a single ``inline``. Same columns as
     :func:`guard_decisions`, every selected line, no limit.
     """
-    sel = any_receipt_candidates(ledger).select(
+    sel = any_receipt_candidates(ledger, ordered=False).select(
         "line_id", "order_id", "placeholder_id", "order_number",
         (F.col("received_qty") >= F.col("ordered_qty")).alias("_full"),
     )

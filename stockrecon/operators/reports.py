@@ -63,7 +63,7 @@ def candidates_by_order(candidates: DataFrame) -> DataFrame:
 
 def top_orders_by_candidates(ledger: Ledger, k: int = 20) -> DataFrame:
     """The ``k`` order numbers with the most current-rule candidates."""
-    counts = finalize_candidates(ledger).groupBy("order_number").agg(
+    counts = finalize_candidates(ledger, ordered=False).groupBy("order_number").agg(
         F.count(F.lit(1)).cast("bigint").alias("candidates")
     )
     return counts.orderBy(F.desc("candidates"), F.col("order_number").asc_nulls_first()).limit(k)
@@ -242,7 +242,7 @@ def before_after_report(before: Ledger, after: Ledger) -> DataFrame:
 
 def run_summary(ledger: Ledger) -> DataFrame:
     """What a run under each rule would find, process and skip."""
-    cands = finalize_candidates(ledger)
+    cands = finalize_candidates(ledger, ordered=False)
     current = cands.agg(
         F.lit(ZERO_PLACEHOLDER).alias("policy"),
         F.count(F.lit(1)).cast("bigint").alias("found"),

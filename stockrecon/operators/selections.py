@@ -27,6 +27,13 @@ def limited(df: DataFrame, n: int | None) -> DataFrame:
     return df if n is None else df.limit(n)
 
 
+def listed(df: DataFrame, order: list, limit: int | None, ordered: bool) -> DataFrame:
+    """Sort when the listing order matters (``ordered``, or a limit picks the first rows)."""
+    if ordered or limit is not None:
+        df = df.orderBy(*order)
+    return limited(df, limit)
+
+
 def order_numbers(orders: DataFrame) -> DataFrame:
     return orders.select("order_id", "order_number")
 
@@ -47,12 +54,14 @@ def current_rule_pairs(ledger: Ledger) -> DataFrame:
     return items.join(lines, items.item_id == lines.placeholder_id, "inner")
 
 
-def finalize_candidates(ledger: Ledger, limit: int | None = None) -> DataFrame:
+def finalize_candidates(ledger: Ledger, limit: int | None = None, ordered: bool = True) -> DataFrame:
     """Lines the current rule finalizes: open lines whose placeholder is at zero.
 
     One row per (item, line) pair, so two lines sharing an item give two
     rows. ``on_order`` and received quantities are deliberately not tested.
-    Listed by order number (binary, nulls first), then line id.
+    Listed by order number (binary, nulls first), then line id; with
+    ``ordered=False`` and no limit the rows come unsorted (for a plan that is
+    stored, not read).
     """
     pairs = current_rule_pairs(ledger).select(
         "item_id", "item_qty", "on_order", "line_id", "order_id", "placeholder_id",
@@ -62,7 +71,7 @@ def finalize_candidates(ledger: Ledger, limit: int | None = None) -> DataFrame:
         "item_id", "item_qty", "on_order", "line_id", "order_id", "placeholder_id",
         "ordered_qty", "received_qty", "finalized", "order_number",
     )
-    return limited(out.orderBy(F.col("order_number").asc_nulls_first(), "line_id"), limit)
+    return listed(out, [F.col("order_number").asc_nulls_first(), "line_id"], limit, ordered)
 
 
 _OLDER_RULE_COLUMNS = (
@@ -79,14 +88,14 @@ def _received_open_linked(ledger: Ledger, order_id: int | None) -> DataFrame:
 
 
 def any_receipt_candidates(
-    ledger: Ledger, order_id: int | None = None, limit: int | None = None
+    ledger: Ledger, order_id: int | None = None, limit: int | None = None, ordered: bool = True
 ) -> DataFrame:
     """Lines the any-receipt rule selects: received, flag exactly 0, linked.
 
     The linked item is not looked up here; guards do that.
     """
     out = _received_open_linked(ledger, order_id).select(*_OLDER_RULE_COLUMNS)
-    return limited(out.orderBy("order_id", "line_id"), limit)
+    return listed(out, ["order_id", "line_id"], limit, ordered)
 
 
 def full_receipt_candidates(
@@ -94,6 +103,7 @@ def full_receipt_candidates(
     order_id: int | None = None,
     limit: int | None = None,
     include_partial: bool = False,
+    ordered: bool = True,
 ) -> DataFrame:
     """As :func:`any_receipt_candidates`, and received at least the ordered amount.
 
@@ -102,7 +112,7 @@ def full_receipt_candidates(
     out = _received_open_linked(ledger, order_id)
     if not include_partial:
         out = out.where(F.col("received_qty") >= F.col("ordered_qty"))
-    return limited(out.select(*_OLDER_RULE_COLUMNS).orderBy("order_id", "line_id"), limit)
+    return listed(out.select(*_OLDER_RULE_COLUMNS), ["order_id", "line_id"], limit, ordered)
 
 
 def pending_partial_receipts(ledger: Ledger, order_id: int | None = None) -> DataFrame:

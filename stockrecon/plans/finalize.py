@@ -76,7 +76,7 @@ def decide(
     if policy not in POLICIES:
         raise ValueError(f"policy must be one of {POLICIES}")
     if policy == ZERO_PLACEHOLDER:
-        c = finalize_candidates(ledger, limit)
+        c = finalize_candidates(ledger, limit, ordered=False)
         d = c.select(
             F.lit(policy).alias("policy"), "line_id", "order_id", "placeholder_id",
             "item_id", "on_order", "item_qty", F.lit("finalize").alias("decision"),
