@@ -14,9 +14,17 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings that keep plans distributed and skew-tolerant at large scale.
+# Start shuffles wide and let adaptive execution merge them to the advisory
+# size; split skewed join partitions (a blanket order, a busy stock bin);
+# keep streaming state on disk. A streaming query's state is split into
+# spark.sql.shuffle.partitions parts when it first starts and keeps that
+# number for the life of its checkpoint, so set it for the stream's final
+# size before the first start.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.initialPartitionNum": "8192",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.filterPushdown": "true",
