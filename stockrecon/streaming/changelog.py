@@ -1,21 +1,25 @@
 """An append-only, replay-safe sink for keyed streaming aggregates.
 
-Each micro-batch of updated rows is written to its own folder named by
-batch id, and the checkpoint keeps the stream's progress and state. Spark's
-file commit makes a folder's data files visible only when its write job
-commits, so a batch whose folder already holds data files is complete: a
-replay of it after a failure is skipped, and a replay of a batch that never
-committed writes it afresh. Nothing is lost or repeated and nothing is
-deleted. The current value of a key is its row from the highest batch.
+Each micro-batch of updated rows is written to a folder of its own attempt,
+and then a marker for the batch is created with create-if-absent, naming that
+folder. Readers follow only the markers. If a batch is replayed after a
+failure and its marker exists, the replay is skipped; if the earlier attempt
+never got its marker, the replay's folder wins. So nothing is lost or
+repeated, a half-written attempt is never read, and nothing is deleted or
+renamed. The checkpoint keeps the stream's progress and state; the current
+value of a key is its row from the highest batch.
 
 So that reading the current values does not grow with the stream's age,
-:meth:`KeyedChangeLog.compact` writes the current rows as a snapshot; readers
-then take the newest snapshot plus only the batches after it (the batch
-number is a partition column, so older batch folders are pruned, not read).
+:meth:`KeyedChangeLog.compact` writes the current rows as a snapshot (also
+behind a marker); readers take the newest snapshot plus only the batches
+after it.
 """
 
 from __future__ import annotations
 
+import json
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -30,64 +34,59 @@ class KeyedChangeLog:
         self.path = path.rstrip("/")
         self.keys = keys
 
-    @property
-    def batches_dir(self) -> str:
-        return f"{self.path}/batches"
-
-    @property
-    def snapshots_dir(self) -> str:
-        return f"{self.path}/snapshots"
-
-    def write_batch(self, df: DataFrame, batch_id: int) -> None:
-        folder = f"{self.batches_dir}/batch={batch_id}"
-        visible = [n for n in FileSystemView(df.sparkSession, folder).list_names(folder)
-                   if not n.startswith(("_", "."))]
-        if visible:
+    def _fs(self, spark: SparkSession) -> FileSystemView:
+        return FileSystemView(spark, self.path)
+
+    def _markers(self, spark: SparkSession, kind: str) -> dict[int, str]:
+        folder = f"{self.path}/{kind}"
+        fs = self._fs(spark)
+        out = {}
+        for name in fs.list_names(folder):
+            if name.isdigit():
+                out[int(name)] = json.loads(fs.read_text(f"{folder}/{name}"))["path"]
+        return out
+
+    def _commit(self, spark: SparkSession, kind: str, batch_id: int, df: DataFrame) -> None:
+        marker = f"{self.path}/{kind}/{batch_id:012d}"
+        fs = self._fs(spark)
+        if fs.exists(marker):
             return
-        df.write.mode("append").parquet(folder)
+        target = f"{self.path}/attempts/{kind}-{batch_id:012d}-{uuid.uuid4().hex[:12]}"
+        df.withColumn("batch", F.lit(batch_id).cast("long")).write.mode("errorifexists").parquet(target)
+        fs.create_exclusive(marker, json.dumps({"path": target}).encode("utf-8"))
 
-    def _ids(self, spark: SparkSession, folder: str, prefix: str) -> list[int]:
-        names = FileSystemView(spark, folder).list_names(folder)
-        return sorted(int(n[len(prefix):]) for n in names if n.startswith(prefix) and n[len(prefix):].isdigit())
+    def write_batch(self, df: DataFrame, batch_id: int) -> None:
+        self._commit(df.sparkSession, "batches", batch_id, df)
 
     def current(self, spark: SparkSession, schema: T.StructType) -> DataFrame:
         """Latest row per key, with the given value schema (keys included)."""
-        batches = self._ids(spark, self.batches_dir, "batch=")
-        snaps = self._ids(spark, self.snapshots_dir, "upto=")
+        batches = self._markers(spark, "batches")
+        snaps = self._markers(spark, "snapshots")
         if not batches and not snaps:
             return spark.createDataFrame([], schema)
-        upto = snaps[-1] if snaps else -1
-        parts = []
-        if snaps:
-            parts.append(spark.read.schema(schema).parquet(f"{self.snapshots_dir}/upto={upto}")
-                         .withColumn("batch", F.lit(upto).cast("long")))
-        if any(b > upto for b in batches):
-            with_batch = T.StructType(list(schema.fields) + [T.StructField("batch", T.LongType())])
-            log = spark.read.schema(with_batch).parquet(self.batches_dir).where(F.col("batch") > upto)
-            parts.append(log)
-        log = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+        upto = max(snaps) if snaps else -1
+        paths = ([snaps[upto]] if snaps else []) + [p for b, p in sorted(batches.items()) if b > upto]
+        with_batch = T.StructType(list(schema.fields) + [T.StructField("batch", T.LongType())])
+        log = spark.read.schema(with_batch).parquet(*paths)
         values = [f.name for f in schema.fields if f.name not in self.keys]
         latest = log.groupBy(*self.keys).agg(F.max_by(F.struct(*values), "batch").alias("_v"))
         return latest.select(*self.keys, *[F.col(f"_v.{v}").alias(v) for v in values])
 
     def compact(self, spark: SparkSession, schema: T.StructType) -> int | None:
         """Write the current rows as a snapshot up to the last batch; return its batch id."""
-        batches = self._ids(spark, self.batches_dir, "batch=")
+        batches = self._markers(spark, "batches")
         if not batches:
             return None
-        upto = batches[-1]
-        target = f"{self.snapshots_dir}/upto={upto}"
-        if FileSystemView(spark, target).exists(target):
-            return upto
-        self.current(spark, schema).write.mode("errorifexists").parquet(target)
+        upto = max(batches)
+        self._commit(spark, "snapshots", upto, self.current(spark, schema))
         return upto
 
     def maybe_compact(self, spark: SparkSession, schema: T.StructType,
                       after: int = COMPACT_AFTER_BATCHES) -> int | None:
         """Compact once ``after`` batches have piled up since the last snapshot."""
-        batches = self._ids(spark, self.batches_dir, "batch=")
-        snaps = self._ids(spark, self.snapshots_dir, "upto=")
-        upto = snaps[-1] if snaps else -1
+        batches = self._markers(spark, "batches")
+        snaps = self._markers(spark, "snapshots")
+        upto = max(snaps) if snaps else -1
         if sum(1 for b in batches if b > upto) >= after:
             return self.compact(spark, schema)
         return None

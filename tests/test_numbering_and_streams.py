@@ -99,6 +99,8 @@ def test_change_log_compaction_keeps_current_rows(spark):
     assert before == [(1, 11), (2, 20)]
     assert log.compact(spark, schema) == 1
     log.write_batch(spark.createDataFrame([(2, 21), (3, 30)], schema), 2)
-    log.write_batch(spark.createDataFrame([(2, 21), (3, 30)], schema), 2)  # a replay of a committed batch
+    log.write_batch(spark.createDataFrame([(2, 99), (3, 99)], schema), 2)  # a replay of a committed batch
     after = sorted(tuple(r) for r in log.current(spark, schema).collect())
     assert after == [(1, 11), (2, 21), (3, 30)]
+    assert log.compact(spark, schema) == 2
+    assert sorted(tuple(r) for r in log.current(spark, schema).collect()) == after
