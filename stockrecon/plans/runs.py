@@ -54,4 +54,4 @@ def write_audit(
     store: SnapshotStore, changes: DataFrame, run_id: str, run_ts: str, mode: str,
     policy: str | None, outcome: str,
 ) -> None:
-    append_audit(audit_rows(changes, run_id, run_ts, mode, policy, outcome), store.audit_path)
+    append_audit(audit_rows(changes, run_id, run_ts, mode, policy, outcome), store.audit_path, run_id)

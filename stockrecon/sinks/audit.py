@@ -35,9 +35,14 @@ def audit_rows(
     )
 
 
-def append_audit(rows: DataFrame, path: str) -> None:
-    """Append rows to the trail, partitioned by run id."""
-    rows.write.mode("append").partitionBy("run_id").parquet(path)
+def append_audit(rows: DataFrame, path: str, run_id: str) -> None:
+    """Append one run's rows to the trail, in that run's own partition folder.
+
+    Runs never write into a shared output folder, so concurrent runs cannot
+    disturb each other's uncommitted files; reading ``path`` gives back the
+    ``run_id`` column from the folder names.
+    """
+    rows.drop("run_id").write.mode("append").parquet(f"{path.rstrip('/')}/run_id={run_id}")
 
 
 def read_audit(spark, path: str) -> DataFrame:
