@@ -28,7 +28,7 @@ def new_store(spark: SparkSession, purpose: str) -> SnapshotStore:
 def loaded_store(spark: SparkSession, root: str, purpose: str) -> SnapshotStore:
     """A new store whose first version is the key-checked source, registered in place."""
     store = new_store(spark, purpose)
-    _load_ledger(spark, root, store, copy=False)
+    _load_ledger(spark, root, store, copy=False, keep_report=False)
     return store
 
 

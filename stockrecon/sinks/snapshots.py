@@ -163,16 +163,14 @@ class SnapshotStore:
             )
         return version
 
-    def register(self, paths: dict[str, str], base: int | None, run_id: str, note: str = "") -> int:
+    def register(self, paths: dict[str, str], schemas: dict[str, T.StructType], base: int | None,
+                 run_id: str, note: str = "") -> int:
         """Publish read-only Parquet source tables in place (no copy).
 
-        The marker keeps each source's own schema; types are conformed on
-        every read, as for any other version.
+        ``schemas`` are the sources' own schemas as read; types are conformed
+        on every read, as for any other version.
         """
-        specs = {
-            t: {"paths": [paths[t]], "schema": self.spark.read.parquet(paths[t]).schema.json()}
-            for t in LEDGER_TABLES
-        }
+        specs = {t: {"paths": [paths[t]], "schema": schemas[t].json()} for t in LEDGER_TABLES}
         return self.publish_specs(specs, base, run_id, note)
 
     def stage(self, df: DataFrame, run_id: str, name: str) -> DataFrame:
