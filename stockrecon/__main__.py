@@ -1,20 +1,39 @@
-"""Run a named job from the command line.
+"""Run a named job, or operate a snapshot store, from the command line.
 
+    python -m stockrecon --list
     python -m stockrecon JOB ROOT [--out PATH] [--show N]
 
-``ROOT`` holds the tables as ``<ROOT>/<table>.parquet``. The result is
+    python -m stockrecon store load     STORE --source ROOT [--copy]
+    python -m stockrecon store finalize STORE [--policy P] [--order-id N] [--limit N] [--dry-run]
+    python -m stockrecon store reopen   STORE [--line-id N] [--first-id N] [--dry-run]
+    python -m stockrecon store restart  STORE [--policy P]
+    python -m stockrecon store restore  STORE --version V [--dry-run]
+    python -m stockrecon store versions STORE
+    python -m stockrecon store audit    STORE [--run-id ID]
+
+``ROOT`` holds the tables as ``<ROOT>/<table>.parquet``; ``STORE`` is a
+snapshot store folder on storage every executor can reach. A job's result is
 written as Parquet to ``--out`` when given, otherwise its first rows are
-shown. ``python -m stockrecon --list`` lists the jobs.
+shown. Store commands print the run's status and its summary.
 """
 
 from __future__ import annotations
 
 import argparse
 import inspect
+import sys
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from stockrecon.jobs import ledger, movements, runlogs, runs
+from stockrecon.operators.checks import POLICIES, ZERO_PLACEHOLDER
+from stockrecon.plans.finalize import finalize, summarize_run
+from stockrecon.plans.load import load_ledger
+from stockrecon.plans.reopen import reopen
+from stockrecon.plans.restart import restart_finalize
+from stockrecon.plans.restore import restore_snapshot
+from stockrecon.sinks.snapshots import SnapshotStore
 
 _MODULES = (ledger, runs, movements, runlogs)
 _HELPERS = {"new_store", "loaded_store", "audit_of"}
@@ -29,7 +48,71 @@ def available_jobs() -> dict:
     return jobs
 
 
+def _store_parser() -> argparse.ArgumentParser:
+    p = argparse.ArgumentParser(prog="stockrecon store")
+    p.add_argument("command", choices=["load", "finalize", "reopen", "restart", "restore", "versions", "audit"])
+    p.add_argument("store")
+    p.add_argument("--source")
+    p.add_argument("--copy", action="store_true", help="copy the source instead of registering it in place")
+    p.add_argument("--policy", choices=POLICIES, default=ZERO_PLACEHOLDER)
+    p.add_argument("--order-id", type=int)
+    p.add_argument("--line-id", type=int)
+    p.add_argument("--first-id", type=int)
+    p.add_argument("--limit", type=int)
+    p.add_argument("--version", type=int)
+    p.add_argument("--run-id")
+    p.add_argument("--dry-run", action="store_true")
+    p.add_argument("--show", type=int, default=20)
+    return p
+
+
+def store_command(spark: SparkSession, argv: list[str]) -> None:
+    a = _store_parser().parse_args(argv)
+    store = SnapshotStore(spark, a.store)
+    if a.command == "load":
+        if not a.source:
+            raise SystemExit("load needs --source ROOT")
+        version, report = load_ledger(spark, a.source, store, copy=a.copy)
+        print(f"published version {version}")
+        report.show(truncate=False)
+    elif a.command in ("finalize", "reopen", "restart"):
+        if a.command == "finalize":
+            result = finalize(store, a.policy, a.order_id, a.limit, a.dry_run)
+        elif a.command == "reopen":
+            result = reopen(store, a.line_id, a.first_id, a.dry_run)
+        else:
+            result, partial = restart_finalize(store, a.policy)
+            print(f"set aside: {partial or 'nothing'}")
+        print(f"run {result.run_id}: {result.status}, base {result.base_version}, version {result.version}")
+        if a.command != "reopen":
+            summarize_run(result).show(truncate=False)
+        if result.status == "dry_run":
+            result.changes.show(a.show, truncate=False)
+        elif result.verification is not None and result.failures:
+            result.verification.where(F.col("status") != "ok").show(a.show, truncate=False)
+    elif a.command == "restore":
+        if a.version is None:
+            raise SystemExit("restore needs --version V")
+        report, new_version = restore_snapshot(store, a.version, a.dry_run)
+        report.show(truncate=False)
+        print(f"published version {new_version}" if new_version else "nothing published")
+    elif a.command == "versions":
+        for v in store.versions():
+            m = store.marker(v)
+            print(v, m.get("run_id"), m.get("note"))
+    else:
+        audit = spark.read.parquet(store.audit_path)
+        if a.run_id:
+            audit = audit.where(F.col("run_id") == a.run_id)
+        audit.orderBy("run_ts", "step", "line_id").show(a.show, truncate=False)
+
+
 def main(argv: list[str] | None = None) -> None:
+    argv = list(sys.argv[1:] if argv is None else argv)
+    if argv and argv[0] == "store":
+        spark = SparkSession.builder.appName("stockrecon-store").getOrCreate()
+        store_command(spark, argv[1:])
+        return
     parser = argparse.ArgumentParser(prog="stockrecon", description=__doc__.splitlines()[0])
     parser.add_argument("job", nargs="?")
     parser.add_argument("root", nargs="?")

@@ -18,3 +18,19 @@ def test_runner_writes_a_job_result(spark):
     out = new_work_dir(spark, "cli") + "/funnel"
     main(["selection_funnel", data_dir("sf0.001"), "--out", out])
     assert spark_rows(spark.read.parquet(out)) == spark_rows(ledger.selection_funnel(spark, data_dir("sf0.001")))
+
+
+def test_store_commands_run_a_verified_finalize(spark, capsys):
+    from stockrecon.sinks.snapshots import SnapshotStore
+
+    root = new_work_dir(spark, "cli-store")
+    main(["store", "load", root, "--source", data_dir("sf0.001"), "--copy"])
+    main(["store", "finalize", root, "--dry-run"])
+    assert SnapshotStore(spark, root).latest_version() == 1
+    main(["store", "finalize", root, "--policy", "full_receipt", "--limit", "5"])
+    main(["store", "versions", root])
+    out = capsys.readouterr().out
+    assert ": dry_run," in out and ": applied," in out
+    assert SnapshotStore(spark, root).latest_version() == 2
+    main(["store", "restore", root, "--version", "1"])
+    assert SnapshotStore(spark, root).latest_version() == 3
