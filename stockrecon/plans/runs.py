@@ -23,8 +23,10 @@ def new_run_id(mode: str) -> str:
     return f"{mode}-{stamp}-{uuid.uuid4().hex[:8]}"
 
 
-def run_timestamp() -> str:
-    return _dt.datetime.now(_dt.timezone.utc).strftime("%Y-%m-%d %H:%M:%S")
+def run_timestamp() -> int:
+    """The run's start as microseconds since the epoch (an instant, free of time zones)."""
+    now = _dt.datetime.now(_dt.timezone.utc)
+    return int(now.timestamp()) * 1_000_000 + now.microsecond
 
 
 @dataclass
@@ -51,7 +53,7 @@ class RunResult:
 
 
 def write_audit(
-    store: SnapshotStore, changes: DataFrame, run_id: str, run_ts: str, mode: str,
+    store: SnapshotStore, changes: DataFrame, run_id: str, run_ts: int, mode: str,
     policy: str | None, outcome: str,
 ) -> None:
     append_audit(audit_rows(changes, run_id, run_ts, mode, policy, outcome), store.audit_path, run_id)

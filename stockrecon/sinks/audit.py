@@ -12,17 +12,18 @@ AUDIT_COLUMNS = [
 
 
 def audit_rows(
-    changes: DataFrame, run_id: str, run_ts: str, mode: str, policy: str | None, outcome: str
+    changes: DataFrame, run_id: str, run_ts: int, mode: str, policy: str | None, outcome: str
 ) -> DataFrame:
     """Audit rows for change rows of :func:`plan_changes` (or skip rows).
 
     ``changes`` needs line_id, step, table_name, action, row_key and may
-    carry ``reason``. ``run_ts`` is one timestamp literal for the whole run.
+    carry ``reason``. ``run_ts`` is the run's start in epoch microseconds, one
+value for the whole run.
     """
     reason = F.col("reason") if "reason" in changes.columns else F.lit(None).cast("string")
     return changes.select(
         F.lit(run_id).alias("run_id"),
-        F.to_timestamp(F.lit(run_ts)).alias("run_ts"),
+        F.timestamp_micros(F.lit(int(run_ts))).alias("run_ts"),
         F.lit(mode).alias("mode"),
         F.lit(policy).cast("string").alias("policy"),
         F.col("step").cast("int").alias("step"),
