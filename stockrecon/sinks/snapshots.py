@@ -101,11 +101,11 @@ class SnapshotStore:
 
     def unpublished_dirs(self) -> list[str]:
         """Data folders no marker names: writes of runs that stopped or were refused."""
-        published = self.published_paths()
-        return [
-            d for d in self.fs.list_names(f"{self.root}/data")
-            if not any(p.startswith(self.data_dir(d) + "/") for p in published)
-        ]
+        prefix = f"{self.root}/data/"
+        referenced = {
+            p[len(prefix):].split("/", 1)[0] for p in self.published_paths() if p.startswith(prefix)
+        }
+        return [d for d in self.fs.list_names(f"{self.root}/data") if d not in referenced]
 
     def read(self, version: int | None = None) -> Ledger:
         """The three tables of ``version`` (default: the latest)."""
