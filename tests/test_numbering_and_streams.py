@@ -104,3 +104,47 @@ def test_change_log_compaction_keeps_current_rows(spark):
     assert after == [(1, 11), (2, 21), (3, 30)]
     assert log.compact(spark, schema) == 2
     assert sorted(tuple(r) for r in log.current(spark, schema).collect()) == after
+
+
+def test_late_copy_that_fills_a_missing_value_counts_once(spark):
+    import datetime as dt
+    from decimal import Decimal
+
+    from stockrecon.model import struct_type
+
+    # made-up movement records for the test
+    t0 = dt.datetime(2025, 3, 1, 10, 0, 0)
+    first = [
+        (1, 11, None, "RECEIVE", None, t0, t0, "u1", None),        # quantity missing on first delivery
+        (2, 11, None, " issue ", Decimal("2.0000"), t0, t0, "u1", None),
+        (3, None, None, "ADJUST", Decimal("5.0000"), t0, t0, "u2", None),  # item missing on first delivery
+    ]
+    later = [
+        (1, 11, None, "RECEIVE", Decimal("7.0000"), t0, t0 + dt.timedelta(days=9), "u1", None),
+        (2, 11, None, " issue ", Decimal("2.0000"), t0, t0 + dt.timedelta(days=9), "u1", None),
+        (3, 12, None, "ADJUST", Decimal("5.0000"), t0, t0 + dt.timedelta(days=9), "u2", None),
+    ]
+    watched = _local(new_work_dir(spark, "late-copies"))
+    schema = struct_type(MOVEMENTS)
+    work = {k: new_work_dir(spark, k) for k in ("bal", "vol")}
+
+    def deliver(rows, name):
+        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(f"{watched}-{name}")
+        _feed(spark, [f"{watched}-{name}"], watched)
+
+    def run():
+        stream = movement_stream(spark, watched, max_files_per_trigger=1)
+        return (
+            {r["item_id"]: (r["net_change"], r["movements"]) for r in item_balances(spark, stream, work["bal"]).collect()},
+            {(r["txn_type"]): (r["movements"], r["quantity_total"]) for r in
+             daily_movement_volume(spark, stream, work["vol"]).collect()},
+        )
+
+    deliver(first, "a")
+    bal, vol = run()
+    assert bal == {11: (Decimal("-2.0000"), 2)}
+    assert vol == {"RECEIVE": (1, None), "ISSUE": (1, Decimal("2.0000")), "ADJUST": (1, Decimal("5.0000"))}
+    deliver(later, "b")
+    bal, vol = run()
+    assert bal == {11: (Decimal("5.0000"), 2), 12: (Decimal("5.0000"), 1)}
+    assert vol == {"RECEIVE": (1, Decimal("7.0000")), "ISSUE": (1, Decimal("2.0000")), "ADJUST": (1, Decimal("5.0000"))}
