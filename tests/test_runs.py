@@ -171,3 +171,36 @@ def test_registered_source_with_wider_physical_types(spark):
     result = finalize(store)
     assert result.status == "applied" and result.plan.count() == 8
     assert all(name in store.table_paths(result.version) for name in LEDGER_TABLES)
+
+
+def test_run_whose_base_was_overtaken_is_refused(spark, store, monkeypatch):
+    base = store.latest_version()
+    original = SnapshotStore.write_changed
+
+    def racing(self, new_parts, kept, run_id):
+        out = original(self, new_parts, kept, run_id)
+        # another run publishes first, between this run's write and its publish
+        self.publish_specs(self.marker(base)["tables"], base, "other-run")
+        return out
+
+    monkeypatch.setattr(SnapshotStore, "write_changed", racing)
+    with pytest.raises(StalePublishError):
+        finalize(store)
+    assert store.latest_version() == base + 1
+    assert store.marker(base + 1)["run_id"] == "other-run"
+
+
+def test_staging_rows_and_item_existence(spark, store):
+    from stockrecon.operators.checks import inventory_exists
+    from stockrecon.operators.corrections import plan_changes
+    from stockrecon.sinks.jdbc import STAGING_COLUMNS, staging_rows
+
+    led = store.read()
+    plan = plan_of(decide(led))
+    rows = staging_rows(plan_changes(plan), "run-1")
+    assert rows.columns == STAGING_COLUMNS
+    assert rows.count() == 3 * plan.count()
+    ids = plan.select("item_id").union(spark.range(10**12, 10**12 + 1).withColumnRenamed("id", "item_id"))
+    found = {r["item_id"]: r["exists"] for r in inventory_exists(led, ids).collect()}
+    assert found[10**12] is False
+    assert all(v for k, v in found.items() if k != 10**12)
