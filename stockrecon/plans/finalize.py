@@ -40,7 +40,7 @@ from stockrecon.plans.runs import (
     run_timestamp,
     write_audit,
 )
-from stockrecon.sinks.snapshots import SnapshotStore
+from stockrecon.sinks.snapshots import SnapshotStore, StalePublishError
 
 
 def touched_by(store: SnapshotStore, plan: DataFrame, item_key: str = "item_id") -> dict[str, set[int]]:
@@ -168,7 +168,11 @@ def finalize(
         write_audit(store, changes.unionByName(skips, allowMissingColumns=True),
                     run_id, run_ts, "finalize", policy, "rejected")
         return result(REJECTED, verification=verification, failures=failures)
-    version = store.publish_specs(specs, base, run_id, note=f"finalize {policy} keys_checked")
+    try:
+        version = store.publish_specs(specs, base, run_id, note=f"finalize {policy} keys_checked")
+    except StalePublishError:
+        write_audit(store, changes, run_id, run_ts, "finalize", policy, "refused")
+        raise
     write_audit(store, changes, run_id, run_ts, "finalize", policy, "applied")
     if policy in OLDER_POLICIES:
         write_audit(store, skips, run_id, run_ts, "finalize", policy, "skipped")

@@ -36,7 +36,7 @@ from stockrecon.plans.runs import (
     run_timestamp,
     write_audit,
 )
-from stockrecon.sinks.snapshots import SnapshotStore
+from stockrecon.sinks.snapshots import SnapshotStore, StalePublishError
 
 
 def reopen_plan(ledger: Ledger, line_id: int | None = None, first_id: int | None = None) -> DataFrame:
@@ -129,6 +129,10 @@ def reopen(
     if failures:
         write_audit(store, changes, run_id, run_ts, "reopen", None, "rejected")
         return result(REJECTED, verification=verification, failures=failures)
-    version = store.publish_specs(specs, base, run_id, note="reopen keys_checked")
+    try:
+        version = store.publish_specs(specs, base, run_id, note="reopen keys_checked")
+    except StalePublishError:
+        write_audit(store, changes, run_id, run_ts, "reopen", None, "refused")
+        raise
     write_audit(store, changes, run_id, run_ts, "reopen", None, "applied")
     return result(APPLIED, version, store.read(version), verification)

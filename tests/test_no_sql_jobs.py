@@ -119,3 +119,17 @@ def test_log_parsing_edge_cases(spark):
     assert parsed[3]["line_id"] is None and parsed[3]["item_id"] == 12
     assert parsed[4]["order_number"] == "" and parsed[4]["line_id"] == 9
     assert parsed[5]["event"] is None and parsed[6]["event"] is None and parsed[6]["order_number"] == "3"
+
+
+@pytest.mark.parametrize("dataset", ["sf0.01", "odd"])
+def test_health_metrics_agree_with_the_detailed_jobs(spark, dataset):
+    root = data_dir(dataset)
+    health = {r["metric"]: r["value"] for r in ledger.ledger_health_report(spark, root).collect()}
+    assert health["candidates"] == ledger.finalize_candidates(spark, root).count()
+    assert health["orphan_zero_items"] == ledger.orphan_zero_inventory(spark, root).count()
+    assert health["shared_placeholders"] == ledger.shared_placeholders(spark, root).count()
+    assert health["reopen_candidates"] == ledger.reopen_candidates(spark, root).count()
+    assert health["counter_mismatches"] == ledger.counter_reconciliation(spark, root).where("NOT matches").count()
+    audit = {r["child"]: r for r in ledger.reference_audit(spark, root).collect()}
+    assert health["dangling_links"] == audit["po_lines.placeholder_id"]["dangling"]
+    assert health["lines_without_order"] == audit["po_lines.order_id"]["dangling"]

@@ -188,6 +188,8 @@ def test_run_whose_base_was_overtaken_is_refused(spark, store, monkeypatch):
         finalize(store)
     assert store.latest_version() == base + 1
     assert store.marker(base + 1)["run_id"] == "other-run"
+    outcomes = {r["outcome"] for r in spark.read.parquet(store.audit_path).collect()}
+    assert outcomes == {"refused"}
 
 
 def test_staging_rows_and_item_existence(spark, store):
