@@ -38,3 +38,19 @@ def test_filters_and_columns_reach_the_scan(spark):
     assert "PushedFilters: [IsNotNull(item_qty), EqualTo(item_qty,0.0000)" in text
     assert "Or(EqualTo(finalized,0),IsNull(finalized))" in text
     assert "ReadSchema: struct<order_id:bigint,order_number:string>" in text
+
+
+def test_correction_plans_have_no_cartesian_join_or_python(spark):
+    from stockrecon.plans.finalize import apply_finalize, decide, plan_of
+    from stockrecon.plans.reopen import apply_reopen, reopen_plan
+    from stockrecon.sources.files import read_ledger
+
+    led = read_ledger(spark, data_dir("sf0.001"))
+    finalized = apply_finalize(led, plan_of(decide(led)))
+    plan = reopen_plan(led)
+    reopened = apply_reopen(led, plan)
+    frames = [plan, *finalized.tables().values(), *reopened.tables().values()]
+    for df in frames:
+        text = plan_text(df)
+        for bad in FORBIDDEN:
+            assert bad not in text
