@@ -45,10 +45,6 @@ def is_partial_receipt() -> Column:
     return (F.col("received_qty") > 0) & (F.col("received_qty") < F.col("ordered_qty"))
 
 
-def coalesce_false(c: Column) -> Column:
-    return F.coalesce(c, F.lit(False))
-
-
 def finalized_label(finalized: str = "finalized", upper: bool = False) -> Column:
     """'Finalized' when the flag is 1, else 'Not Finalized' (0 and null alike)."""
     yes, no = ("FINALIZED", "NOT FINALIZED") if upper else ("Finalized", "Not Finalized")

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from stockrecon.model import ALL_TABLES, KEYS, LEDGER_TABLES, SCHEMAS, Ledger
+from stockrecon.model import ALL_TABLES, LEDGER_TABLES, SCHEMAS, Ledger
 
 
 class MissingColumnError(ValueError):
@@ -99,7 +99,3 @@ def load_report_row(table: str, counts: DataFrame) -> DataFrame:
         "repeated_key_rows",
         (F.col("rows_read") - F.col("null_keys") - F.col("repeated_key_rows")).alias("rows_loaded"),
     )
-
-
-def key_of(table: str) -> str:
-    return KEYS[table]
