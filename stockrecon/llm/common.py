@@ -18,17 +18,23 @@ def read(spark: SparkSession, root: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{root}/{table}.parquet")
 
 
-def stored(df: DataFrame) -> DataFrame:
-    """Write rows to the shared checkpoint folder and read them from there from now on.
+def checkpoint_folder(spark: SparkSession) -> str:
+    """The session's folder under ``spark.checkpoint.dir``.
 
-    The folder is the session's ``spark.checkpoint.dir``. Only a local session that
-    has none gets a temporary folder; a cluster session without the setting fails.
+    Only a local session that has none gets a temporary folder; a cluster session
+    without the setting fails.
     """
-    context = df.sparkSession.sparkContext
+    context = spark.sparkContext
     if context.getCheckpointDir() is None:
         if not context.master.startswith("local") or context.master.startswith("local-cluster"):
             raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="corpus-"))
+    return context.getCheckpointDir()
+
+
+def stored(df: DataFrame) -> DataFrame:
+    """Write rows to the shared checkpoint folder and read them from there from now on."""
+    checkpoint_folder(df.sparkSession)
     return df.checkpoint()
 
 
