@@ -31,8 +31,9 @@ from .common import stored
 
 #: Bytes of an anchor. Shorter ones meet by chance more often, longer ones lie closer together.
 ANCHOR = 20
-#: Text bytes that one shard answers for.
-SHARD_BYTES = 32 << 20
+#: Text bytes that one shard answers for, and bytes that it sorts at once.
+SHARD_BYTES = 16 << 20
+SORT_BYTES = 1 << 20
 
 # ---------------------------------------------------------------- suffix arrays
 
@@ -315,6 +316,7 @@ def _repeated(marked: DataFrame, length: int, shards: int) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([
                     pa.array([number]), pa.array([docs[members].astype(np.int64).tobytes()], pa.binary()),
                     pa.array([own[members].astype(np.int64).tobytes()], pa.binary()),
+                    pa.array([(hashes[members] >> np.uint64(48)).astype(np.uint16).tobytes()], pa.binary()),
                     pa.array([b"\xff".join(segments[k] for k in members)], pa.binary())], names=names)
             if settled:
                 amount = (end - first)[settled]
@@ -322,10 +324,10 @@ def _repeated(marked: DataFrame, length: int, shards: int) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([
                     pa.array(-1 - found.column("doc").to_numpy() % shards), pa.array(
                         [np.int64(d).tobytes() for d in found.column("doc").to_pylist()], pa.binary()),
-                    found.column("starts"), pa.nulls(len(found), pa.binary())], names=names)
+                    found.column("starts"), *[pa.nulls(len(found), pa.binary())] * 2], names=names)
 
     def sort(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        docs, starts, segments = [], [], []
+        docs, starts, bins, segments = [], [], [], []
         for batch in batches:
             if key[0].as_py() < 0:  # settled before
                 owner = np.frombuffer(b"".join(batch.column("docs").to_pylist()), np.int64)
@@ -333,21 +335,33 @@ def _repeated(marked: DataFrame, length: int, shards: int) -> DataFrame:
                 continue
             docs += batch.column("docs").to_pylist()
             starts += batch.column("starts").to_pylist()
+            bins += batch.column("bins").to_pylist()
             for joined in batch.column("segments"):
                 segments += joined.as_py().split(b"\xff")
-        if segments:
-            owners, own = np.frombuffer(b"".join(docs), np.int64), np.frombuffer(b"".join(starts), np.int64)
-            first, settled = settle_copies(segments, owners.tolist())
-            amount = np.array([len(segments[k]) - length + 1 for k in settled], np.int64)
-            segment, offset = repeated_starts([segments[k] for k in first], owners[first], length)
-            found = _per_document(
-                np.concatenate([np.repeat(owners[settled], amount), owners[first][segment]]),
-                np.concatenate([_all_starts(own[settled], amount), own[first][segment] + offset]))
-            if len(found):
-                yield found
-
-    names = ["shard", "docs", "starts", "segments"]
-    kind = "shard long, docs binary, starts binary, segments binary"
+        if not segments:
+            return
+        owners, own = np.frombuffer(b"".join(docs), np.int64), np.frombuffer(b"".join(starts), np.int64)
+        bin_of = np.frombuffer(b"".join(bins), np.uint16)
+        first, settled = settle_copies(segments, owners.tolist())
+        amount = np.array([len(segments[k]) - length + 1 for k in settled], np.int64)
+        if settled:
+            yield _per_document(np.repeat(owners[settled], amount), _all_starts(own[settled], amount))
+        # Equal anchors lie in one bin, so the shard can be sorted bin by bin.
+        first = np.array(first)[np.argsort(bin_of[first], kind="stable")]
+        weight = np.cumsum([len(segments[k]) for k in first]) // SORT_BYTES
+        last_of_bin = np.append(bin_of[first][1:] != bin_of[first][:-1], True)
+        edge, cuts = 0, [0]
+        for k in np.flatnonzero(last_of_bin).tolist():
+            if weight[k] > edge or k == len(first) - 1:
+                edge, cuts = weight[k], [*cuts, k + 1]
+        for a, b in zip(cuts[:-1], cuts[1:], strict=True):
+            part = first[a:b]
+            segment, offset = repeated_starts([segments[k] for k in part], owners[part], length)
+            if len(segment):
+                yield _per_document(owners[part][segment], own[part][segment] + offset)
+
+    names = ["shard", "docs", "starts", "bins", "segments"]
+    kind = "shard long, docs binary, starts binary, bins binary, segments binary"
     return marked.mapInArrow(send, kind).groupBy("shard").applyInArrow(sort, _FOUND)
 
 
