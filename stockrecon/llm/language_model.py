@@ -79,7 +79,14 @@ class Lexicon:
 
 def build_lexicon(counts: DataFrame) -> Lexicon:
     totals = counts.agg(F.sum("count"), F.count("*")).first()
-    top = counts.orderBy(F.desc("count"), "hash").limit(KNOWN_WORDS).collect()  # bounded by KNOWN_WORDS
+    # The least count that at most KNOWN_WORDS words reach, from how many words have each count.
+    least, reached = 1, 0
+    for amount, number in counts.groupBy("count").agg(F.count("*")).orderBy(F.desc("count")).limit(KNOWN_WORDS).collect():
+        reached += number
+        if reached > KNOWN_WORDS:
+            least = amount + 1
+            break
+    top = sorted(counts.filter(F.col("count") >= least).collect(), key=lambda row: (-row["count"], row["hash"]))
     hashes = np.array([row["hash"] for row in top], np.int64).view(np.uint64)
     amount = np.array([row["count"] for row in top], np.int64)
     rank = np.where(np.arange(len(top)) < SYMBOLS, np.arange(len(top)), OTHER)

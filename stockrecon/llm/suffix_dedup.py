@@ -27,7 +27,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .arrays import mixed, pieces, text_bytes
-from .common import stored
 
 #: Bytes of an anchor. Shorter ones meet by chance more often, longer ones lie closer together.
 ANCHOR = 20
@@ -180,9 +179,12 @@ def settle_copies(segments: list[bytes], docs: list[int]) -> tuple[list[int], li
     return [k for k, yes in enumerate(first) if yes], [k for k, yes in enumerate(first) if not yes]
 
 
-def _all_starts(starts: np.ndarray, amounts: np.ndarray) -> np.ndarray:
-    """start, start + 1, ... for each start, as many as its amount."""
-    return np.repeat(starts - (np.cumsum(amounts) - amounts), amounts) + np.arange(amounts.sum())
+def _zipped(data: bytes) -> bytes:
+    return len(data).to_bytes(8, "little") + pa.compress(data, codec="zstd", asbytes=True)
+
+
+def _unzipped(data: bytes) -> bytes:
+    return pa.decompress(data[8:], decompressed_size=int.from_bytes(data[:8], "little"), codec="zstd", asbytes=True)
 
 
 # ---------------------------------------------------------------- anchors
@@ -229,34 +231,54 @@ def _slices(keys: np.ndarray, amount: int) -> tuple[np.ndarray, np.ndarray]:
     return order, np.searchsorted(keys[order], np.arange(amount + 1))
 
 
-def _merged(starts: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """Maximal covered runs [first, end) of the strings at ascending starts."""
-    gap = np.flatnonzero(np.diff(starts) > length)
-    return starts[np.concatenate(([0], gap + 1))], starts[np.append(gap, len(starts) - 1)] + length
+def _squeezed(values: np.ndarray) -> bytes:
+    """Ascending-ish whole numbers as compressed differences, one byte plane after another."""
+    steps = np.diff(values.astype(np.int64), prepend=0)
+    planes = np.ascontiguousarray(steps.view(np.uint8).reshape(-1, 8).T)
+    return len(values).to_bytes(8, "little") + pa.compress(planes, codec="zstd", asbytes=True)
+
+
+def _restored(data: bytes) -> np.ndarray:
+    amount = int.from_bytes(data[:8], "little")
+    planes = np.frombuffer(pa.decompress(data[8:], decompressed_size=8 * amount, codec="zstd"), np.uint8)
+    return np.cumsum(np.ascontiguousarray(planes.reshape(8, amount).T).view(np.int64).ravel())
+
 
+_FOUND = "doc long, runs binary"
 
-_FOUND = "doc long, starts binary"
 
+def _per_document(docs: np.ndarray, first: np.ndarray, end: np.ndarray) -> pa.RecordBatch:
+    """Rows (doc, packed pairs first and end), one per document. Pairs that touch become one."""
+    order = np.lexsort((first, docs))
+    docs, first, end = docs[order], first[order].astype(np.int32), end[order].astype(np.int32)
+    new = np.concatenate(([True], (docs[1:] != docs[:-1]) | (first[1:] != end[:-1])))[:len(docs)]
+    start = np.flatnonzero(new)
+    docs, pairs = docs[start], np.column_stack([first[start], end[np.append(start[1:], len(end)) - 1]])
+    edge = np.flatnonzero(np.concatenate(([True], docs[1:] != docs[:-1])))[:len(docs)]
+    parts = [pairs[a:b].tobytes() for a, b in zip(edge, np.append(edge[1:], len(docs)), strict=True)]
+    return pa.RecordBatch.from_arrays([pa.array(docs[edge], pa.int64()), pa.array(parts, pa.binary())], names=["doc", "runs"])
 
-def _per_document(docs: np.ndarray, starts: np.ndarray) -> pa.RecordBatch:
-    """Rows (doc, packed starts), one per document."""
-    order = np.lexsort((starts, docs))
-    docs, starts = docs[order], starts[order].astype(np.int64)
-    first = np.flatnonzero(np.concatenate(([True], docs[1:] != docs[:-1])))[:len(docs)]
-    parts = [starts[a:b].tobytes() for a, b in zip(first, np.append(first[1:], len(docs)), strict=True)]
-    return pa.RecordBatch.from_arrays([pa.array(docs[first], pa.int64()), pa.array(parts, pa.binary())], names=["doc", "starts"])
+
+def _pairs(parts: list[bytes]) -> np.ndarray:
+    return np.frombuffer(b"".join(parts), np.int32).reshape(-1, 2).astype(np.int64)
+
+
+def _covered(runs: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Maximal covered stretches [first, end) of strings that start in the runs."""
+    runs = runs[np.argsort(runs[:, 0])]
+    reach = np.maximum.accumulate(runs[:, 1] - 1 + length)
+    new = np.concatenate(([True], runs[1:, 0] > reach[:-1]))
+    return runs[new, 0], reach[np.append(np.flatnonzero(new)[1:], len(runs)) - 1]
 
 
 def _shared_anchors(texts: DataFrame, length: int, shards: int) -> DataFrame:
-    """(doc, starts of runs) around anchors that occur twice or more."""
-    entry = np.dtype([("hash", "<u4"), ("doc", "<i8"), ("start", "<i4")])
+    """(doc, runs) around anchors that occur twice or more."""
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, data, offsets in pieces(batches):
             first, _, hashes = anchors(data, offsets, length)
             text = np.searchsorted(offsets, first, "right") - 1
-            out = np.empty(len(first), entry)
-            out["hash"], out["doc"], out["start"] = hashes >> np.uint64(32), rows.column("doc").to_numpy()[text], first - offsets[text]
+            docs, own = rows.column("doc").to_numpy()[text], first - offsets[text]
             shard = ((hashes & np.uint64(0xFFFFFFFF)) % np.uint64(shards)).astype(np.int64)
             order, inverse, amount = np.unique(hashes, return_inverse=True, return_counts=True)
             # Repeated here: known to be shared. One of them still tells the other portions.
@@ -264,45 +286,52 @@ def _shared_anchors(texts: DataFrame, length: int, shards: int) -> DataFrame:
             told = np.zeros(len(first), bool)
             told[np.unique(inverse, return_index=True)[1]] = True
             for flag, pick in ((True, known), (False, told)):
-                part = out[pick]
-                where = (part["doc"] % shards) if flag else shard[pick]
+                where = docs[pick] % shards if flag else shard[pick]
                 by, edges = _slices(where, shards)
-                part = part[by]
+                short, doc, start = (hashes[pick][by] >> np.uint64(32)).astype(np.uint32), docs[pick][by], own[pick][by]
                 used = np.flatnonzero(np.diff(edges))
+                cut = [slice(edges[k], edges[k + 1]) for k in used]
                 yield pa.RecordBatch.from_arrays([
                     pa.array(used, pa.int64()), pa.array([flag] * len(used), pa.bool_()),
-                    pa.array([part[edges[k]:edges[k + 1]].tobytes() for k in used], pa.binary())],
-                    names=["shard", "known", "entries"])
+                    pa.array([b"" if flag else short[c].tobytes() for c in cut], pa.binary()),
+                    pa.array([_squeezed(doc[c]) for c in cut], pa.binary()),
+                    pa.array([_squeezed(start[c]) for c in cut], pa.binary())], names=names)
 
     def meet(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        open_parts, known = [], []
+        docs, starts, hashes = [], [], []
         for batch in batches:
-            for flag, part in zip(batch.column("known").to_pylist(), batch.column("entries"), strict=True):
-                (known if flag else open_parts).append(np.frombuffer(part.as_py(), entry))
-        parts = known
-        if open_parts:
-            table = np.concatenate(open_parts)
-            order = np.argsort(table["hash"], kind="stable")
-            same = table["hash"][order][1:] == table["hash"][order][:-1]
-            twice = np.append(same, False) | np.concatenate(([False], same))
-            parts = [*known, table[order[twice]]]
-        if parts:
-            found = np.concatenate(parts)
-            yield _per_document(found["doc"], found["start"])
-
-    kind = "shard long, known boolean, entries binary"
+            for known, short, doc, start in zip(*(batch.column(n).to_pylist() for n in names[1:]), strict=True):
+                doc, start = _restored(doc), _restored(start)
+                if known:
+                    yield _per_document(doc, start, start + 1)
+                else:
+                    docs.append(doc)
+                    starts.append(start.astype(np.int32))
+                    hashes.append(np.frombuffer(short, np.uint32))
+        if docs:
+            short = np.concatenate(hashes)
+            order = np.argsort(short, kind="stable")
+            same = short[order][1:] == short[order][:-1]
+            twice = order[np.append(same, False) | np.concatenate(([False], same))]
+            start = np.concatenate(starts)[twice]
+            yield _per_document(np.concatenate(docs)[twice], start, start + 1)
+
+    names = ["shard", "known", "hashes", "docs", "starts"]
+    kind = "shard long, known boolean, hashes binary, docs binary, starts binary"
     return texts.mapInArrow(send, kind).groupBy("shard").applyInArrow(meet, _FOUND)
 
 
 def _repeated(marked: DataFrame, length: int, shards: int) -> DataFrame:
-    """(doc, starts of repeated strings), from texts with the starts of their shared runs."""
+    """(doc, runs of starts of repeated strings), from texts with the `runs` around their shared anchors."""
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, data, offsets in pieces(batches):
             first, end, hashes = anchors(data, offsets, length)
             text = np.searchsorted(offsets, first, "right") - 1
-            wanted = [offsets[k] + np.frombuffer(b"".join(parts), np.int64)
-                      for k, parts in enumerate(rows.column("starts").to_pylist()) if parts]
-            pick = np.isin(first, np.concatenate(wanted)) if wanted else np.zeros(len(first), bool)
+            wanted = np.zeros(len(data) + 1, bool)
+            for k, parts in enumerate(rows.column("runs").to_pylist()):
+                for a, b in _pairs(parts).tolist():
+                    wanted[offsets[k] + a:offsets[k] + b] = True
+            pick = wanted[first]
             first, end, hashes, text = first[pick], end[pick], hashes[pick], text[pick]
             docs, raw = rows.column("doc").to_numpy()[text], data.tobytes()
             segments = [raw[a:b] for a, b in zip(first.tolist(), (end + length - 1).tolist(), strict=True)]
@@ -316,49 +345,55 @@ def _repeated(marked: DataFrame, length: int, shards: int) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([
                     pa.array([number]), pa.array([docs[members].astype(np.int64).tobytes()], pa.binary()),
                     pa.array([own[members].astype(np.int64).tobytes()], pa.binary()),
-                    pa.array([(hashes[members] >> np.uint64(48)).astype(np.uint16).tobytes()], pa.binary()),
-                    pa.array([b"\xff".join(segments[k] for k in members)], pa.binary())], names=names)
+                    pa.array([(hashes[members] >> np.uint64(32)).astype(np.uint32).tobytes()], pa.binary()),
+                    pa.array([_zipped(b"\xff".join(segments[k] for k in members))], pa.binary())], names=names)
             if settled:
-                amount = (end - first)[settled]
-                found = _per_document(np.repeat(docs[settled], amount), _all_starts(own[settled], amount))
+                found = _per_document(docs[settled], own[settled], own[settled] + (end - first)[settled])
+                doc = found.column("doc").to_numpy()
                 yield pa.RecordBatch.from_arrays([
-                    pa.array(-1 - found.column("doc").to_numpy() % shards), pa.array(
-                        [np.int64(d).tobytes() for d in found.column("doc").to_pylist()], pa.binary()),
-                    found.column("starts"), *[pa.nulls(len(found), pa.binary())] * 2], names=names)
+                    pa.array(-1 - doc % shards), pa.array([d.tobytes() for d in doc], pa.binary()),
+                    found.column("runs"), *[pa.nulls(len(found), pa.binary())] * 2], names=names)
 
     def sort(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         docs, starts, bins, segments = [], [], [], []
         for batch in batches:
             if key[0].as_py() < 0:  # settled before
                 owner = np.frombuffer(b"".join(batch.column("docs").to_pylist()), np.int64)
-                yield pa.RecordBatch.from_arrays([pa.array(owner), batch.column("starts")], names=["doc", "starts"])
+                yield pa.RecordBatch.from_arrays([pa.array(owner), batch.column("starts")], names=["doc", "runs"])
                 continue
             docs += batch.column("docs").to_pylist()
             starts += batch.column("starts").to_pylist()
             bins += batch.column("bins").to_pylist()
             for joined in batch.column("segments"):
-                segments += joined.as_py().split(b"\xff")
+                segments += _unzipped(joined.as_py()).split(b"\xff")
         if not segments:
             return
         owners, own = np.frombuffer(b"".join(docs), np.int64), np.frombuffer(b"".join(starts), np.int64)
-        bin_of = np.frombuffer(b"".join(bins), np.uint16)
+        anchor = np.frombuffer(b"".join(bins), np.uint32)
         first, settled = settle_copies(segments, owners.tolist())
-        amount = np.array([len(segments[k]) - length + 1 for k in settled], np.int64)
         if settled:
-            yield _per_document(np.repeat(owners[settled], amount), _all_starts(own[settled], amount))
-        # Equal anchors lie in one bin, so the shard can be sorted bin by bin.
-        first = np.array(first)[np.argsort(bin_of[first], kind="stable")]
-        weight = np.cumsum([len(segments[k]) for k in first]) // SORT_BYTES
-        last_of_bin = np.append(bin_of[first][1:] != bin_of[first][:-1], True)
-        edge, cuts = 0, [0]
-        for k in np.flatnonzero(last_of_bin).tolist():
-            if weight[k] > edge or k == len(first) - 1:
-                edge, cuts = weight[k], [*cuts, k + 1]
+            amount = np.array([len(segments[k]) - length + 1 for k in settled])
+            yield _per_document(owners[settled], own[settled], own[settled] + amount)
+        # Equal strings have equal anchors, so anchors are sorted in portions, and one stretch alone cannot repeat.
+        first = np.array(first)[np.argsort(anchor[first], kind="stable")]
+        edges = np.flatnonzero(np.concatenate(([True], anchor[first][1:] != anchor[first][:-1], [True])))
+        several = np.repeat(np.diff(edges) > 1, np.diff(edges))
+        first = first[several]
+        if not len(first):
+            return
+        portion = np.cumsum([len(segments[k]) for k in first]) // SORT_BYTES
+        closes = np.append(anchor[first][1:] != anchor[first][:-1], True)
+        cuts, reached = [0], 0
+        for k in np.flatnonzero(closes).tolist():
+            if portion[k] > reached or k == len(first) - 1:
+                reached = portion[k]
+                cuts.append(k + 1)
         for a, b in zip(cuts[:-1], cuts[1:], strict=True):
             part = first[a:b]
             segment, offset = repeated_starts([segments[k] for k in part], owners[part], length)
             if len(segment):
-                yield _per_document(owners[part][segment], own[part][segment] + offset)
+                start = own[part][segment] + offset
+                yield _per_document(owners[part][segment], start, start + 1)
 
     names = ["shard", "docs", "starts", "bins", "segments"]
     kind = "shard long, docs binary, starts binary, bins binary, segments binary"
@@ -378,21 +413,22 @@ def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     shards = max(8, -(-size // SHARD_BYTES))
 
-    def with_starts(found: DataFrame) -> DataFrame:
-        return rows.join(found.groupBy("doc").agg(F.collect_list("starts").alias("starts")), "doc", "left")
+    def with_runs(found: DataFrame) -> DataFrame:
+        return rows.join(found.groupBy("doc").agg(F.collect_list("runs").alias("runs")), "doc", "left")
 
-    near = with_starts(_shared_anchors(rows, length, shards)).filter("starts IS NOT NULL")
-    repeated = stored(_repeated(near, length, shards))
+    # Both joins deal the texts out by document, which Spark does once.
+    near = with_runs(_shared_anchors(rows, length, shards)).filter("runs IS NOT NULL")
+    repeated = _repeated(near, length, shards)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             data, offsets = text_bytes(batch.column("text"))
             out = []
-            for k, parts in enumerate(batch.column("starts")):
+            for k, parts in enumerate(batch.column("runs")):
                 text = data[offsets[k]:offsets[k + 1]]
                 removed, spans = 0, 0
                 if parts.is_valid:
-                    first, end = _merged(np.unique(np.frombuffer(b"".join(parts.as_py()), np.int64)), length)
+                    first, end = _covered(_pairs(parts.as_py()), length)
                     removed, spans = int((end - first).sum()), len(first)
                     stay = np.concatenate(([0], end)), np.append(first, len(text))
                     text = b"".join(text[a:b].tobytes() for a, b in zip(*stay, strict=True))
@@ -405,7 +441,7 @@ def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
                 [batch.column("doc"), *[pa.array(c, kind) for c, kind in zip(columns, kinds, strict=True)]],
                 names=["doc", "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept"])
 
-    done = with_starts(repeated).mapInArrow(
+    done = with_runs(repeated).mapInArrow(
         cut, "doc long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary")
     return done.select(
         F.when(F.col("doc") != -(1 << 63), F.col("doc")).alias("doc_id"), "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept")
