@@ -79,27 +79,24 @@ def _softmax(logits: np.ndarray) -> np.ndarray:
 
 
 def follow_regularised_leader(
-    rows: np.ndarray, labels: np.ndarray, classes: int, epochs: int = 6, rate: float = 0.5,
+    rows: np.ndarray, labels: np.ndarray, classes: int, steps: int = 400, rate: float = 0.5,
     l1: float = 0.02, l2: float = 0.01, batch: int = 32,
 ) -> tuple[np.ndarray, np.ndarray]:
     """Elastic-net weights and an unpenalised bias, one step size per weight."""
     order = np.random.default_rng(7)
     weights, z, n = (np.zeros((rows.shape[1] + 1, classes)) for _ in range(3))
-    rows = np.hstack([rows, np.ones((len(rows), 1), np.float32)])
-    shrink = np.full((rows.shape[1], 1), l1)
+    shrink = np.full((len(weights), 1), l1)
     shrink[-1] = 0
-    for _ in range(epochs):
-        for first in range(0, len(rows), batch):
-            pick = order.integers(0, len(rows), batch)
-            x = rows[pick]
-            error = _softmax(x @ weights)
-            error[np.arange(batch), labels[pick]] -= 1
-            slope = x.T @ error / batch
-            step = (np.sqrt(n + slope**2) - np.sqrt(n)) / rate
-            z += slope - step * weights
-            n += slope**2
-            weights = np.where(
-                np.abs(z) <= shrink, 0, -(z - np.sign(z) * shrink) / ((1 + np.sqrt(n)) / rate + l2))
+    for _ in range(steps):
+        pick = order.integers(0, len(rows), batch)
+        x = np.hstack([rows[pick], np.ones((batch, 1), np.float32)])
+        error = _softmax(x @ weights)
+        error[np.arange(batch), labels[pick]] -= 1
+        slope = x.T @ error / batch
+        step = (np.sqrt(n + slope**2) - np.sqrt(n)) / rate
+        z += slope - step * weights
+        n += slope**2
+        weights = np.where(np.abs(z) <= shrink, 0, -(z - np.sign(z) * shrink) / ((1 + np.sqrt(n)) / rate + l2))
     return weights[:-1], weights[-1]
 
 
@@ -112,7 +109,7 @@ def fit_temperature(logits: np.ndarray, labels: np.ndarray) -> float:
     return float(choices[int(np.argmin(losses))])
 
 
-def train(labelled: DataFrame, sample_rows: int = 4000) -> LanguageModel:
+def train(labelled: DataFrame, sample_rows: int = 1500) -> LanguageModel:
     """Learn from a table (doc_id, text, lang).
 
     Document frequencies cover every row. The weights are fitted on the `sample_rows`

@@ -186,7 +186,7 @@ def train_states(texts: DataFrame, lexicon: Lexicon, states: int = 6, rounds: in
     coded = stored(texts.select(F.xxhash64("doc_id").alias("key"), "text").mapInArrow(encode, "key long, symbols binary"))
 
     def table_of(parts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        firsts = np.concatenate(([0], np.cumsum([len(part) // 2 for part in parts])))
+        firsts = np.concatenate((np.zeros(1, np.int64), np.cumsum([len(part) // 2 for part in parts], dtype=np.int64)))
         table, text = segments(np.frombuffer(b"".join(parts), np.uint16), firsts)
         return table, np.concatenate(([True], text[1:] != text[:-1]))[:len(text)]
 

@@ -32,7 +32,7 @@ from .arrays import mixed, pieces, text_bytes
 ANCHOR = 20
 #: Text bytes that one shard answers for, and bytes that it sorts at once.
 SHARD_BYTES = 16 << 20
-SORT_BYTES = 1 << 20
+SORT_BYTES = 3 << 20
 
 # ---------------------------------------------------------------- suffix arrays
 
@@ -142,13 +142,17 @@ def common_prefixes(text: np.ndarray, order: np.ndarray, most: int) -> np.ndarra
     """For each position in text order, the prefix its suffix shares with the one before it, up to `most`."""
     before = np.full(len(text), -1, np.int64)
     before[order[1:]] = order[:-1]
+    # Eight bytes at a time; behind the end stand zeros, which the distance to the end cuts off.
+    padded = np.append(text, np.zeros(most + 8, np.uint8)).astype(np.uint64)
+    eight = sum(padded[k:len(padded) - 7 + k] << np.uint64(8 * k) for k in range(8))
     shared = np.zeros(len(text), np.int64)
     live = np.flatnonzero(before >= 0)
-    for step in range(most):
-        live = live[(live + step < len(text)) & (before[live] + step < len(text))]
-        live = live[text[live + step] == text[before[live] + step]]
-        shared[live] = step + 1
-    return shared
+    for step in range(0, most, 8):
+        differs = eight[live + step] ^ eight[before[live] + step]
+        lowest = differs & (~differs + np.uint64(1))
+        shared[live] += np.where(differs == 0, 8, np.bitwise_count(lowest - np.uint64(1)) // 8)
+        live = live[differs == 0]
+    return np.minimum(np.minimum(shared, most), len(text) - np.maximum(np.arange(len(text)), before))
 
 
 def repeated_starts(segments: list[bytes], owners: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
