@@ -2,9 +2,11 @@
 
 A window with no partition key moves every row into one task. Instead the
 rows are range-partitioned on the sort key, numbered within their partition,
-and shifted by the row count of all earlier partitions. The per-partition
-count table has one row per partition, so it is small by construction and
-safe to broadcast.
+and shifted by the row count of all earlier partitions. Range boundaries come from
+a sample, so two shuffles of the same rows may cut them differently: the numbered
+rows are written to the checkpoint folder once, and both the counts and the result
+are read from there. The per-partition count table has one row per partition, so
+it is small by construction and safe to broadcast.
 """
 
 from __future__ import annotations
@@ -12,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from stockrecon.session import ensure_checkpoint_dir
+
 
 def number_rows(
     df: DataFrame, order_by: list[str], first: int, out_col: str, partitions: int | None = None
@@ -21,11 +25,12 @@ def number_rows(
     The sort key must be unique for the numbering to be reproducible.
     """
     spark = df.sparkSession
+    ensure_checkpoint_dir(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = df.repartitionByRange(n, *order_by).withColumn("_pid", F.spark_partition_id())
     local = ranged.withColumn(
         "_local", F.row_number().over(Window.partitionBy("_pid").orderBy(*order_by))
-    )
+    ).checkpoint()
     counts = local.groupBy("_pid").agg(F.count(F.lit(1)).alias("_cnt"))
     offsets = counts.select(
         "_pid",

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from stockrecon.operators.checks import ANY_RECEIPT, FULL_RECEIPT
 from stockrecon.plans import reopen as reopen_plans
 from stockrecon.plans.finalize import decision_outcome, finalize, preview
+from stockrecon.plans.runs import REJECTED, RunResult
 from stockrecon.plans.load import load_ledger as _load_ledger
 from stockrecon.session import ensure_checkpoint_dir, new_work_dir
 from stockrecon.sinks.snapshots import SnapshotStore
@@ -32,6 +33,13 @@ def loaded_store(spark: SparkSession, root: str, purpose: str) -> SnapshotStore:
     return store
 
 
+def accepted(result: RunResult) -> RunResult:
+    """The result of a run, unless its verification failed and nothing was published."""
+    if result.status == REJECTED:
+        raise RuntimeError(f"run {result.run_id} was rejected: {result.failures} lines failed verification")
+    return result
+
+
 def load_ledger(spark: SparkSession, root: str) -> DataFrame:
     """Typed load into a new store; the per-table load report."""
     store = new_store(spark, "load")
@@ -41,16 +49,16 @@ def load_ledger(spark: SparkSession, root: str) -> DataFrame:
 
 def finalize_run(spark: SparkSession, root: str) -> DataFrame:
     """Current-rule finalize; one verified row per planned line."""
-    result = finalize(loaded_store(spark, root, "finalize"))
+    result = accepted(finalize(loaded_store(spark, root, "finalize")))
     return result.verification
 
 
 def finalize_any_receipt_run(spark: SparkSession, root: str) -> DataFrame:
-    return decision_outcome(finalize(loaded_store(spark, root, "finalize-any"), ANY_RECEIPT))
+    return decision_outcome(accepted(finalize(loaded_store(spark, root, "finalize-any"), ANY_RECEIPT)))
 
 
 def finalize_full_receipt_run(spark: SparkSession, root: str) -> DataFrame:
-    return decision_outcome(finalize(loaded_store(spark, root, "finalize-full"), FULL_RECEIPT))
+    return decision_outcome(accepted(finalize(loaded_store(spark, root, "finalize-full"), FULL_RECEIPT)))
 
 
 def finalize_preview(spark: SparkSession, root: str) -> DataFrame:
@@ -64,7 +72,7 @@ def reopen_preview(spark: SparkSession, root: str) -> DataFrame:
 
 
 def reopen_run(spark: SparkSession, root: str) -> DataFrame:
-    result = reopen_plans.reopen(loaded_store(spark, root, "reopen"))
+    result = accepted(reopen_plans.reopen(loaded_store(spark, root, "reopen")))
     return result.verification.select(
         "line_id", "order_id", "new_item_id", "item_qty", "finalized", "placeholder_id",
         "finalized_count",

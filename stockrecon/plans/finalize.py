@@ -36,10 +36,13 @@ from stockrecon.plans.runs import (
     EMPTY,
     REJECTED,
     RunResult,
+    complete_last_audit,
     new_run_id,
+    publish_audited,
     run_timestamp,
     write_audit,
 )
+from stockrecon.sinks.audit import audit_rows
 from stockrecon.sinks.snapshots import SnapshotStore, StalePublishError
 
 
@@ -139,6 +142,7 @@ def finalize(
     """Finalize lines under ``policy`` on the latest version of ``store``."""
     run_id = run_id or new_run_id("finalize")
     run_ts = run_timestamp()
+    complete_last_audit(store)
     base = store.latest_version()
     ledger = store.read(base)
     decisions = store.stage(decide(ledger, policy, order_id, limit), run_id, "decisions")
@@ -168,14 +172,14 @@ def finalize(
         write_audit(store, changes.unionByName(skips, allowMissingColumns=True),
                     run_id, run_ts, "finalize", policy, "rejected")
         return result(REJECTED, verification=verification, failures=failures)
+    rows = audit_rows(changes, run_id, run_ts, "finalize", policy, "applied")
+    if policy in OLDER_POLICIES:
+        rows = rows.unionByName(audit_rows(skips, run_id, run_ts, "finalize", policy, "skipped"))
     try:
-        version = store.publish_specs(specs, base, run_id, note=f"finalize {policy} keys_checked")
+        version = publish_audited(store, specs, base, run_id, f"finalize {policy} keys_checked", rows)
     except StalePublishError:
         write_audit(store, changes, run_id, run_ts, "finalize", policy, "refused")
         raise
-    write_audit(store, changes, run_id, run_ts, "finalize", policy, "applied")
-    if policy in OLDER_POLICIES:
-        write_audit(store, skips, run_id, run_ts, "finalize", policy, "skipped")
     return result(APPLIED, version, store.read(version), verification)
 
 

@@ -32,10 +32,13 @@ from stockrecon.plans.runs import (
     EMPTY,
     REJECTED,
     RunResult,
+    complete_last_audit,
     new_run_id,
+    publish_audited,
     run_timestamp,
     write_audit,
 )
+from stockrecon.sinks.audit import audit_rows
 from stockrecon.sinks.snapshots import SnapshotStore, StalePublishError
 
 
@@ -106,6 +109,7 @@ def reopen(
     """Reopen lines on the latest version of ``store``; never runs by itself."""
     run_id = run_id or new_run_id("reopen")
     run_ts = run_timestamp()
+    complete_last_audit(store)
     base = store.latest_version()
     ledger = store.read(base)
     plan = store.stage(reopen_plan(ledger, line_id, first_id), run_id, "plan")
@@ -130,9 +134,9 @@ def reopen(
         write_audit(store, changes, run_id, run_ts, "reopen", None, "rejected")
         return result(REJECTED, verification=verification, failures=failures)
     try:
-        version = store.publish_specs(specs, base, run_id, note="reopen keys_checked")
+        rows = audit_rows(changes, run_id, run_ts, "reopen", None, "applied")
+        version = publish_audited(store, specs, base, run_id, "reopen keys_checked", rows)
     except StalePublishError:
         write_audit(store, changes, run_id, run_ts, "reopen", None, "refused")
         raise
-    write_audit(store, changes, run_id, run_ts, "reopen", None, "applied")
     return result(APPLIED, version, store.read(version), verification)

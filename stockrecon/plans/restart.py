@@ -21,8 +21,9 @@ from stockrecon.sinks.snapshots import SnapshotStore
 
 
 def set_aside_partial_versions(store: SnapshotStore, run_id: str) -> list[str]:
-    """Record every unpublished data folder as set aside; delete nothing."""
-    partial = store.unpublished_dirs()
+    """Record every unpublished data folder as set aside, once; delete nothing."""
+    known = set(store.fs.list_names(f"{store.root}/set_aside"))
+    partial = [name for name in store.unpublished_dirs() if f"{name}.json" not in known]
     for name in partial:
         note = json.dumps({"dir": name, "set_aside_by": run_id}).encode("utf-8")
         store.fs.create_exclusive(f"{store.root}/set_aside/{name}.json", note)

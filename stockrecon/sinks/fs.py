@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -32,22 +34,42 @@ class FileSystemView:
     def create_exclusive(self, p: str, data: bytes) -> bool:
         """Create ``p`` holding ``data``; False if it already exists.
 
-        Atomic where the store's create-if-absent is atomic (HDFS, local
-        disks, most cloud stores with conditional writes).
+        The body is written under a temporary name and then given its own name,
+        which fails if that is taken. So a reader never meets a half-written file,
+        and a stopped writer leaves the name free. Local files get the name as a
+        hard link; other stores rename without overwriting.
         """
         path = self._path(p)
-        try:
-            out = self._fs.create(path, False)
-        except Exception as exc:
-            if self._fs.exists(path):
-                return False
-            raise exc
+        if self._fs.exists(path):
+            return False
+        body = self._path(f"{path.getParent()}/.{path.getName()}.{uuid.uuid4().hex}")
+        out = self._fs.create(body, False)
         try:
             out.write(bytearray(data))
         finally:
             out.close()
+        try:
+            self._name(body, path)
+        except Exception:
+            if self._fs.exists(path):
+                return False
+            raise
+        finally:
+            self._fs.delete(body, False)
         return True
 
+    def _name(self, body, path) -> None:
+        if self._fs.getUri().getScheme() == "file":
+            files = self._jvm.java.nio.file
+            as_path = lambda p: files.Path.of(self._jvm.java.net.URI.create(self._fs.makeQualified(p).toUri().toString()))
+            files.Files.createLink(as_path(path), as_path(body))
+            return
+        context = self._jvm.org.apache.hadoop.fs.FileContext.getFileContext(self._fs.getUri(), self._conf)
+        kind = self._jvm.java.lang.Class.forName("org.apache.hadoop.fs.Options$Rename")
+        options = self._jvm.java.lang.reflect.Array.newInstance(kind, 1)
+        self._jvm.java.lang.reflect.Array.set(options, 0, kind.getEnumConstants()[0])  # NONE: never overwrite
+        context.rename(body, path, options)
+
     def read_text(self, p: str) -> str:
         stream = self._fs.open(self._path(p))
         try:

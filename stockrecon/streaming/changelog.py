@@ -37,14 +37,12 @@ class KeyedChangeLog:
     def _fs(self, spark: SparkSession) -> FileSystemView:
         return FileSystemView(spark, self.path)
 
-    def _markers(self, spark: SparkSession, kind: str) -> dict[int, str]:
-        folder = f"{self.path}/{kind}"
-        fs = self._fs(spark)
-        out = {}
-        for name in fs.list_names(folder):
-            if name.isdigit():
-                out[int(name)] = json.loads(fs.read_text(f"{folder}/{name}"))["path"]
-        return out
+    def _numbers(self, spark: SparkSession, kind: str) -> list[int]:
+        """Batch numbers that have a marker, from the names alone."""
+        return sorted(int(n) for n in self._fs(spark).list_names(f"{self.path}/{kind}") if n.isdigit())
+
+    def _target(self, spark: SparkSession, kind: str, batch_id: int) -> str:
+        return json.loads(self._fs(spark).read_text(f"{self.path}/{kind}/{batch_id:012d}"))["path"]
 
     def _commit(self, spark: SparkSession, kind: str, batch_id: int, df: DataFrame) -> None:
         marker = f"{self.path}/{kind}/{batch_id:012d}"
@@ -60,12 +58,14 @@ class KeyedChangeLog:
 
     def current(self, spark: SparkSession, schema: T.StructType) -> DataFrame:
         """Latest row per key, with the given value schema (keys included)."""
-        batches = self._markers(spark, "batches")
-        snaps = self._markers(spark, "snapshots")
+        batches = self._numbers(spark, "batches")
+        snaps = self._numbers(spark, "snapshots")
         if not batches and not snaps:
             return spark.createDataFrame([], schema)
-        upto = max(snaps) if snaps else -1
-        paths = ([snaps[upto]] if snaps else []) + [p for b, p in sorted(batches.items()) if b > upto]
+        upto = snaps[-1] if snaps else -1
+        # Markers up to the newest snapshot are never opened.
+        paths = [self._target(spark, "snapshots", upto)] if snaps else []
+        paths += [self._target(spark, "batches", b) for b in batches if b > upto]
         with_batch = T.StructType(list(schema.fields) + [T.StructField("batch", T.LongType())])
         log = spark.read.schema(with_batch).parquet(*paths)
         values = [f.name for f in schema.fields if f.name not in self.keys]
@@ -74,7 +74,7 @@ class KeyedChangeLog:
 
     def compact(self, spark: SparkSession, schema: T.StructType) -> int | None:
         """Write the current rows as a snapshot up to the last batch; return its batch id."""
-        batches = self._markers(spark, "batches")
+        batches = self._numbers(spark, "batches")
         if not batches:
             return None
         upto = max(batches)
@@ -84,8 +84,8 @@ class KeyedChangeLog:
     def maybe_compact(self, spark: SparkSession, schema: T.StructType,
                       after: int = COMPACT_AFTER_BATCHES) -> int | None:
         """Compact once ``after`` batches have piled up since the last snapshot."""
-        batches = self._markers(spark, "batches")
-        snaps = self._markers(spark, "snapshots")
+        batches = self._numbers(spark, "batches")
+        snaps = self._numbers(spark, "snapshots")
         upto = max(snaps) if snaps else -1
         if sum(1 for b in batches if b > upto) >= after:
             return self.compact(spark, schema)

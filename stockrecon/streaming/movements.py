@@ -48,8 +48,6 @@ BALANCE_SCHEMA = T.StructType([
 
 RECEIPT_SCHEMA = T.StructType([
     T.StructField("line_id", T.LongType()),
-    T.StructField("order_id", T.LongType()),
-    T.StructField("ordered_qty", T.DecimalType(18, 4)),
     T.StructField("streamed_received", T.DecimalType(28, 4)),
     T.StructField("receipts", T.LongType()),
 ])
@@ -124,18 +122,24 @@ def item_balances(spark: SparkSession, stream: DataFrame, work: str) -> DataFram
 
 
 def receipt_progress(spark: SparkSession, stream: DataFrame, lines: DataFrame, work: str) -> DataFrame:
-    """Receipts streamed per order line so far, and whether the line is complete."""
+    """Receipts streamed per order line so far, and whether the line is complete.
+
+    The stream adds up receipts by line alone. ``lines`` joins when the result is read,
+    so a corrected ordered quantity counts at once, and a receipt that came before its
+    line shows up as soon as the line exists.
+    """
     receipts = _normalized(stream).where((F.col("txn_type") == "RECEIVE") & F.col("line_id").isNotNull())
     once = counted_once(receipts, ["line_id"])
-    joined = once.join(lines.select("line_id", "order_id", "ordered_qty"), "line_id", "inner")
-    agg = joined.groupBy("line_id", "order_id", "ordered_qty").agg(
+    agg = once.groupBy("line_id").agg(
         F.sum("quantity").cast("decimal(28,4)").alias("streamed_received"),
         F.sum("_one").cast("bigint").alias("receipts"),
     )
     sink = KeyedChangeLog(f"{work}/out", ["line_id"])
     run_until_caught_up(agg, sink, f"{work}/checkpoint")
     sink.maybe_compact(spark, RECEIPT_SCHEMA)
-    cur = sink.current(spark, RECEIPT_SCHEMA)
+    cur = sink.current(spark, RECEIPT_SCHEMA).join(
+        lines.select("line_id", "order_id", "ordered_qty"), "line_id"
+    ).select("line_id", "order_id", "ordered_qty", "streamed_received", "receipts")
     complete = F.col("ordered_qty").isNotNull() & (F.col("streamed_received") >= F.col("ordered_qty"))
     return cur.withColumn(
         "status", F.when(F.coalesce(complete, F.lit(False)), F.lit("complete")).otherwise(F.lit("partial"))

@@ -148,3 +148,35 @@ def test_late_copy_that_fills_a_missing_value_counts_once(spark):
     bal, vol = run()
     assert bal == {11: (Decimal("5.0000"), 2), 12: (Decimal("5.0000"), 1)}
     assert vol == {"RECEIVE": (1, Decimal("7.0000")), "ISSUE": (1, Decimal("2.0000")), "ADJUST": (1, Decimal("5.0000"))}
+
+
+def test_numbering_stays_dense_when_boundaries_are_sampled(spark):
+    folder = f"{new_work_dir(spark, 'numbering')}/rows"
+    spark.range(200_000).select(
+        F.xxhash64("id").alias("order_id"), F.col("id").alias("line_id"), F.md5(F.col("id").cast("string")).alias("note"),
+        F.rand(3).alias("remaining"),
+    ).repartition(8).write.parquet(folder)
+    out = number_rows(spark.read.parquet(folder), ["order_id", "line_id"], 1, "n", partitions=16)
+    got = out.agg(F.count_distinct("n"), F.min("n"), F.max("n")).first()
+    assert tuple(got) == (200_000, 1, 200_000)
+
+
+def _receipt(spark, number: int, line: int, quantity: int):
+    return spark.sql(f"""
+        SELECT {number}L transaction_id, 1L item_id, {line}L line_id, 'Receive\t' txn_type,
+               CAST({quantity} AS DECIMAL(18,4)) quantity, TIMESTAMP'2025-01-01' txn_ts,
+               TIMESTAMP'2025-01-01' recorded_ts, 'u' user_code, '' memo""")
+
+
+def test_receipts_outlive_corrected_and_late_lines(spark):
+    watched, work = new_work_dir(spark, "receipts"), new_work_dir(spark, "progress")
+
+    def run(lines: str):
+        rows = spark.createDataFrame([], "line_id long, order_id long, ordered_qty decimal(18,4)").union(spark.sql(lines))
+        found = receipt_progress(spark, movement_stream(spark, watched), rows, work).collect()
+        return {r["line_id"]: (int(r["streamed_received"]), r["receipts"], r["status"]) for r in found}
+
+    _receipt(spark, 1, 5, 6).union(_receipt(spark, 2, 6, 3)).write.mode("append").parquet(watched)
+    assert run("SELECT 5L, 1L, 10") == {5: (6, 1, "partial")}
+    _receipt(spark, 3, 5, 6).write.mode("append").parquet(watched)
+    assert run("SELECT * FROM VALUES (5L, 1L, 12), (6L, 1L, 3)") == {5: (12, 2, "complete"), 6: (3, 1, "complete")}

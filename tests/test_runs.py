@@ -206,3 +206,38 @@ def test_staging_rows_and_item_existence(spark, store):
     found = {r["item_id"]: r["exists"] for r in inventory_exists(led, ids).collect()}
     assert found[10**12] is False
     assert all(v for k, v in found.items() if k != 10**12)
+
+
+def test_run_stopped_before_its_audit_is_completed_later(spark, store, monkeypatch):
+    from stockrecon.plans import runs
+
+    def stop(*_):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as broken:
+        broken.setattr(runs, "append_audit", stop)
+        with pytest.raises(RuntimeError):
+            finalize(store, run_id="first")
+    assert store.marker(store.latest_version())["run_id"] == "first"
+    result, _ = restart_finalize(store)
+    assert result.status == "empty"
+    rows = spark.read.parquet(store.audit_path).where("run_id = 'first'")
+    changed = spark.read.parquet(f"{store.run_dir('first')}/decisions").where("decision = 'finalize'").count()
+    assert rows.count() == 3 * changed and {r["outcome"] for r in rows.collect()} == {"applied"}
+
+
+def test_stopped_marker_write_leaves_the_store_readable(spark, store, monkeypatch):
+    from stockrecon.sinks.fs import FileSystemView
+
+    def stop(*_):
+        raise RuntimeError("stopped")
+
+    base = store.latest_version()
+    with monkeypatch.context() as broken:
+        broken.setattr(FileSystemView, "_name", stop)
+        with pytest.raises(RuntimeError):
+            finalize(store)
+    assert store.latest_version() == base and store.read().lines.count() > 0
+    result, partial = restart_finalize(store)
+    assert result.status == "applied" and len(partial) == 1
+    assert restart_finalize(store)[1] == []
