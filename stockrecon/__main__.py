@@ -1,7 +1,7 @@
 """Run a named job, or operate a snapshot store, from the command line.
 
     python -m stockrecon --list
-    python -m stockrecon JOB ROOT [--out PATH] [--show N]
+    python -m stockrecon JOB ROOT [--set NAME=VALUE ...] [--out PATH] [--show N]
 
     python -m stockrecon store load     STORE --source ROOT [--copy]
     python -m stockrecon store finalize STORE [--policy P] [--order-id N] [--limit N] [--dry-run]
@@ -11,6 +11,8 @@
     python -m stockrecon store versions STORE
     python -m stockrecon store audit    STORE [--run-id ID]
 
+``--set`` passes a parameter of the job, such as ``order_id=7`` to
+``line_status``; a value is read as a Python literal if it is one, else as text.
 ``ROOT`` holds the tables as ``<ROOT>/<table>.parquet``; ``STORE`` is a
 snapshot store folder on storage every executor can reach. A job's result is
 written as Parquet to ``--out`` when given, otherwise its first rows are
@@ -20,14 +22,17 @@ shown. Store commands print the run's status and its summary.
 from __future__ import annotations
 
 import argparse
+import ast
 import inspect
 import sys
+from collections.abc import Callable
 
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from stockrecon.jobs import ledger, movements, runlogs, runs
 from stockrecon.operators.checks import POLICIES, ZERO_PLACEHOLDER
+from stockrecon.operators.reports import planned_by_order
 from stockrecon.plans.finalize import finalize, summarize_run
 from stockrecon.plans.load import load_ledger
 from stockrecon.plans.reopen import reopen
@@ -49,6 +54,21 @@ def available_jobs() -> dict:
     return jobs
 
 
+def job_parameters(job: Callable, settings: list[str]) -> dict:
+    """Keyword arguments for a job from ``NAME=VALUE`` settings."""
+    known = list(inspect.signature(job).parameters)[2:]
+    found = {}
+    for setting in settings:
+        name, _, value = setting.partition("=")
+        if name not in known:
+            raise SystemExit(f"{job.__name__} has no parameter {name!r}; it takes {', '.join(known) or 'none'}")
+        try:
+            found[name] = ast.literal_eval(value)
+        except (SyntaxError, ValueError):
+            found[name] = value
+    return found
+
+
 def _store_parser() -> argparse.ArgumentParser:
     p = argparse.ArgumentParser(prog="stockrecon store")
     p.add_argument("command", choices=["load", "finalize", "reopen", "restart", "restore", "versions", "audit"])
@@ -88,6 +108,8 @@ def store_command(spark: SparkSession, argv: list[str]) -> None:
         if a.command != "reopen":
             summarize_run(result).show(truncate=False)
         if result.status == "dry_run":
+            if a.command == "finalize":
+                planned_by_order(result.plan).show(a.show, truncate=False)
             result.changes.show(a.show, truncate=False)
         elif result.verification is not None and result.failures:
             result.verification.where(F.col("status") != "ok").show(a.show, truncate=False)
@@ -117,6 +139,7 @@ def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="stockrecon", description=__doc__.splitlines()[0])
     parser.add_argument("job", nargs="?")
     parser.add_argument("root", nargs="?")
+    parser.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="a parameter of the job")
     parser.add_argument("--out")
     parser.add_argument("--show", type=int, default=20)
     parser.add_argument("--list", action="store_true")
@@ -127,8 +150,9 @@ def main(argv: list[str] | None = None) -> None:
         return
     if args.job not in jobs or not args.root:
         parser.error(f"unknown job {args.job!r} or missing ROOT; use --list")
+    parameters = job_parameters(jobs[args.job], args.set)
     spark = SparkSession.builder.appName(f"stockrecon-{args.job}").getOrCreate()
-    df = jobs[args.job](spark, args.root)
+    df = jobs[args.job](spark, args.root, **parameters)
     if args.out:
         df.write.mode("errorifexists").parquet(args.out)
     else:

@@ -54,7 +54,7 @@ def received_line_placeholders(spark: SparkSession, root: str) -> DataFrame:
 
 
 def guard_decisions(spark: SparkSession, root: str) -> DataFrame:
-    return checks.guard_decisions_both(read_ledger(spark, root)).drop("order_number")
+    return checks.guard_decisions(read_ledger(spark, root)).drop("order_number")
 
 
 def orphan_zero_inventory(spark: SparkSession, root: str) -> DataFrame:
@@ -65,8 +65,10 @@ def half_finalized_lines(spark: SparkSession, root: str) -> DataFrame:
     return checks.half_finalized_lines(read_ledger(spark, root))
 
 
-def line_status(spark: SparkSession, root: str) -> DataFrame:
-    return checks.line_status(read_ledger(spark, root))
+def line_status(
+    spark: SparkSession, root: str, order_id: int | None = None, line_id: int | None = None
+) -> DataFrame:
+    return checks.line_status(read_ledger(spark, root), order_id, line_id)
 
 
 def reference_audit(spark: SparkSession, root: str) -> DataFrame:
@@ -94,7 +96,7 @@ def key_audit(spark: SparkSession, root: str) -> DataFrame:
 
 
 def candidates_by_order(spark: SparkSession, root: str) -> DataFrame:
-    return reports.candidates_by_order(selections.finalize_candidates(read_ledger(spark, root), ordered=False))
+    return reports.candidates_by_order(read_ledger(spark, root))
 
 
 def selection_funnel(spark: SparkSession, root: str) -> DataFrame:
@@ -133,8 +135,10 @@ def deletion_impact(spark: SparkSession, root: str) -> DataFrame:
     return reports.deletion_impact(read_ledger(spark, root))
 
 
-def counter_reconciliation(spark: SparkSession, root: str) -> DataFrame:
-    return reports.counter_reconciliation(read_ledger(spark, root))
+def counter_reconciliation(
+    spark: SparkSession, root: str, mode: str = "all", order_id: int | None = None
+) -> DataFrame:
+    return reports.counter_reconciliation(read_ledger(spark, root), mode, order_id)
 
 
 def status_summary(spark: SparkSession, root: str) -> DataFrame:
@@ -192,25 +196,30 @@ def candidate_risk_flags(spark: SparkSession, root: str) -> DataFrame:
     return checks.candidate_risk_flags(read_ledger(spark, root))
 
 
-def table_census(spark: SparkSession, root: str) -> DataFrame:
-    return _table_census(read_tables(spark, root), "%")
+def table_census(spark: SparkSession, root: str, pattern: str = "%") -> DataFrame:
+    return _table_census(read_tables(spark, root), pattern)
 
 
-def sample_rows(spark: SparkSession, root: str) -> DataFrame:
-    return _sample_rows(read_table(spark, root, LINES))
+def sample_rows(
+    spark: SparkSession, root: str, table: str = LINES, where: str | None = None, n: int = 10
+) -> DataFrame:
+    return _sample_rows(read_table(spark, root, table), where, n)
 
 
-def sql_query(spark: SparkSession, root: str) -> DataFrame:
-    """A parameterised query over the ledger: open lines on orders with a given counter."""
-    return _sql_query(
-        spark,
-        read_ledger(spark, root).tables(),
-        "SELECT o.order_number, count(*) AS open_lines FROM po_lines l "
-        "JOIN purchase_orders o ON o.order_id = l.order_id "
-        "WHERE (l.finalized = 0 OR l.finalized IS NULL) AND o.finalized_count >= :min_count "
-        "GROUP BY o.order_number",
-        {"min_count": 1},
-    )
+#: Open lines per order number, on orders with at least :min_count finalized lines.
+OPEN_LINES_SQL = (
+    "SELECT o.order_number, count(*) AS open_lines FROM po_lines l "
+    "JOIN purchase_orders o ON o.order_id = l.order_id "
+    "WHERE (l.finalized = 0 OR l.finalized IS NULL) AND o.finalized_count >= :min_count "
+    "GROUP BY o.order_number"
+)
+
+
+def sql_query(spark: SparkSession, root: str, sql: str = OPEN_LINES_SQL, args: dict | None = None) -> DataFrame:
+    """A statement over the ledger tables, with named parameters taken from ``args``."""
+    if sql == OPEN_LINES_SQL:
+        args = {"min_count": 1} | (args or {})
+    return _sql_query(spark, read_ledger(spark, root).tables(), sql, args)
 
 
 def placeholder_quantity_drift(spark: SparkSession, root: str) -> DataFrame:

@@ -3,14 +3,14 @@
 The older selection rules decide line by line, in ``order_id, line_id``
 order, and a placeholder taken by an earlier accepted line is "not found"
 for the later ones. That walk is expressed without a loop or a window: the
-first eligible line per placeholder is a map-side-combined ``min`` over
-``(order_id, line_id)``, joined back on the unique ``line_id``, so a
-placeholder shared by very many lines never lands whole in one task.
+first line per placeholder is a map-side-combined ``min`` over
+``(order_id, line_id)``, joined back on placeholder and line together, so a
+placeholder shared by very many lines is spread over tasks.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockrecon.functions.predicates import (
@@ -50,56 +50,55 @@ def selected_lines(
 
 
 def guard_decisions(
-    ledger: Ledger, policy: str, order_id: int | None = None, limit: int | None = None
+    ledger: Ledger, policy: str | None = None, order_id: int | None = None, limit: int | None = None
 ) -> DataFrame:
     """Accept or skip each selected line as a live run of ``policy`` would.
 
-    Reasons, first match wins: ``not_found`` (no such item), ``not_on_order``
-    (flag not 1, null included), for ``full_receipt`` only ``qty_null`` and
+    Without a policy, both older rules in turn; the full-receipt selection is
+    part of the any-receipt one, so both come from the same rows. Reasons,
+    first match wins: ``not_found`` (no such item), ``not_on_order`` (flag not
+    1, null included), for ``full_receipt`` only ``qty_null`` and
     ``qty_positive`` (negatives pass), then ``not_found`` when an earlier
     accepted line already took the same item. Columns: policy, line_id,
     order_id, placeholder_id, on_order, item_qty, decision, skip_reason,
     order_number.
     """
-    sel = selected_lines(ledger, policy, order_id, limit).select(
-        "line_id", "order_id", "placeholder_id", "order_number"
+    if policy is None and limit is not None:
+        raise ValueError("a limit needs one policy, since each rule selects its own lines")
+    sel = selected_lines(ledger, policy or ANY_RECEIPT, order_id, limit).select(
+        "line_id", "order_id", "placeholder_id", "order_number",
+        F.coalesce(F.col("received_qty") >= F.col("ordered_qty"), F.lit(False)).alias("_full"),
     )
-    items = ledger.items.select(
-        F.col("item_id").alias("_item"), "on_order", "item_qty"
+    # All reasons before the last depend on the item alone, so the line that takes
+    # an item is the first one selected for it.
+    walk = F.struct("order_id", "line_id")
+    takers = (
+        sel.groupBy("placeholder_id")
+        .agg(F.min(walk)["line_id"].alias("_any_taker"), F.min(F.when(F.col("_full"), walk))["line_id"].alias("_full_taker"))
+        .withColumn("line_id", F.explode(F.array_distinct(F.array("_any_taker", "_full_taker"))))
     )
-    joined = sel.join(items, sel.placeholder_id == items._item, "left")
-    reason = F.when(F.col("_item").isNull(), F.lit("not_found")).when(
-        not_one("on_order"), F.lit("not_on_order")
+    items = ledger.items.select(F.col("item_id").alias("_item"), "on_order", "item_qty")
+    joined = sel.join(items, sel.placeholder_id == items._item, "left").join(
+        takers, ["placeholder_id", "line_id"], "left"
     )
-    if policy == FULL_RECEIPT:
-        reason = reason.when(F.col("item_qty").isNull(), F.lit("qty_null")).when(
-            F.col("item_qty") > 0, F.lit("qty_positive")
+    no_item = F.when(F.col("_item").isNull(), F.lit("not_found")).when(not_one("on_order"), F.lit("not_on_order"))
+    no_quantity = F.when(F.col("item_qty").isNull(), F.lit("qty_null")).when(F.col("item_qty") > 0, F.lit("qty_positive"))
+
+    def decision(rule: str, taker: str, *reasons: Column) -> Column:
+        taken = F.when(~F.col(taker).eqNullSafe(F.col("line_id")), F.lit("not_found"))
+        reason = F.coalesce(*reasons, taken)
+        return F.struct(
+            F.lit(rule).alias("policy"), "line_id", "order_id", "placeholder_id", "on_order", "item_qty",
+            F.when(reason.isNull(), F.lit("finalize")).otherwise(F.lit("skip")).alias("decision"),
+            reason.alias("skip_reason"), "order_number",
         )
-    guarded = joined.withColumn("_item_reason", reason).drop("_item")
-    firsts = (
-        guarded.where(F.col("_item_reason").isNull())
-        .groupBy("placeholder_id")
-        .agg(F.min(F.struct("order_id", "line_id")).alias("_first"))
-        .select(F.col("_first.line_id").alias("line_id"), F.lit(True).alias("_is_first"))
-    )
-    decided = guarded.join(firsts, "line_id", "left").withColumn(
-        "skip_reason",
-        F.coalesce(
-            F.col("_item_reason"),
-            F.when(F.col("_is_first").isNull(), F.lit("not_found")),
-        ),
-    )
-    return decided.select(
-        F.lit(policy).alias("policy"),
-        "line_id",
-        "order_id",
-        "placeholder_id",
-        "on_order",
-        "item_qty",
-        F.when(F.col("skip_reason").isNull(), F.lit("finalize")).otherwise(F.lit("skip")).alias("decision"),
-        "skip_reason",
-        "order_number",
-    )
+
+    rules = {
+        ANY_RECEIPT: decision(ANY_RECEIPT, "_any_taker", no_item),
+        FULL_RECEIPT: F.when(F.col("_full"), decision(FULL_RECEIPT, "_full_taker", no_item, no_quantity)),
+    }
+    wanted = [rules[name] for name in ([policy] if policy else OLDER_POLICIES)]
+    return joined.select(F.inline(F.array_compact(F.array(*wanted))))
 
 
 def verify_finalization(after: Ledger, plan: DataFrame) -> DataFrame:
@@ -325,61 +324,3 @@ def candidate_risk_flags(ledger: Ledger) -> DataFrame:
         "risky",
         (F.col("receive_status") != "Fully Received") | F.col("not_on_order") | F.col("shared_item"),
     )
-
-
-def guard_decisions_both(ledger: Ledger) -> DataFrame:
-    """:func:`guard_decisions` for both older rules from one pass over the tables.
-
-    The full-receipt selection is a subset of the any-receipt one, so the
-    lines are selected, joined to orders and items once; one map-side
-    aggregate per placeholder finds each rule's first eligible line, and the
-    rows of both rules come out of a single ``inline``. Same columns as
-    :func:`guard_decisions`, every selected line, no limit.
-    """
-    sel = any_receipt_candidates(ledger, ordered=False).select(
-        "line_id", "order_id", "placeholder_id", "order_number",
-        (F.col("received_qty") >= F.col("ordered_qty")).alias("_full"),
-    )
-    items = ledger.items.select(F.col("item_id").alias("_item"), "on_order", "item_qty")
-    j = sel.join(items, sel.placeholder_id == items._item, "left")
-    base_reason = F.when(F.col("_item").isNull(), F.lit("not_found")).when(
-        not_one("on_order"), F.lit("not_on_order")
-    )
-    full_reason = base_reason.when(F.col("item_qty").isNull(), F.lit("qty_null")).when(
-        F.col("item_qty") > 0, F.lit("qty_positive")
-    )
-    g = j.select(
-        "*", base_reason.alias("_r_any"),
-        F.when(F.coalesce(F.col("_full"), F.lit(False)), full_reason).alias("_r_full"),
-    )
-    key = F.struct("order_id", "line_id")
-    eligible_full = F.coalesce(F.col("_full"), F.lit(False)) & F.col("_r_full").isNull()
-    firsts = g.groupBy("placeholder_id").agg(
-        F.min(F.when(F.col("_r_any").isNull(), key)).alias("_fa"),
-        F.min(F.when(eligible_full, key)).alias("_ff"),
-    )
-    marks = (
-        firsts.select(F.col("_fa.line_id").alias("line_id"), F.lit(True).alias("_first_any"),
-                      F.lit(None).cast("boolean").alias("_first_full"))
-        .unionByName(firsts.select(F.col("_ff.line_id").alias("line_id"),
-                                   F.lit(None).cast("boolean").alias("_first_any"), F.lit(True).alias("_first_full")))
-        .where(F.col("line_id").isNotNull())
-        .groupBy("line_id")
-        .agg(F.max("_first_any").alias("_first_any"), F.max("_first_full").alias("_first_full"))
-    )
-    d = g.join(marks, "line_id", "left")
-
-    def rule(policy: str, reason: str, first: str) -> F.Column:
-        skip = F.coalesce(F.col(reason), F.when(F.col(first).isNull(), F.lit("not_found")))
-        return F.struct(
-            F.lit(policy).alias("policy"), F.col("line_id"), F.col("order_id"), F.col("placeholder_id"),
-            F.col("on_order"), F.col("item_qty"),
-            F.when(skip.isNull(), F.lit("finalize")).otherwise(F.lit("skip")).alias("decision"),
-            skip.alias("skip_reason"), F.col("order_number"),
-        )
-
-    rows = F.when(
-        F.coalesce(F.col("_full"), F.lit(False)),
-        F.array(rule(ANY_RECEIPT, "_r_any", "_first_any"), rule(FULL_RECEIPT, "_r_full", "_first_full")),
-    ).otherwise(F.array(rule(ANY_RECEIPT, "_r_any", "_first_any")))
-    return d.select(F.inline(rows))

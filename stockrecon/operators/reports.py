@@ -24,8 +24,8 @@ from stockrecon.functions.predicates import (
 )
 from stockrecon.functions.movements import utc_date
 from stockrecon.model import Ledger
-from stockrecon.operators.checks import OLDER_POLICIES, ZERO_PLACEHOLDER, guard_decisions_both
-from stockrecon.operators.selections import current_rule_pairs, finalize_candidates, order_numbers
+from stockrecon.operators.checks import OLDER_POLICIES, ZERO_PLACEHOLDER, guard_decisions
+from stockrecon.operators.selections import current_rule_pairs, order_numbers
 
 
 def count_if(cond: Column) -> Column:
@@ -51,20 +51,40 @@ def metric_rows(one_row: DataFrame, metrics: list[str], value: str = "value") ->
 
 # ---- A1 and top-k by order number -----------------------------------------
 
-def candidates_by_order(candidates: DataFrame) -> DataFrame:
-    """Candidate count and distinct orders per order number as stored."""
-    per_order = candidates.groupBy("order_number", "order_id").agg(F.count(F.lit(1)).alias("_n"))
+def candidates_per_order(ledger: Ledger) -> DataFrame:
+    """Current-rule candidates per order: order_id, order_number, candidates.
+
+    Lines are counted per order id before orders are joined, so an order that
+    very many lines point to is one row per task.
+    """
+    counts = current_rule_pairs(ledger).groupBy("order_id").agg(F.count(F.lit(1)).alias("candidates"))
+    return counts.join(order_numbers(ledger.orders), "order_id", "inner")
+
+
+def by_order_number(per_order: DataFrame) -> DataFrame:
+    """Candidates and distinct orders per order number as stored, nulls first."""
     return (
         per_order.groupBy("order_number")
-        .agg(F.sum("_n").cast("bigint").alias("candidates"), F.count(F.lit(1)).cast("bigint").alias("orders"))
+        .agg(F.sum("candidates").cast("bigint").alias("candidates"),
+             F.count_distinct("order_id").cast("bigint").alias("orders"))
         .orderBy(F.col("order_number").asc_nulls_first())
     )
 
 
+def candidates_by_order(ledger: Ledger) -> DataFrame:
+    """Current-rule candidates and distinct orders per order number."""
+    return by_order_number(candidates_per_order(ledger))
+
+
+def planned_by_order(plan: DataFrame) -> DataFrame:
+    """Planned lines and distinct orders per order number, shown before a run."""
+    return by_order_number(plan.select("order_number", "order_id", F.lit(1).alias("candidates")))
+
+
 def top_orders_by_candidates(ledger: Ledger, k: int = 20) -> DataFrame:
     """The ``k`` order numbers with the most current-rule candidates."""
-    counts = finalize_candidates(ledger, ordered=False).groupBy("order_number").agg(
-        F.count(F.lit(1)).cast("bigint").alias("candidates")
+    counts = candidates_per_order(ledger).groupBy("order_number").agg(
+        F.sum("candidates").cast("bigint").alias("candidates")
     )
     return counts.orderBy(F.desc("candidates"), F.col("order_number").asc_nulls_first()).limit(k)
 
@@ -242,15 +262,15 @@ def before_after_report(before: Ledger, after: Ledger) -> DataFrame:
 
 def run_summary(ledger: Ledger) -> DataFrame:
     """What a run under each rule would find, process and skip."""
-    cands = finalize_candidates(ledger, ordered=False)
-    current = cands.agg(
+    candidates = F.coalesce(F.sum("candidates"), F.lit(0)).cast("bigint")
+    current = candidates_per_order(ledger).agg(
         F.lit(ZERO_PLACEHOLDER).alias("policy"),
-        F.count(F.lit(1)).cast("bigint").alias("found"),
-        F.count(F.lit(1)).cast("bigint").alias("processed"),
+        candidates.alias("found"),
+        candidates.alias("processed"),
         F.lit(0).cast("bigint").alias("skipped"),
         F.count_distinct("order_id").cast("bigint").alias("orders"),
     )
-    older = guard_decisions_both(ledger).groupBy("policy").agg(
+    older = guard_decisions(ledger).groupBy("policy").agg(
         F.count(F.lit(1)).cast("bigint").alias("found"),
         count_if(F.col("decision") == "finalize").alias("processed"),
         count_if(F.col("decision") == "skip").alias("skipped"),
@@ -270,7 +290,7 @@ def run_summary(ledger: Ledger) -> DataFrame:
 def skip_reason_counts(ledger: Ledger) -> DataFrame:
     """Skipped lines per older rule and reason."""
     return (
-        guard_decisions_both(ledger).where(F.col("decision") == "skip")
+        guard_decisions(ledger).where(F.col("decision") == "skip")
         .groupBy("policy", "skip_reason")
         .agg(F.count(F.lit(1)).cast("bigint").alias("lines"))
     )

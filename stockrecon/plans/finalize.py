@@ -28,7 +28,7 @@ from stockrecon.operators.corrections import (
     mark_finalized,
     plan_changes,
 )
-from stockrecon.operators.reports import candidates_by_order, side_by_side
+from stockrecon.operators.reports import planned_by_order, side_by_side
 from stockrecon.operators.selections import finalize_candidates
 from stockrecon.plans.runs import (
     APPLIED,
@@ -120,7 +120,7 @@ def preview(ledger: Ledger, policy: str = ZERO_PLACEHOLDER, order_id: int | None
         F.count(F.lit(1)).cast("bigint").alias("candidates"),
         F.count_distinct("order_id").cast("bigint").alias("orders"),
     )
-    return changes, {"totals": totals, "by_order": candidates_by_order(plan)}
+    return changes, {"totals": totals, "by_order": planned_by_order(plan)}
 
 
 def _skip_rows(decisions: DataFrame) -> DataFrame:

@@ -75,11 +75,9 @@ def test_empty_tables(spark):
     assert decide(led, FULL_RECEIPT).count() == 0
 
 
-def test_one_pass_guards_equal_per_rule_guards(spark):
-    from stockrecon.operators.checks import guard_decisions_both
-
+def test_both_rules_together_equal_each_alone(spark):
     led = edge_case_ledger(spark)
-    both = guard_decisions_both(led)
+    both = guard_decisions(led)
     for policy in (ANY_RECEIPT, FULL_RECEIPT):
         one = guard_decisions(led, policy)
         mine = both.where(both.policy == policy)

@@ -54,3 +54,10 @@ def test_correction_plans_have_no_cartesian_join_or_python(spark):
         text = plan_text(df)
         for bad in FORBIDDEN:
             assert bad not in text
+
+
+def test_candidates_are_counted_per_order_before_orders_are_joined(spark):
+    plan = ledger.candidates_by_order(spark, data_dir("sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
+    lines = plan.splitlines()
+    order_join = next(i for i, line in enumerate(lines) if "Join Inner" in line)
+    assert any("Aggregate [order_id" in line for line in lines[order_join:])
