@@ -230,5 +230,9 @@ def order_finalization_progress(spark: SparkSession, root: str) -> DataFrame:
     return reports.order_finalization_progress(read_ledger(spark, root))
 
 
+def material_on_order_report(spark: SparkSession, root: str) -> DataFrame:
+    return reports.material_on_order_report(read_ledger(spark, root))
+
+
 def open_receipt_aging(spark: SparkSession, root: str) -> DataFrame:
     return reports.open_receipt_aging(read_ledger(spark, root))

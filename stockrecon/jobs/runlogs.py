@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stockrecon.model import RUN_LOG
+from stockrecon.model import LINES, MOVEMENTS, RUN_LOG
 from stockrecon.operators import logs
 from stockrecon.session import new_work_dir
 from stockrecon.sources.files import read_ledger, read_table
@@ -32,3 +32,7 @@ def deleted_items_from_log(spark: SparkSession, root: str) -> DataFrame:
 
 def verify_logged_finalizations(spark: SparkSession, root: str) -> DataFrame:
     return logs.verify_logged_finalizations(_kept(spark, root), read_ledger(spark, root))
+
+
+def finalization_lag(spark: SparkSession, root: str) -> DataFrame:
+    return logs.finalization_lag(*(read_table(spark, root, t) for t in (RUN_LOG, MOVEMENTS, LINES)))

@@ -12,8 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockrecon.operators.checks import ANY_RECEIPT, FULL_RECEIPT
+from stockrecon.operators.compare import ledger_changes as _ledger_changes
 from stockrecon.plans import reopen as reopen_plans
 from stockrecon.plans.finalize import decision_outcome, finalize, preview
+from stockrecon.plans.repair import repair
 from stockrecon.plans.runs import REJECTED, RunResult
 from stockrecon.plans.load import load_ledger as _load_ledger
 from stockrecon.session import ensure_checkpoint_dir, new_work_dir
@@ -79,5 +81,18 @@ def reopen_run(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def ledger_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Rows that a current-rule finalize run changes, from the versions before and after it."""
+    store = loaded_store(spark, root, "changes")
+    result = accepted(finalize(store))
+    return _ledger_changes(store.read(result.base_version), result.ledger)
+
+
+def repair_ledger_run(spark: SparkSession, root: str) -> DataFrame:
+    """Finish half-done finalizations and correct drifted counters; one row per changed row."""
+    return accepted(repair(loaded_store(spark, root, "repair"))).changes.select(
+        "table_name", "row_key", "action", "old_value", "new_value")
+
+
 def audit_of(store: SnapshotStore, run_id: str) -> DataFrame:
     return store.spark.read.parquet(store.audit_path).where(F.col("run_id") == run_id)

@@ -550,3 +550,27 @@ def open_receipt_aging(ledger: Ledger, entered_at: str = "created_at") -> DataFr
         count_if(F.col("_some")).alias("partly_received_lines"),
         F.sum("_out").cast("decimal(29,4)").alias("outstanding_qty"),
     )
+
+
+def material_on_order_report(ledger: Ledger) -> DataFrame:
+    """Per material, stock and tracked quantity against what order lines still await.
+
+    Finalizing a line early removes the placeholder that tracked its outstanding
+    quantity; ``untracked`` shows how much of a material is on order without one.
+    Items and lines are stacked and summed once, so no join can multiply quantities.
+    """
+    item = ["stock_qty", "tracked_qty"]
+    line = ["open_remaining", "finalized_remaining"]
+    material = ["shape_id", "grade_id", "size_id", F.trim("dimension", F.lit(" \t\r\n")).alias("dimension")]
+    tracked = F.col("on_order").eqNullSafe(1)
+    remaining = F.greatest(F.col("ordered_qty") - F.coalesce("received_qty", F.lit(0)), F.lit(0))
+    remaining = F.when(F.col("ordered_qty").isNotNull(), remaining)
+    items = ledger.items.select(
+        *material, F.when(~tracked, F.col("item_qty")).alias("stock_qty"), F.when(tracked, F.col("item_qty")).alias("tracked_qty"))
+    finalized = F.col("finalized").eqNullSafe(1)
+    lines = ledger.lines.select(
+        *material, F.when(~finalized, remaining).alias("open_remaining"), F.when(finalized, remaining).alias("finalized_remaining"))
+    sums = items.unionByName(lines, allowMissingColumns=True).groupBy("shape_id", "grade_id", "size_id", "dimension").agg(
+        *[F.coalesce(F.sum(c), F.lit(0)).cast("decimal(28,4)").alias(c) for c in item + line])
+    untracked = F.col("open_remaining") + F.col("finalized_remaining") - F.col("tracked_qty")
+    return sums.withColumn("untracked", untracked.cast("decimal(28,4)"))
