@@ -137,6 +137,14 @@ def robust_estimates(vectors: DataFrame, core: float, steps: int) -> DataFrame:
     return stored(estimates.join(scale, "group_key"))
 
 
+def _with_small_groups_pooled(vectors: DataFrame, least: int) -> DataFrame:
+    """Put the documents of groups with fewer than `least` that pass the base rules into one common group."""
+    large = vectors.filter("NOT base_failed").groupBy(F.col("group_key").alias("large")).agg(F.count("*").alias("n"))
+    large = stored(large.filter(F.col("n") >= least).select("large"))
+    return vectors.join(small_side(large), F.col("group_key") == F.col("large"), "left").withColumn(
+        "group_key", F.coalesce("large", F.lit(0))).drop("large")
+
+
 def judge_quality(
     docs: DataFrame, core: float = 0.75, steps: int = 4, cutoff: float = 30.0, least: int = 30
 ) -> DataFrame:
@@ -145,12 +153,13 @@ def judge_quality(
     `core` is the share of documents the estimate rests on, `steps` the number of
     concentration steps and `cutoff` the squared distance from which a document is
     rejected. Groups with fewer than `least` documents that pass the base rules say
-    too little about their bulk: their documents have a null distance and stand by
-    the base rules alone. A null text counts as empty and fails the base rules. Null
+    too little about their bulk, so all such groups are judged together. If even
+    together they have fewer, their documents have a null distance and stand by the
+    base rules alone. A null text counts as empty and fails the base rules. Null
     languages and sources form groups of their own. Repeated rows are judged one by
     one. Extra columns are ignored. An empty table gives no rows.
     """
-    vectors = stored(statistics(text_counts(docs)))
+    vectors = _with_small_groups_pooled(stored(statistics(text_counts(docs))), least)
     estimates = robust_estimates(vectors.filter("NOT base_failed"), core, steps)
     judged = _distance(vectors.join(small_side(estimates.filter(F.col("n") >= least)), "group_key", "left"))
     return judged.select(
