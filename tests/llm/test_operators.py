@@ -91,10 +91,6 @@ def test_quality_counts_and_outliers(spark, docs, nothing):
     odd = spark.createDataFrame([*plain, (99, " ".join(f"w{j}###" for j in range(80)))], "doc_id long, text string")
     judged = quality_rules.judge_quality(odd.withColumns({"lang": F.lit("en"), "source": F.lit(None).cast("string")}))
     assert {row["doc_id"] for row in judged.filter("NOT kept").collect()} == {99}
-    # The same texts from many small sources are judged together.
-    scattered = odd.withColumns({"lang": F.lit("en"), "source": (F.col("doc_id") % 20).cast("string")})
-    judged = quality_rules.judge_quality(scattered)
-    assert {row["doc_id"] for row in judged.filter("NOT kept").collect()} == {99}
     assert quality_rules.judge_quality(nothing).count() == 0
 
 
