@@ -5,7 +5,8 @@ For every language and source, the minimum-covariance-determinant estimate finds
 the centre and spread of the bulk of its documents: start from medians, then
 concentrate again and again on the `core` share of documents that are nearest by
 Mahalanobis distance, which never raises the determinant. Documents far from that
-bulk are rejected. All of it is aggregation and joins on DataFrame functions.
+bulk are rejected. Groups too small for an estimate are pooled, first within their
+language. All of it is aggregation and joins on DataFrame functions.
 """
 
 from __future__ import annotations
@@ -18,6 +19,9 @@ from .common import null_safe_hash, small_side, stored, words
 WINDOW = 5
 SYMBOLS = r"[#*$%&|<>]"
 
+#: Key of the pool of small groups whose languages are small too.
+REST = 0
+
 #: Smallest spread of each statistic. Most clean documents share the value 0 in the
 #: last three, and a spread of 0 would reject every document that differs at all.
 STATISTICS = {"word_length": 0.04, "symbol_rate": 0.06, "repeat_rate": 0.08, "line_rate": 0.06}
@@ -52,15 +56,16 @@ def _with_repeated_words(rows: DataFrame) -> DataFrame:
 
 
 def text_counts(docs: DataFrame) -> DataFrame:
-    """doc_id, a key of language and source, and the base counts of every whole text."""
+    """doc_id, keys of language and source and of language, and the base counts of every whole text."""
     text = F.coalesce(F.col("text"), F.lit(""))
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
     rows = docs.select(
         "doc_id", null_safe_hash(F.col("lang"), F.col("source")).alias("group_key"),
+        null_safe_hash(F.col("lang")).alias("lang_key"),
         F.regexp_count(text, F.lit(SYMBOLS)).cast("long").alias("n_symbols"),
         words(F.col("text")).alias("tokens"), lines.alias("lines"))
     return _with_repeated_words(rows).select(
-        "doc_id", "group_key", F.size("tokens").cast("long").alias("n_words"),
+        "doc_id", "group_key", "lang_key", F.size("tokens").cast("long").alias("n_words"),
         F.length(F.array_join("tokens", "")).cast("long").alias("word_chars"), "n_symbols",
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"), "n_repeat_words",
     ).withColumn("base_failed", (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words")))
@@ -137,6 +142,26 @@ def robust_estimates(vectors: DataFrame, core: float, steps: int) -> DataFrame:
     return stored(estimates.join(scale, "group_key"))
 
 
+def _pooled(vectors: DataFrame, least: int) -> tuple[DataFrame, DataFrame]:
+    """(vectors to judge, vectors to learn from), with the key of the group that each is judged in.
+
+    Both are read from storage, because every concentration step reads them again.
+    """
+    sizes = stored(vectors.groupBy("group_key", "lang_key").agg(F.count_if(~F.col("base_failed")).alias("n")))
+    pools = sizes.filter(F.col("n") < least).groupBy("lang_key").agg(F.sum("n").alias("pool_n"))
+    keys = stored(sizes.join(pools, "lang_key", "left").select(
+        "group_key", "n",
+        F.when(F.col("n") >= least, F.col("group_key")).when(F.col("pool_n") >= least, F.col("lang_key"))
+        .otherwise(F.lit(REST)).alias("judged_in")))
+    vectors = stored(vectors.join(small_side(keys.drop("n")), "group_key").withColumn("group_key", F.col("judged_in")).drop(
+        "judged_in", "lang_key"))
+    learned = vectors.filter("NOT base_failed")
+    rest = keys.filter(F.col("judged_in") == REST).agg(F.sum("n")).first()[0]
+    if rest is not None and rest < least:  # what is left is too little even together, so it is held against all documents
+        learned = learned.filter(F.col("group_key") != REST).union(learned.withColumn("group_key", F.lit(REST)))
+    return vectors, learned
+
+
 def judge_quality(
     docs: DataFrame, core: float = 0.75, steps: int = 4, cutoff: float = 30.0, least: int = 30
 ) -> DataFrame:
@@ -145,13 +170,16 @@ def judge_quality(
     `core` is the share of documents the estimate rests on, `steps` the number of
     concentration steps and `cutoff` the squared distance from which a document is
     rejected. Groups with fewer than `least` documents that pass the base rules say
-    too little about their bulk: their documents have a null distance and stand by
-    the base rules alone. A null text counts as empty and fails the base rules. Null
+    too little about their bulk, so the small groups of a language are judged together.
+    Where those are too few as well, they are judged together over all languages, and
+    if that is still too few, against the bulk of all documents. Only if the whole table
+    has fewer than `least` such documents is the distance null, and the base rules
+    decide alone. A null text counts as empty and fails the base rules. Null
     languages and sources form groups of their own. Repeated rows are judged one by
     one. Extra columns are ignored. An empty table gives no rows.
     """
-    vectors = stored(statistics(text_counts(docs)))
-    estimates = robust_estimates(vectors.filter("NOT base_failed"), core, steps)
+    vectors, learned = _pooled(stored(statistics(text_counts(docs))), least)
+    estimates = robust_estimates(learned, core, steps)
     judged = _distance(vectors.join(small_side(estimates.filter(F.col("n") >= least)), "group_key", "left"))
     return judged.select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",

@@ -94,6 +94,19 @@ def test_quality_counts_and_outliers(spark, docs, nothing):
     assert quality_rules.judge_quality(nothing).count() == 0
 
 
+def test_small_groups_are_judged_too(spark):
+    # Invented texts: every source holds one or two documents; Finnish has too few for a pool of its own.
+    plain = lambda k: " ".join(f"word{((k + 1) * j) % 97}" for j in range(1, 60 + k))
+    odd = " ".join(f"w{j}###" for j in range(80))
+    rows = [(k, plain(k), "en", f"site{k // 2}") for k in range(40)]
+    rows += [(50, odd, "en", "site3"), (60, plain(5), "fi", "a"), (61, odd, "fi", "b")]
+    table = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    judged = quality_rules.judge_quality(table).collect()
+    assert len(judged) == len(rows)
+    assert all(row["distance"] is not None for row in judged)
+    assert {row["doc_id"] for row in judged if not row["kept"]} == {50, 61}
+
+
 def test_simhash_components_match_all_pairs(docs, nothing):
     def mark(text: str) -> int:
         words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text))
