@@ -183,8 +183,14 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, distance: int = 2) -> Dat
 
 
 def without_near_duplicates(docs: DataFrame, shingle: int = 3, distance: int = 2) -> DataFrame:
-    """One document of each group of near-duplicates, the one with the smallest doc_id, with all its columns."""
-    found = near_duplicates(docs.select("doc_id", "text"), shingle, distance)
-    first = found.filter(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("kept")).distinct()
-    rows = docs.select(packed(docs).alias("row"), F.col("doc_id").alias("id"))
-    return rows.join(first, F.col("id").eqNullSafe(F.col("kept")), "left_semi").dropDuplicates(["id"]).select("row.*")
+    """One document of each group of near-duplicates, with all its columns.
+
+    It is the one with the smallest doc_id, and among equal ids the one whose text has the
+    smallest hash. Documents without an id come last. Different texts stay even if they
+    share an id or have none.
+    """
+    name = F.struct(F.col("doc_id").isNull().alias("unnamed"), F.col("doc_id").alias("id"), F.xxhash64("text").alias("text_key"))
+    found = near_duplicates(docs.select(name.alias("doc_id"), "text"), shingle, distance)
+    first = found.filter(F.col("doc_id") == F.col("component_id")).select(F.col("doc_id").alias("name")).distinct()
+    rows = docs.select(packed(docs).alias("row"), name.alias("name"))
+    return rows.join(first, "name", "left_semi").dropDuplicates(["name"]).select("row.*")

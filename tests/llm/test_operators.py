@@ -130,6 +130,15 @@ def test_simhash_components_match_all_pairs(docs, nothing):
     assert simhash.without_near_duplicates(nothing).count() == 0
 
 
+def test_different_texts_under_one_id_stay(spark):
+    texts = [" ".join(f"{word}{k}" for k in range(30)) for word in ("river", "stone", "horse", "cloud")]
+    rows = [(None, texts[0]), (None, texts[1]), (None, texts[0]), (7, texts[2]), (7, texts[3]), (8, texts[1])]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = simhash.without_near_duplicates(table).collect()
+    assert {tuple(row) for row in kept} == {(None, texts[0]), (7, texts[2]), (7, texts[3]), (8, texts[1])}
+    assert len(kept) == 4
+
+
 def test_gray_tree_finds_close_values():
     chance = np.random.default_rng(2)
     base = chance.integers(0, 1 << 63, 40, dtype=np.uint64)
