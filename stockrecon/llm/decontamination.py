@@ -66,6 +66,23 @@ def window_slots(texts: DataFrame, *keys: str) -> DataFrame:
     return _windows(texts, list(keys), cut).select(*keys, "window.*")
 
 
+def _item_windows(benchmark: DataFrame) -> DataFrame:
+    """Rows (item_id, hash, counts_as, item_at, item_words, item_template) of all template windows of the items.
+
+    In running text the first word of an item can look like a name. So the first window
+    is there in that form too, and counts as the window of the item as it stands.
+    """
+    texts = benchmark.select("item_id", F.xxhash64("text").alias("item_text"), "text").distinct()
+    plain = stored(window_slots(texts, "item_id", "item_text").withColumn("counts_as", F.col("hash")))
+    inside = texts.filter(F.col("text").rlike(r"^[\x20\x09-\x0D]*\p{Lu}\p{Ll}")).withColumn(
+        "text", F.concat(F.lit("a "), F.regexp_replace("text", r"^[\x20\x09-\x0D]+", "")))
+    named = window_slots(inside, "item_id", "item_text").filter("at = 1").withColumn("at", F.lit(0)).join(
+        plain.filter("at = 0").select("item_text", "counts_as").distinct(), "item_text")
+    return stored(plain.unionByName(named).select(
+        "item_id", "hash", "counts_as", F.col("at").alias("item_at"), F.col("words").alias("item_words"),
+        F.col("template").alias("item_template")))
+
+
 def find_leaks(docs: DataFrame, benchmark: DataFrame, least: float = 0.8) -> DataFrame:
     """Pairs (doc_id, text_key, item_id, similarity, same_values) of documents and the items they contain.
 
@@ -79,15 +96,13 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, least: float = 0.8) -> Dat
     `text_key`, a hash of the text, tells apart texts that share an id or have none.
     Extra columns are ignored. Empty tables give no rows.
     """
-    items = stored(window_slots(benchmark.select("item_id", "text").distinct(), "item_id").select(
-        "item_id", "hash", F.col("at").alias("item_at"), F.col("words").alias("item_words"),
-        F.col("template").alias("item_template")))
-    wanted = items.groupBy("item_id").agg(F.count_distinct("hash").alias("item_windows"))
+    items = _item_windows(benchmark)
+    wanted = items.groupBy("item_id").agg(F.count_distinct("counts_as").alias("item_windows"))
     texts = docs.select("doc_id", F.xxhash64("text").alias("text_key"), "text")
     candidates = stored(
         window_hashes(texts, "doc_id", "text_key")
-        .join(small_side(items.select("item_id", "hash").distinct()), "hash")
-        .groupBy("doc_id", "text_key", "item_id").agg(F.count_distinct("hash").alias("found"))
+        .join(small_side(items.select("item_id", "hash", "counts_as").distinct()), "hash")
+        .groupBy("doc_id", "text_key", "item_id").agg(F.count_distinct("counts_as").alias("found"))
         .join(small_side(wanted), "item_id")
         .filter(F.col("found") >= least * F.col("item_windows"))
         .select(F.col("doc_id").alias("id"), F.col("text_key").alias("key"), "item_id", "item_windows")
@@ -104,7 +119,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, least: float = 0.8) -> Dat
         window_slots(suspects, "doc_id", "text_key").drop("template")
         .join(small_side(items), "hash")
         .groupBy("doc_id", "text_key", "item_id", (F.col("at") - F.col("item_at")).alias("shift"))
-        .agg(F.collect_set("hash").alias("hashes"),
+        .agg(F.collect_set("counts_as").alias("hashes"),
              F.array_distinct(F.flatten(F.collect_set(slots))).alias("slots"))
         .filter(F.size("slots") == F.size(F.array_distinct(F.transform("slots", lambda x: x["item"]))))
     )

@@ -261,6 +261,16 @@ def test_changed_parameters_are_still_leaks(spark, docs, nothing):
     assert decontamination.without_leaks(docs, benchmark.limit(0)).count() == docs.count()
 
 
+def test_short_items_are_found_in_running_text(spark):
+    item = "What is the capital of France?"
+    texts = spark.createDataFrame(
+        [(1, f"Then he asked {item} and left"), (2, f"A heading\n{item}\nParis"), (3, f"So. {item}"),
+         (4, "He asked What was the capital of France? and left")], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(1, item)], "item_id long, text string")
+    found = {(r["doc_id"], r["similarity"], r["same_values"]) for r in decontamination.find_leaks(texts, benchmark).collect()}
+    assert found == {(1, 1.0, True), (2, 1.0, True), (3, 1.0, True)}
+
+
 def test_archive_records_round_trip(spark):
     page = ("<html><head><title>A &amp; B</title><script>var x='<p>';</script></head><body><p>One <b>two</b></p>"
             "<!-- no --><div>three&nbsp;four</div><a href='/next?a=1&amp;b=2'>more</a></body></html>")
