@@ -1,24 +1,24 @@
 """Language identification by sparse multinomial logistic regression.
 
 Texts become TF-IDF vectors of hashed character n-grams. Document frequencies come
-from all training texts. The weights are learned from a bounded sample by the
-follow-the-regularised-leader rule with elastic-net penalties, which leaves most of
-them at zero, and a temperature fitted on rows kept apart makes the probabilities
-honest.
+from all training texts. The weights are learned from rows of every language, drawn equally
+often, by the follow-the-regularised-leader rule with elastic-net penalties, which
+leaves most of them at zero. The true counts of the languages then enter as prior
+chances, and a temperature fitted on rows kept apart makes the probabilities honest.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from .arrays import summed
-from .common import packed, stored
+from .common import packed, small_side, stored
 
 #: Hashed n-gram features.
 FEATURES = 1 << 13
@@ -79,17 +79,22 @@ def _softmax(logits: np.ndarray) -> np.ndarray:
 
 
 def follow_regularised_leader(
-    rows: np.ndarray, labels: np.ndarray, classes: int, steps: int = 400, rate: float = 0.5,
+    rows: Callable[[np.ndarray], np.ndarray], labels: np.ndarray, classes: int, steps: int = 400, rate: float = 0.5,
     l1: float = 0.02, l2: float = 0.01, batch: int = 32,
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Elastic-net weights and an unpenalised bias, one step size per weight."""
+    """Elastic-net weights and an unpenalised bias, one step size per weight.
+
+    `rows` gives the vectors of row numbers. All classes are drawn equally often.
+    """
     order = np.random.default_rng(7)
-    weights, z, n = (np.zeros((rows.shape[1] + 1, classes)) for _ in range(3))
+    weights, z, n = (np.zeros((FEATURES + 1, classes)) for _ in range(3))
     shrink = np.full((len(weights), 1), l1)
     shrink[-1] = 0
+    chance = 1 / np.bincount(labels, minlength=classes)[labels]
+    chance /= chance.sum()
     for _ in range(steps):
-        pick = order.integers(0, len(rows), batch)
-        x = np.hstack([rows[pick], np.ones((batch, 1), np.float32)])
+        pick = order.choice(len(labels), batch, p=chance)
+        x = np.hstack([rows(pick), np.ones((batch, 1), np.float32)])
         error = _softmax(x @ weights)
         error[np.arange(batch), labels[pick]] -= 1
         slope = x.T @ error / batch
@@ -100,41 +105,73 @@ def follow_regularised_leader(
     return weights[:-1], weights[-1]
 
 
-def fit_temperature(logits: np.ndarray, labels: np.ndarray) -> float:
-    """The temperature at which rows kept apart are likeliest."""
+def fit_temperature(logits: np.ndarray, labels: np.ndarray, prior: np.ndarray, stands_for: np.ndarray) -> float:
+    """The temperature at which rows kept apart are likeliest, each counted as the rows it stands for."""
     if not len(labels):
         return 1.0
     choices = np.geomspace(0.02, 20, 121)
-    losses = [-np.log(_softmax(logits / t)[np.arange(len(labels)), labels] + 1e-12).mean() for t in choices]
+    losses = [-np.log(_softmax(logits / t + prior)[np.arange(len(labels)), labels] + 1e-12) @ stands_for for t in choices]
     return float(choices[int(np.argmin(losses))])
 
 
-def train(labelled: DataFrame, sample_rows: int = 1500) -> LanguageModel:
+def _sample(labelled: DataFrame, rows_per_language: int) -> DataFrame:
+    """(lang, key, text) of the rows of every language whose hashes come first, equal rows once.
+
+    The hashes are ranked without their texts, and every task passes on only its first ones.
+    """
+    keyed = labelled.select("lang", F.xxhash64("doc_id", "text").alias("key"), "text")
+    place = F.row_number().over(Window.partitionBy("lang").orderBy("key"))
+    first = keyed.select("lang", "key").withColumn("place", place).filter(F.col("place") <= rows_per_language)
+    first = stored(first.select("lang", "key").distinct())
+    return keyed.join(small_side(first), ["lang", "key"]).dropDuplicates(["lang", "key"])
+
+
+def train(labelled: DataFrame, rows_per_language: int = 400) -> LanguageModel:
     """Learn from a table (doc_id, text, lang).
 
-    Document frequencies cover every row. The weights are fitted on the `sample_rows`
-    rows whose hashed ids come first, a fifth of which is kept apart for the
-    temperature. Rows without a text or language are not used.
+    Document frequencies cover every row. The weights are fitted on up to
+    `rows_per_language` rows of every language, however rare it is. A fifth of them is
+    kept apart for the temperature, unless a language has fewer than five. Rows without a
+    text or language are not used.
     """
     labelled = labelled.filter("text IS NOT NULL AND lang IS NOT NULL")
     seen, texts = document_frequencies(labelled)
     idf = (np.log((1 + texts) / (1 + seen)) + 1).astype(np.float32)
-    sample = stored(labelled.select("text", "lang", F.xxhash64("doc_id").alias("key")).orderBy("key", "text").limit(sample_rows))
+    true_counts = {row["lang"]: row["count"] for row in labelled.groupBy("lang").count().collect()}
 
     def vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = [gram_counts(t.as_py()).astype(np.uint32).tobytes() for t in batch.column("text")]
-            yield pa.RecordBatch.from_arrays([batch.column("lang"), pa.array(rows, pa.binary())], names=["lang", "counts"])
-
-    rows = sample.orderBy("key", "text").select("text", "lang").mapInArrow(vectors, "lang string, counts binary").collect()
-    languages = sorted({row.lang for row in rows})
+            found = [gram_counts(t.as_py()) for t in batch.column("text")]
+            places = [np.flatnonzero(f) for f in found]
+            yield pa.RecordBatch.from_arrays([
+                batch.column("lang"), batch.column("key"),
+                pa.array([p.astype(np.uint16).tobytes() for p in places], pa.binary()),
+                pa.array([f[p].astype(np.uint32).tobytes() for f, p in zip(found, places, strict=True)], pa.binary())],
+                names=["lang", "key", "grams", "counts"])
+
+    rows = sorted(_sample(labelled, rows_per_language).mapInArrow(
+        vectors, "lang string, key long, grams binary, counts binary").collect())
+    languages = sorted(true_counts)
     if not rows:
         return LanguageModel([], idf, np.zeros((FEATURES, 0)), np.zeros(0), 1.0)
-    x = np.vstack([weigh(np.frombuffer(row.counts, np.uint32), idf) for row in rows])
-    y = np.array([languages.index(row.lang) for row in rows])
-    apart = np.arange(len(y)) % 5 == 4
-    weights, bias = follow_regularised_leader(x[~apart], y[~apart], len(languages))
-    return LanguageModel(languages, idf, weights.astype(np.float32), bias, fit_temperature(x[apart] @ weights + bias, y[apart]))
+
+    def vectors_of(numbers: np.ndarray) -> np.ndarray:
+        found = np.zeros((len(numbers), FEATURES), np.uint32)
+        for k, number in enumerate(numbers.tolist()):
+            found[k, np.frombuffer(rows[number].grams, np.uint16)] = np.frombuffer(rows[number].counts, np.uint32)
+        return weigh(found, idf)
+
+    y = np.searchsorted(languages, [row.lang for row in rows])
+    apart = (np.arange(len(y)) - np.searchsorted(y, y)) % 5 == 4  # every fifth row of each language
+    learned, kept = np.flatnonzero(~apart), np.flatnonzero(apart)
+    weights, bias = follow_regularised_leader(lambda pick: vectors_of(learned[pick]), y[learned], len(languages))
+    true = np.array([true_counts[name] for name in languages], float)
+    prior = np.log(true / true.sum())
+    logits = [vectors_of(kept[k:k + 256]) @ weights + bias for k in range(0, len(kept), 256)]
+    stands_for = (true / np.maximum(np.bincount(y[kept], minlength=len(languages)), 1))[y[kept]]
+    temperature = fit_temperature(np.vstack(logits), y[kept], prior, stands_for) if logits else 1.0
+    # Predictions divide by the temperature, which must not touch the prior chances.
+    return LanguageModel(languages, idf, weights.astype(np.float32), bias + temperature * prior, temperature)
 
 
 def identify(docs: DataFrame, model: LanguageModel, keep: str = "doc_id") -> DataFrame:

@@ -165,6 +165,18 @@ def test_languages_are_told_apart(docs, nothing):
     assert {r["lang_pred"] for r in language.identify(docs, empty).collect()} == {"und"}
 
 
+def test_rare_languages_are_learned(spark, docs):
+    # Invented Finnish-like prose, six documents among 30,000.
+    stock = "joki oli kylmä ja vanha silta sen yli kivet joita kukaan ei voinut siirtää ilman hevosta".split()
+    rare = spark.createDataFrame([(10**6 + k, " ".join(stock[k:] + stock[:k]), "fi") for k in range(6)],
+                                 "doc_id long, text string, lang string")
+    many = docs.filter("length(text) > 30 AND lang IS NOT NULL").crossJoin(spark.range(600).withColumnRenamed("id", "copy"))
+    many = many.select((F.col("doc_id") + 100 * F.col("copy")).alias("doc_id"), "text", "lang")
+    model = language.train(many.union(rare))
+    assert model.languages == ["de", "en", "fi"]
+    assert {row["lang_pred"] for row in language.identify(rare, model).collect()} == {"fi"}
+
+
 def test_quality_model_learns_labels(spark, docs, nothing):
     junk = docs.select((F.col("doc_id") + 1000).alias("doc_id"), F.regexp_replace("text", " ", "%% ").alias("text"))
     both = docs.select("doc_id", "text").union(junk).filter("length(text) > 30")
