@@ -16,6 +16,7 @@ import hashlib
 import html
 import re
 import uuid
+import zlib
 from collections.abc import Iterator
 from urllib.parse import urljoin
 
@@ -32,6 +33,7 @@ INLINE = frozenset(
     "var wbr".split())
 _TITLE = re.compile(r"<title\b[^>]*>(.*?)</title\s*>", re.DOTALL | re.IGNORECASE)
 _LINK = re.compile(r"<a\b[^>]*?\bhref\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
+_CHUNK = re.compile(rb"([0-9a-fA-F]+)[ \t]*(?:;[^\r\n]*)?\r\n")
 _CHARSET = re.compile(r"charset\s*=\s*[\"']?([\w.:-]+)", re.IGNORECASE)
 
 
@@ -60,6 +62,58 @@ def split_http(block: bytes) -> tuple[str, dict[str, str], bytes]:
     return lines[0], {name.strip().lower(): value.strip() for name, colon, value in pairs if colon}, payload
 
 
+def _without_chunks(body: bytes) -> bytes:
+    """The joined chunks; a body that was cut off keeps what is there."""
+    parts, at = [], 0
+    while size := _CHUNK.match(body, at):
+        amount = int(size[1], 16)
+        if not amount:
+            break
+        parts.append(body[size.end():size.end() + amount])
+        at = size.end() + amount + 2
+    return b"".join(parts)
+
+
+def _inflated(body: bytes, window: int) -> bytes:
+    """All gzip members or the one deflate stream; a body that was cut off keeps what is there."""
+    parts = []
+    while body:
+        stream = zlib.decompressobj(window)
+        parts.append(stream.decompress(body) + stream.flush())
+        body = stream.unused_data if stream.unused_data[:2] == b"\x1f\x8b" else b""
+    return b"".join(parts)
+
+
+def unpacked(payload: bytes, http: dict[str, str]) -> bytes | None:
+    """The payload without the chunks and compression that the HTTP headers name; None if that fails.
+
+    Some archives store plain bodies under the original headers. They are recognised where
+    the form has a mark of its own, which chunks and gzip have.
+    """
+    names = f"{http.get('content-encoding', '')},{http.get('transfer-encoding', '')}".lower().split(",")
+    for name in reversed([name.strip() for name in names]):
+        if not payload or name in ("", "identity"):
+            continue
+        try:
+            if name == "chunked":
+                payload = _without_chunks(payload) if _CHUNK.match(payload) else payload
+            elif name in ("gzip", "x-gzip"):
+                payload = _inflated(payload, 31) if payload[:2] == b"\x1f\x8b" else payload
+            elif name == "deflate":
+                try:
+                    payload = _inflated(payload, 15)
+                except zlib.error:  # many servers leave out the zlib header
+                    payload = _inflated(payload, -15)
+            elif name in ("br", "zstd"):
+                codec = "brotli" if name == "br" else name
+                payload = pa.CompressedInputStream(pa.BufferReader(payload), codec).read()
+            else:
+                return None
+        except (zlib.error, OSError):
+            return None
+    return payload
+
+
 def decoded(payload: bytes, content_type: str) -> str:
     """Text by the declared character set; what does not fit it is replaced."""
     found = _CHARSET.search(content_type) or _CHARSET.search(payload[:2048].decode("latin-1"))
@@ -70,14 +124,17 @@ def decoded(payload: bytes, content_type: str) -> str:
 
 
 def derived_records(headers: dict[str, str], block: bytes) -> list[tuple[dict[str, str], bytes]]:
-    """The metadata record of a response and, if it is text, its conversion."""
+    """The metadata record of a response and, if it is text that can be unpacked, its conversion."""
     source = headers.get("WARC-Record-ID") or f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, digest(block))}>"
     target = headers.get("WARC-Target-URI", "")
     status, http, payload = split_http(block)
     content_type = http.get("content-type", "text/html")
     ids = {kind: f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, f'{source} {kind}')}>" for kind in ("metadata", "conversion")}
     is_text = content_type.lower().startswith(("text/", "application/xhtml"))
-    page = decoded(payload, content_type) if is_text else ""
+    body = unpacked(payload, http) if is_text else None
+    unreadable = is_text and body is None
+    is_text = body is not None
+    page = decoded(body, content_type) if is_text else ""
 
     def record(kind: str, mime: str, body: bytes) -> tuple[dict[str, str], bytes]:
         made = {
@@ -91,6 +148,7 @@ def derived_records(headers: dict[str, str], block: bytes) -> list[tuple[dict[st
 
     title = _TITLE.search(page)
     fields = [("http-status", status), ("title", " ".join(html.unescape(title[1]).split()) if title else "")]
+    fields.append(("payload-unreadable", "yes" if unreadable else ""))
     fields += [(f"source-{name.lower()}", headers.get(name, "")) for name in ("WARC-Payload-Digest", "WARC-Block-Digest")]
     fields += [(f"http-{name}", value) for name, value in sorted(http.items())]
     for link in dict.fromkeys(next(filter(None, m.groups()), "") for m in _LINK.finditer(page)):

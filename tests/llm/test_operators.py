@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import gzip
 import hashlib
 import itertools
 import math
 import re
+import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -305,3 +308,25 @@ def test_archive_records_round_trip(spark):
     assert b"title: A & B\r\n" in meta[1] and b"source-warc-payload-digest: sha1:ABC\r\n" in meta[1]
     assert b"http-etag: 7\r\n" in meta[1] and b"outlink: http://example.org/next?a=1&b=2\r\n" in meta[1]
     assert all(h["WARC-Block-Digest"] == warc.digest(b) for h, b in parsed)
+
+
+def test_packed_responses_are_unpacked():
+    page = b"<title>One</title><p>two three</p><a href='/x'>four</a>"
+    chunks = lambda data: b"".join(b"%x;n=1\r\n%s\r\n" % (len(data[k:k + 9]), data[k:k + 9]) for k in range(0, len(data), 9)) + b"0\r\n\r\n"
+    raw = zlib.compressobj(wbits=-15)
+    packed = [
+        ("Transfer-Encoding: chunked", chunks(page)),
+        ("Transfer-Encoding: chunked\r\nContent-Encoding: gzip", chunks(gzip.compress(page))),
+        ("Transfer-Encoding: chunked\r\nContent-Encoding: gzip", page),
+        ("Content-Encoding: deflate", zlib.compress(page)),
+        ("Content-Encoding: deflate", raw.compress(page) + raw.flush()),
+        ("Content-Encoding: br", pa.compress(page, codec="brotli", asbytes=True)),
+    ]
+    for head, body in packed:
+        made = warc.derived_records({"WARC-Target-URI": "http://example.org/"}, f"HTTP/1.1 200 OK\r\n{head}\r\n\r\n".encode() + body)
+        assert [made[0][1].count(part) for part in (b"title: One\r\n", b"outlink: http://example.org/x\r\n")] == [1, 1], head
+        assert made[1][1] == b"two three\nfour"
+    # Made-up broken bodies: an unknown coding, and bytes that are no such stream.
+    for head, body in (("compress", page), ("br", b"\xff\xfe no stream"), ("deflate", b"\xff\xfe no stream")):
+        made = warc.derived_records({}, f"HTTP/1.1 200 OK\r\nContent-Encoding: {head}\r\n\r\n".encode() + body)
+        assert len(made) == 1 and b"payload-unreadable: yes\r\n" in made[0][1]
