@@ -6,7 +6,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from . import (
+    collocations,
     decontamination,
+    html_text,
     language,
     language_model,
     mixing,
@@ -83,3 +85,13 @@ def language_model_scores(spark: SparkSession, root: str) -> DataFrame:
 def repeated_strings(spark: SparkSession, root: str) -> DataFrame:
     """What stays of every document when strings of 50 bytes that an earlier one holds are removed."""
     return suffix_dedup.remove_repeats(read(spark, root, "documents")).drop("kept")
+
+
+def phrase_collocations(spark: SparkSession, root: str) -> DataFrame:
+    """The 2,000 phrases of every language whose parts meet most above chance."""
+    return collocations.mine_phrases(read(spark, root, "documents"))
+
+
+def page_texts(spark: SparkSession, root: str) -> DataFrame:
+    """The main text of every web page."""
+    return html_text.extract_text(read(spark, root, "pages"))
