@@ -38,7 +38,6 @@ from stockrecon.plans.load import load_ledger
 from stockrecon.plans.reopen import reopen
 from stockrecon.plans.restart import restart_finalize
 from stockrecon.plans.restore import restore_snapshot
-from stockrecon.sinks.audit import read_audit
 from stockrecon.sinks.snapshots import SnapshotStore
 
 _MODULES = (ledger, runs, movements, runlogs)
@@ -124,7 +123,7 @@ def store_command(spark: SparkSession, argv: list[str]) -> None:
             m = store.marker(v)
             print(v, m.get("run_id"), m.get("note"))
     else:
-        audit = read_audit(spark, store.audit_path)
+        audit = store.read_audit()
         if a.run_id:
             audit = audit.where(F.col("run_id") == a.run_id)
         audit.orderBy("run_ts", "step", "line_id").show(a.show, truncate=False)

@@ -71,6 +71,14 @@ def line_status(
     return checks.line_status(read_ledger(spark, root), order_id, line_id)
 
 
+def inventory_exists(spark: SparkSession, root: str, item_ids: DataFrame | None = None) -> DataFrame:
+    """Existence and references of the given item ids; by default of all that movements or lines name."""
+    movements, ledger = read_table(spark, root, MOVEMENTS), read_ledger(spark, root)
+    if item_ids is None:
+        item_ids = movements.select("item_id").union(ledger.lines.select("placeholder_id"))
+    return checks.inventory_exists(ledger, movements, item_ids)
+
+
 def reference_audit(spark: SparkSession, root: str) -> DataFrame:
     ledger = read_ledger(spark, root)
     moves = read_table(spark, root, MOVEMENTS)

@@ -11,16 +11,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stockrecon.model import RUN_LOG
 from stockrecon.operators.checks import ANY_RECEIPT, FULL_RECEIPT
 from stockrecon.operators.compare import ledger_changes as _ledger_changes
 from stockrecon.plans import reopen as reopen_plans
-from stockrecon.plans.finalize import decision_outcome, finalize, preview
+from stockrecon.plans.finalize import decision_outcome, finalize, outcome_by_order, preview
 from stockrecon.plans.repair import repair
 from stockrecon.plans.runs import REJECTED, RunResult
 from stockrecon.plans.load import load_ledger as _load_ledger
+from stockrecon.plans.undo import undo_finalize, undo_outcome
 from stockrecon.session import ensure_checkpoint_dir, new_work_dir
 from stockrecon.sinks.snapshots import SnapshotStore
-from stockrecon.sources.files import read_ledger
+from stockrecon.sources.files import read_ledger, read_table
 
 
 def new_store(spark: SparkSession, purpose: str) -> SnapshotStore:
@@ -63,6 +65,19 @@ def finalize_full_receipt_run(spark: SparkSession, root: str) -> DataFrame:
     return decision_outcome(accepted(finalize(loaded_store(spark, root, "finalize-full"), FULL_RECEIPT)))
 
 
+def finalize_by_order(
+    spark: SparkSession, root: str, rule: str = FULL_RECEIPT, order_id: int | None = None
+) -> DataFrame:
+    """Finalize one order or all under an older rule; one row per order with selected lines."""
+    return outcome_by_order(accepted(finalize(loaded_store(spark, root, "finalize-orders"), rule, order_id)))
+
+
+def undo_finalize_run(spark: SparkSession, root: str, run_name: str | None = None) -> DataFrame:
+    """Undo one committed run, or all that the logs tell of; one row per logged line and placeholder."""
+    store = loaded_store(spark, root, "undo")
+    return undo_outcome(accepted(undo_finalize(store, read_table(spark, root, RUN_LOG), run_name)))
+
+
 def finalize_preview(spark: SparkSession, root: str) -> DataFrame:
     changes, _ = preview(read_ledger(spark, root))
     return changes
@@ -95,4 +110,4 @@ def repair_ledger_run(spark: SparkSession, root: str) -> DataFrame:
 
 
 def audit_of(store: SnapshotStore, run_id: str) -> DataFrame:
-    return store.spark.read.parquet(store.audit_path).where(F.col("run_id") == run_id)
+    return store.read_audit().where(F.col("run_id") == run_id)

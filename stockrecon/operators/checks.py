@@ -199,13 +199,21 @@ def line_status(
     )
 
 
-def inventory_exists(ledger: Ledger, item_ids: DataFrame) -> DataFrame:
-    """Whether each id in ``item_ids`` (column ``item_id``) is still in inventory."""
-    items = ledger.items.select(F.col("item_id").alias("_item"))
-    ids = item_ids.select("item_id")
-    return ids.join(items, ids.item_id == items._item, "left").select(
-        "item_id", F.col("_item").isNotNull().alias("exists")
-    )
+def inventory_exists(ledger: Ledger, movements: DataFrame, item_ids: DataFrame) -> DataFrame:
+    """Whether each id in ``item_ids`` (column ``item_id``) is still in inventory, and what refers to it.
+
+    One row per distinct id that is not null: exists, linked_lines (order lines with that
+    placeholder) and movements (distinct transactions). References are counted per item
+    before they are joined, so a busy item is one row.
+    """
+    ids = item_ids.select("item_id").where("item_id IS NOT NULL").distinct()
+    items = ledger.items.select("item_id", F.lit(True).alias("exists")).distinct()
+    links = ledger.lines.groupBy(F.col("placeholder_id").alias("item_id")).agg(F.count(F.lit(1)).alias("linked_lines"))
+    moved = movements.select("item_id", "transaction_id").distinct().groupBy("item_id").agg(F.count(F.lit(1)).alias("movements"))
+    return ids.join(items, "item_id", "left").join(links, "item_id", "left").join(moved, "item_id", "left").select(
+        "item_id", F.coalesce("exists", F.lit(False)).alias("exists"),
+        F.coalesce("linked_lines", F.lit(0)).cast("bigint").alias("linked_lines"),
+        F.coalesce("movements", F.lit(0)).cast("bigint").alias("movements"))
 
 
 def reference_audit_row(

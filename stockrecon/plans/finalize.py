@@ -36,7 +36,6 @@ from stockrecon.plans.runs import (
     EMPTY,
     REJECTED,
     RunResult,
-    complete_last_audit,
     new_run_id,
     publish_audited,
     run_timestamp,
@@ -142,7 +141,6 @@ def finalize(
     """Finalize lines under ``policy`` on the latest version of ``store``."""
     run_id = run_id or new_run_id("finalize")
     run_ts = run_timestamp()
-    complete_last_audit(store)
     base = store.latest_version()
     ledger = store.read(base)
     decisions = store.stage(decide(ledger, policy, order_id, limit), run_id, "decisions")
@@ -195,6 +193,16 @@ def decision_outcome(result: RunResult) -> DataFrame:
     )
 
 
+def outcome_by_order(result: RunResult) -> DataFrame:
+    """Per order with selected lines: how many were finalized and skipped, and its counter after the run."""
+    finalized = F.count(F.when(F.col("decision") == "finalize", 1))
+    per_order = result.decisions.groupBy("order_id").agg(
+        F.count(F.lit(1)).alias("selected_lines"), finalized.alias("finalized_lines"),
+        (F.count(F.lit(1)) - finalized).alias("skipped_lines"))
+    return result.ledger.orders.select("order_id", "order_number", "finalized_count").join(per_order, "order_id").select(
+        "order_id", "order_number", "selected_lines", "finalized_lines", "skipped_lines", "finalized_count")
+
+
 def summarize_run(result: RunResult) -> DataFrame:
     """End-of-run summary: found, processed, skipped, orders, verification."""
     d = result.decisions.agg(

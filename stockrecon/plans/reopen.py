@@ -32,7 +32,6 @@ from stockrecon.plans.runs import (
     EMPTY,
     REJECTED,
     RunResult,
-    complete_last_audit,
     new_run_id,
     publish_audited,
     run_timestamp,
@@ -109,7 +108,6 @@ def reopen(
     """Reopen lines on the latest version of ``store``; never runs by itself."""
     run_id = run_id or new_run_id("reopen")
     run_ts = run_timestamp()
-    complete_last_audit(store)
     base = store.latest_version()
     ledger = store.read(base)
     plan = store.stage(reopen_plan(ledger, line_id, first_id), run_id, "plan")

@@ -18,7 +18,6 @@ from stockrecon.plans.runs import (
     EMPTY,
     REJECTED,
     RunResult,
-    complete_last_audit,
     new_run_id,
     publish_audited,
     run_timestamp,
@@ -96,7 +95,6 @@ def verify_repair(after: Ledger, changes: DataFrame) -> DataFrame:
 def repair(store: SnapshotStore, run_id: str | None = None) -> RunResult:
     """Repair the latest version of ``store``: plan, apply, verify, publish and audit."""
     run_id, run_ts = run_id or new_run_id("repair"), run_timestamp()
-    complete_last_audit(store)
     base = store.latest_version()
     ledger = store.read(base)
     changes = store.stage(repair_plan(ledger), run_id, "changes")

@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 
 from stockrecon.model import LEDGER_TABLES
 from stockrecon.operators.reports import side_by_side
-from stockrecon.plans.runs import new_run_id, run_timestamp, write_audit
+from stockrecon.plans.runs import new_run_id, publish_audited, run_timestamp
+from stockrecon.sinks.audit import audit_rows
 from stockrecon.sinks.snapshots import SnapshotStore
 
 
@@ -65,11 +66,10 @@ def restore_snapshot(
     target = store.marker(version)["tables"]
     if dry_run or store.table_paths(latest) == store.table_paths(version):
         return report, None
-    new_version = store.publish_specs(target, latest, run_id, note=f"restore of {version} keys_checked")
     row = store.spark.createDataFrame([(version,)], "row_key bigint").select(
         F.lit(None).cast("bigint").alias("line_id"), F.lit(0).alias("step"),
         F.lit("ledger").alias("table_name"), F.lit("restore").alias("action"), "row_key",
-        F.lit(f"published as {new_version}").alias("reason"),
+        F.lit(f"published as {latest + 1}").alias("reason"),
     )
-    write_audit(store, row, run_id, run_timestamp(), "restore", None, "applied")
-    return report, new_version
+    rows = audit_rows(row, run_id, run_timestamp(), "restore", None, "applied")
+    return report, publish_audited(store, target, latest, run_id, f"restore of {version} keys_checked", rows)

@@ -9,7 +9,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame
 
 from stockrecon.model import Ledger
-from stockrecon.sinks.audit import append_audit, audit_rows
+from stockrecon.sinks.audit import audit_rows
 from stockrecon.sinks.snapshots import SnapshotStore
 
 DRY_RUN = "dry_run"
@@ -56,29 +56,15 @@ def write_audit(
     store: SnapshotStore, changes: DataFrame, run_id: str, run_ts: int, mode: str,
     policy: str | None, outcome: str,
 ) -> None:
-    append_audit(audit_rows(changes, run_id, run_ts, mode, policy, outcome), store.audit_path, run_id)
+    """Add the audit rows of a run that publishes nothing."""
+    name = f"audit-{outcome}"
+    store.stage(audit_rows(changes, run_id, run_ts, mode, policy, outcome), run_id, name)
+    store.add_audit(run_id, outcome, f"{store.run_dir(run_id)}/{name}")
 
 
 def publish_audited(
     store: SnapshotStore, specs: dict, base: int | None, run_id: str, note: str, rows: DataFrame
 ) -> int:
-    """Publish a version together with its audit rows.
-
-    The rows are staged in the run's folder first. If the run stops between the publish
-    and the append, :func:`complete_last_audit` appends them later.
-    """
-    staged = store.stage(rows, run_id, "audit")
-    version = store.publish_specs(specs, base, run_id, note=note)
-    append_audit(staged, store.audit_path, run_id)
-    return version
-
-
-def complete_last_audit(store: SnapshotStore) -> None:
-    """Append the staged audit rows of the latest version if its run stopped before it did."""
-    version = store.latest_version()
-    if version is None:
-        return
-    run_id = store.marker(version)["run_id"]
-    staged = f"{store.run_dir(run_id)}/audit"
-    if store.fs.exists(f"{staged}/_SUCCESS") and not store.fs.exists(f"{store.audit_path}/run_id={run_id}/_SUCCESS"):
-        append_audit(store.spark.read.parquet(staged), store.audit_path, run_id)
+    """Publish a version together with its audit rows: the version's marker names both."""
+    store.stage(rows, run_id, "audit")
+    return store.publish_specs(specs, base, run_id, note=note, audit=f"{store.run_dir(run_id)}/audit")

@@ -1,4 +1,4 @@
-"""The append-only audit trail: one durable row per change or skip of a run."""
+"""Rows of the append-only audit trail: one per change or skip of a run."""
 
 from __future__ import annotations
 
@@ -18,7 +18,7 @@ def audit_rows(
 
     ``changes`` needs line_id, step, table_name, action, row_key and may
     carry ``reason``. ``run_ts`` is the run's start in epoch microseconds, one
-value for the whole run.
+    value for the whole run.
     """
     reason = F.col("reason") if "reason" in changes.columns else F.lit(None).cast("string")
     return changes.select(
@@ -34,17 +34,3 @@ value for the whole run.
         F.lit(outcome).alias("outcome"),
         reason.cast("string").alias("reason"),
     )
-
-
-def append_audit(rows: DataFrame, path: str, run_id: str) -> None:
-    """Append one run's rows to the trail, in that run's own partition folder.
-
-    Runs never write into a shared output folder, so concurrent runs cannot
-    disturb each other's uncommitted files; reading ``path`` gives back the
-    ``run_id`` column from the folder names.
-    """
-    rows.drop("run_id").write.mode("append").parquet(f"{path.rstrip('/')}/run_id={run_id}")
-
-
-def read_audit(spark, path: str) -> DataFrame:
-    return spark.read.parquet(path)

@@ -6,7 +6,7 @@ Layout under ``root``::
     published/<NNNNNNNNNN>              marker of version N: JSON naming each
                                         table's folders and schema
     runs/<run_id>/...                   plans, verifications and reports of a run
-    audit/run_id=<id>/                  the append-only audit trail
+    audit/<run_id>-<outcome>            names the audit rows of a run that published nothing
     quarantine/<run_id>/                rows set aside on load
     set_aside/<dir>.json                partial writes a restart set aside
 
@@ -16,6 +16,10 @@ reader follows, and the next version's marker names those new range folders
 plus the base version's folders for every untouched range. So a run's write
 cost follows the size of its plan, not of the ledger.
 
+The audit trail is append-only and exact: a version's marker also names the folder
+of its run's audit rows, so both appear in one step or not at all. Runs that publish
+nothing name theirs under ``audit``.
+
 Publishing creates the marker of ``base + 1`` with create-if-absent; if it
 exists, another run published first and this one is refused. Readers follow
 the highest marker, so they never mix tables of two versions. The store needs
@@ -42,6 +46,9 @@ from stockrecon.sinks.fs import FileSystemView
 from stockrecon.sources.files import conform
 
 RANGE_COLUMN = "key_range"
+AUDIT_SCHEMA = (
+    "run_id string, run_ts timestamp, mode string, policy string, step int, table_name string, action string, "
+    "row_key bigint, line_id bigint, outcome string, reason string")
 _RANGE_DIR = re.compile(rf"/{RANGE_COLUMN}=(-?\d+)$")
 
 
@@ -69,10 +76,6 @@ class SnapshotStore:
     def run_dir(self, run_id: str) -> str:
         return f"{self.root}/runs/{run_id}"
 
-    @property
-    def audit_path(self) -> str:
-        return f"{self.root}/audit"
-
     def quarantine_dir(self, run_id: str) -> str:
         return f"{self.root}/quarantine/{run_id}"
 
@@ -153,10 +156,13 @@ class SnapshotStore:
             specs = list(pool.map(lambda t: self.write_ranges(ledger.table(t), t, name), tables))
         return dict(zip(tables, specs))
 
-    def publish_specs(self, specs: dict, base: int | None, run_id: str, note: str = "") -> int:
-        """Make the tables described by ``specs`` the next version after ``base``, or refuse."""
+    def publish_specs(self, specs: dict, base: int | None, run_id: str, note: str = "", audit: str | None = None) -> int:
+        """Make the tables described by ``specs`` the next version after ``base``, or refuse.
+
+        ``audit`` is the folder of the run's audit rows.
+        """
         version = 1 if base is None else base + 1
-        body = json.dumps({"version": version, "tables": specs, "base": base, "run_id": run_id, "note": note})
+        body = json.dumps({"version": version, "tables": specs, "base": base, "run_id": run_id, "note": note, "audit": audit})
         if not self.fs.create_exclusive(self._marker(version), body.encode("utf-8")):
             raise StalePublishError(
                 f"version {version} already exists; base {base} is no longer the latest"
@@ -183,6 +189,21 @@ class SnapshotStore:
         df.write.mode("errorifexists").parquet(path)
         return self.spark.read.parquet(path)
 
+    # -- audit trail ---------------------------------------------------------------
+    def add_audit(self, run_id: str, outcome: str, folder: str) -> None:
+        """Add audit rows of a run that published nothing; once per run and outcome."""
+        self.fs.create_exclusive(f"{self.root}/audit/{run_id}-{outcome}", json.dumps({"audit": folder}).encode("utf-8"))
+
+    def read_audit(self) -> DataFrame:
+        """All audit rows, of published versions and of runs that published nothing."""
+        named = [self.marker(v).get("audit") for v in self.versions()]
+        named += [json.loads(self.fs.read_text(f"{self.root}/audit/{name}"))["audit"]
+                  for name in self.fs.list_names(f"{self.root}/audit") if not name.startswith(".")]
+        folders = [folder for folder in named if folder]
+        if not folders:
+            return self.spark.createDataFrame([], AUDIT_SCHEMA)
+        return self.spark.read.schema(AUDIT_SCHEMA).parquet(*folders)
+
     # -- range-wise rewrites -------------------------------------------------------
     def touched_ranges(self, keys: DataFrame, table: str, key: str) -> set[int]:
         """Distinct key ranges of ``keys`` (one small aggregate; at most one row per range)."""

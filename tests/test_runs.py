@@ -56,7 +56,7 @@ def test_finalize_laws(spark, store):
         else:
             assert new[oid] == count + per_order.get(oid, 0)
     # every change was audited
-    audit = spark.read.parquet(store.audit_path).where(F.col("run_id") == result.run_id)
+    audit = store.read_audit().where(F.col("run_id") == result.run_id)
     assert audit.count() == 3 * len(plan)
     assert finalize(store).status == "empty"
 
@@ -188,7 +188,7 @@ def test_run_whose_base_was_overtaken_is_refused(spark, store, monkeypatch):
         finalize(store)
     assert store.latest_version() == base + 1
     assert store.marker(base + 1)["run_id"] == "other-run"
-    outcomes = {r["outcome"] for r in spark.read.parquet(store.audit_path).collect()}
+    outcomes = {r["outcome"] for r in store.read_audit().collect()}
     assert outcomes == {"refused"}
 
 
@@ -203,27 +203,39 @@ def test_staging_rows_and_item_existence(spark, store):
     assert rows.columns == STAGING_COLUMNS
     assert rows.count() == 3 * plan.count()
     ids = plan.select("item_id").union(spark.range(10**12, 10**12 + 1).withColumnRenamed("id", "item_id"))
-    found = {r["item_id"]: r["exists"] for r in inventory_exists(led, ids).collect()}
-    assert found[10**12] is False
-    assert all(v for k, v in found.items() if k != 10**12)
-
+    moved = spark.createDataFrame([(1, 10**12), (1, 10**12), (2, 10**12), (3, None)], "transaction_id long, item_id long")
+    repeated = ids.union(ids).union(spark.sql("SELECT CAST(NULL AS BIGINT)"))
+    rows = inventory_exists(led, moved, repeated).collect()
+    found = {r["item_id"]: r for r in rows}
+    assert len(rows) == len(found) == ids.distinct().count()
+    assert tuple(found.pop(10**12)) == (10**12, False, 0, 2)
+    assert all(r["exists"] and r["linked_lines"] >= 1 and r["movements"] == 0 for r in found.values())
+
+
+def test_audit_rows_appear_with_their_version(spark, store, monkeypatch):
+    """A run that stops before publishing leaves no rows; one that stops right after leaves all of them, once."""
+    publish = SnapshotStore.publish_specs
+    loaded = store.latest_version()
 
-def test_run_stopped_before_its_audit_is_completed_later(spark, store, monkeypatch):
-    from stockrecon.plans import runs
+    def stop_before(*_, **__):
+        raise RuntimeError("stopped")
 
-    def stop(*_):
+    def stop_after(*args, **options):
+        publish(*args, **options)
         raise RuntimeError("stopped")
 
-    with monkeypatch.context() as broken:
-        broken.setattr(runs, "append_audit", stop)
-        with pytest.raises(RuntimeError):
-            finalize(store, run_id="first")
-    assert store.marker(store.latest_version())["run_id"] == "first"
-    result, _ = restart_finalize(store)
-    assert result.status == "empty"
-    rows = spark.read.parquet(store.audit_path).where("run_id = 'first'")
+    for stop, run_id in ((stop_before, "never"), (stop_after, "first")):
+        with monkeypatch.context() as broken:
+            broken.setattr(SnapshotStore, "publish_specs", stop)
+            with pytest.raises(RuntimeError):
+                finalize(store, run_id=run_id)
+    restore_snapshot(store, loaded)
+    finalize(store, run_id="second")
+    assert restart_finalize(store)[0].status == "empty"
     changed = spark.read.parquet(f"{store.run_dir('first')}/decisions").where("decision = 'finalize'").count()
-    assert rows.count() == 3 * changed and {r["outcome"] for r in rows.collect()} == {"applied"}
+    counts = {r["run_id"]: r["count"] for r in store.read_audit().where("mode = 'finalize'").groupBy("run_id").count().collect()}
+    assert counts == {"first": 3 * changed, "second": 3 * changed}
+    assert store.read_audit().where("mode = 'restore'").count() == 1
 
 
 def test_stopped_marker_write_leaves_the_store_readable(spark, store, monkeypatch):
