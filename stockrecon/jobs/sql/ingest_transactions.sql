@@ -1,6 +1,14 @@
-SELECT transaction_id, any_value(item_id) AS item_id, any_value(line_id) AS line_id,
-       any_value(upper(trim(txn_type))) AS txn_type, any_value(quantity) AS quantity, any_value(txn_ts) AS txn_ts,
-       min(recorded_ts) AS first_recorded_ts, CAST(count(*) AS BIGINT) AS copies,
-       epoch_us(min(recorded_ts)) - epoch_us(any_value(txn_ts)) > 3600000000 AS late,
-       any_value(user_code) AS user_code, any_value(memo) AS memo
-FROM inventory_transactions GROUP BY transaction_id
+WITH m AS (
+  SELECT transaction_id, arg_min(item_id, recorded_ts) FILTER (item_id IS NOT NULL) AS item_id,
+         arg_min(line_id, recorded_ts) FILTER (line_id IS NOT NULL) AS line_id,
+         upper(trim(arg_min(txn_type, recorded_ts) FILTER (txn_type IS NOT NULL))) AS txn_type,
+         arg_min(quantity, recorded_ts) FILTER (quantity IS NOT NULL) AS quantity,
+         arg_min(txn_ts, recorded_ts) FILTER (txn_ts IS NOT NULL) AS txn_ts,
+         min(recorded_ts) AS first_recorded_ts, CAST(count(*) AS BIGINT) AS copies,
+         arg_min(user_code, recorded_ts) FILTER (user_code IS NOT NULL) AS user_code,
+         arg_min(memo, recorded_ts) FILTER (memo IS NOT NULL) AS memo
+  FROM inventory_transactions GROUP BY transaction_id
+)
+SELECT transaction_id, item_id, line_id, txn_type, quantity, txn_ts, first_recorded_ts, copies,
+       epoch_us(first_recorded_ts) - epoch_us(txn_ts) > 3600000000 AS late, user_code, memo
+FROM m

@@ -1,6 +1,8 @@
 WITH m AS (
-  SELECT transaction_id, any_value(item_id) AS item_id, any_value(upper(trim(txn_type))) AS t,
-         any_value(quantity) AS q, any_value(txn_ts) AS txn_ts
+  SELECT transaction_id, arg_min(item_id, recorded_ts) FILTER (item_id IS NOT NULL) AS item_id,
+         upper(trim(arg_min(txn_type, recorded_ts) FILTER (txn_type IS NOT NULL))) AS t,
+         arg_min(quantity, recorded_ts) FILTER (quantity IS NOT NULL) AS q,
+         arg_min(txn_ts, recorded_ts) FILTER (txn_ts IS NOT NULL) AS txn_ts
   FROM inventory_transactions GROUP BY transaction_id
 )
 SELECT item_id,

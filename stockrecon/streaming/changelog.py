@@ -56,8 +56,12 @@ class KeyedChangeLog:
     def write_batch(self, df: DataFrame, batch_id: int) -> None:
         self._commit(df.sparkSession, "batches", batch_id, df)
 
+    def read_batch(self, spark: SparkSession, batch_id: int) -> DataFrame:
+        """The rows of one batch as they were written."""
+        return spark.read.parquet(self._target(spark, "batches", batch_id))
+
     def current(self, spark: SparkSession, schema: T.StructType) -> DataFrame:
-        """Latest row per key, with the given value schema (keys included)."""
+        """The current row of each key, with the given value schema (keys included)."""
         batches = self._numbers(spark, "batches")
         snaps = self._numbers(spark, "snapshots")
         if not batches and not snaps:
@@ -68,7 +72,11 @@ class KeyedChangeLog:
         paths += [self._target(spark, "batches", b) for b in batches if b > upto]
         with_batch = T.StructType(list(schema.fields) + [T.StructField("batch", T.LongType())])
         log = spark.read.schema(with_batch).parquet(*paths)
-        values = [f.name for f in schema.fields if f.name not in self.keys]
+        return self.combined(log, [f.name for f in schema.fields if f.name not in self.keys]).select(
+            *[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+
+    def combined(self, log: DataFrame, values: list[str]) -> DataFrame:
+        """One row per key from its rows in all batches: the latest."""
         latest = log.groupBy(*self.keys).agg(F.max_by(F.struct(*values), "batch").alias("_v"))
         return latest.select(*self.keys, *[F.col(f"_v.{v}").alias(v) for v in values])
 

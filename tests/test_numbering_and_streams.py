@@ -2,18 +2,21 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
+import random
 
 from pyspark.sql import functions as F
 
 from stockrecon.functions.numbering import number_rows
-from stockrecon.model import LINES, MOVEMENTS
+from stockrecon.model import LINES, MOVEMENTS, struct_type
 from stockrecon.operators.movements import item_movement_totals
 from stockrecon.session import new_work_dir
 from stockrecon.sources.files import read_table
 from stockrecon.sources.movements import movement_stream
-from stockrecon.streaming.movements import daily_movement_volume, item_balances, receipt_progress
+from stockrecon.streaming.movements import daily_movement_volume, ingest_transactions, item_balances, receipt_progress
 from tests.conftest import data_dir
+from tests.ledger_rows import d
 
 
 def test_numbering_is_dense_and_ordered_under_skew(spark):
@@ -107,11 +110,8 @@ def test_change_log_compaction_keeps_current_rows(spark):
 
 
 def test_late_copy_that_fills_a_missing_value_counts_once(spark):
-    import datetime as dt
     from decimal import Decimal
 
-    from stockrecon.model import struct_type
-
     # made-up movement records for the test
     t0 = dt.datetime(2025, 3, 1, 10, 0, 0)
     first = [
@@ -180,3 +180,47 @@ def test_receipts_outlive_corrected_and_late_lines(spark):
     assert run("SELECT 5L, 1L, 10") == {5: (6, 1, "partial")}
     _receipt(spark, 3, 5, 6).write.mode("append").parquet(watched)
     assert run("SELECT * FROM VALUES (5L, 1L, 12), (6L, 1L, 3)") == {5: (12, 2, "complete"), 6: (3, 1, "complete")}
+
+
+def test_streamed_copies_merge_in_any_order(spark):
+    """Made-up copies that differ in item, quantity, type and time, in files of any order, equal one read of all."""
+    chance = random.Random(12)
+    at = dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc)
+    rows = []
+    for number in range(60):
+        for copy in range(chance.randint(1, 4)):
+            rows.append((
+                number, chance.choice([None, 1, 2, 3]), None, chance.choice(["RECEIVE", " issue ", None]),
+                chance.choice([None, d(1), d(5)]), at + dt.timedelta(hours=chance.randint(0, 50)),
+                at + dt.timedelta(days=copy, seconds=number), None, chance.choice([None, "memo"])))
+    rows.append(rows[0])
+    chance.shuffle(rows)
+    watched = new_work_dir(spark, "any-order")
+    work = {name: new_work_dir(spark, name) for name in ("balances", "ingest")}
+
+    def run():
+        stream = movement_stream(spark, watched, max_files_per_trigger=1)
+        return item_balances(spark, stream, work["balances"]), ingest_transactions(spark, stream, work["ingest"])
+
+    for first in range(0, len(rows), 40):
+        delivered = rows[first:first + 40]
+        spark.createDataFrame(delivered, struct_type(MOVEMENTS)).repartition(2).write.mode("append").parquet(watched)
+        run()
+    balances, ingested = run()
+
+    expected = {}
+    for number in {row[0] for row in rows}:
+        copies = sorted((row for row in rows if row[0] == number), key=lambda row: row[6])
+        values = [next((row[field] for row in copies if row[field] is not None), None) for field in range(9)]
+        values[3] = values[3] and values[3].strip().upper()
+        expected[number] = (*values[1:6], copies[0][6], len(copies), values[8])
+    found = {row.transaction_id: (row.item_id, row.line_id, row.txn_type, row.quantity, row.txn_ts.astimezone(dt.timezone.utc),
+                                  row.first_recorded_ts.astimezone(dt.timezone.utc), row.copies, row.memo) for row in ingested.collect()}
+    assert found == expected
+    totals = {}
+    for item, _, kind, quantity, moved_at, *_ in expected.values():
+        if item is not None:
+            change, movements, last = totals.get(item, (d(0), 0, moved_at))
+            signed = {"RECEIVE": 1, "ISSUE": -1}.get(kind, 0) * (quantity or d(0))
+            totals[item] = (change + signed, movements + 1, max(last, moved_at))
+    assert {row.item_id: (row.net_change, row.movements, row.last_txn_ts.astimezone(dt.timezone.utc)) for row in balances.collect()} == totals
