@@ -12,10 +12,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .common import small_side, stored, words
+from .common import small_side, stored
 
 WINDOW = 5
 
+# What separates words: white space, quotes and brackets, and punctuation that no letter or digit follows.
+_BETWEEN = (
+    r"""(?:[\x20\x09-\x0D"()\[\]{}<>\u201C-\u201F\u00AB\u00BB]|[.,;:!?'\u2018\u2019\u2026](?![\p{L}\d\x01])"""
+    r"""|['\u2018\u2019](?<![\p{L}\d].))+""")
+
 #: Words that are units after a number.
 UNITS = (
     "mm cm m km in ft yd mi mg g kg t lb oz ml cl l s min h ms hours hour minutes minute seconds second days day "
@@ -29,11 +34,16 @@ NUMBER, UNIT, NAME = "\u0001n", "\u0001u", "\u0001p"
 def template(text: Column) -> Column:
     """The text with placeholders, word for word. A name is a capitalised word within a sentence."""
     named = F.regexp_replace(text, r"\p{Lu}(?<=[\p{L}\d,][\x20\x09-\x0D]\p{Lu})\p{Ll}+", NAME)
-    numbered = F.regexp_replace(named, r"\d[\d.,:/]*", NUMBER)
+    numbered = F.regexp_replace(named, r"\d(?:[\d.,:/]*\d)?", NUMBER)
     units = rf"({NUMBER}[\x20\x09-\x0D]+)(?i:{'|'.join(UNITS)})(?![\p{{L}}\d])"
     return F.regexp_replace(numbered, units, f"$1{UNIT}")
 
 
+def _words(text: Column) -> Column:
+    """The words of a text without the punctuation around them."""
+    return F.array_remove(F.split(text, _BETWEEN), "")
+
+
 def _window_hash(at: Column) -> Column:
     return F.xxhash64(*[F.get(F.col("template"), at + k) for k in range(WINDOW)])
 
@@ -45,7 +55,7 @@ def _windows(texts: DataFrame, keys: list[str], cut: Column) -> DataFrame:
     would split the text once more.
     """
     return (
-        texts.select(*keys, words(F.col("text")).alias("tokens"), words(template(F.col("text"))).alias("template"))
+        texts.select(*keys, _words(F.col("text")).alias("tokens"), _words(template(F.col("text"))).alias("template"))
         .select(*keys, F.explode_outer(F.when(F.size("template") >= WINDOW, cut)).alias("window"))
         .filter("window IS NOT NULL")
     )

@@ -70,7 +70,8 @@ def assign_shards(docs: DataFrame, shards: int = 8, nodes_per_shard: int = 128)
 
     The ring position comes from doc_id, or from the text where doc_id is null.
     Repeated rows are placed one by one. An empty table gives no rows. Other columns
-    are carried inside `row` and never read.
+    are carried inside `row`; they only order rows of one position, in which maps, which
+    have no order, are left out.
     """
     spark = docs.sparkSession
     position = F.xxhash64(F.coalesce(F.col("doc_id").cast("string"), F.col("text").cast("string"), F.lit("")))
@@ -82,7 +83,8 @@ def assign_shards(docs: DataFrame, shards: int = 8, nodes_per_shard: int = 128)
         plan_cells(counts, shards, nodes_per_shard),
         "cell int, first_rank long, end_rank long, shard int, first_slot long",
     )
-    order = Window.partitionBy("cell").orderBy("position", F.xxhash64("row"))
+    ordered = [F.col("row")[f.name] for f in docs.schema.fields if "map<" not in f.dataType.simpleString()]
+    order = Window.partitionBy("cell").orderBy("position", F.xxhash64(*ordered))
     ranked = placed.withColumn("rank", (F.row_number().over(order) - 1).cast("long"))
     # At most one stretch per cell and shard, so the plan's size is bounded by the ring.
     return (

@@ -23,16 +23,19 @@ from urllib.parse import urljoin
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+# Whatever the page ends in belongs to the last token, so that a page is read once however it is cut off.
 _TOKEN = re.compile(
-    r"<!--.*?(?:-->|$)|<(script|style|noscript|template)\b.*?(?:</\1\s*>|$)"
-    r"|<(/?[a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*'|[\"'])*?)>|<[!?][^>]*>",
+    r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|title)\b.*?(?:</\1\s*>|\Z)"
+    r"|<(/?[a-zA-Z][^\s/>]*)((?:[^>=]++|=\s*+(?:\"[^\"]*+\"|'[^']*+')?+)*+)(?:>|\Z)|<[!?][^>]*+(?:>|\Z)",
     re.DOTALL | re.IGNORECASE)
+#: Bytes that a payload may unpack to. Beyond them it is taken for a trap and marked unreadable.
+MOST_UNPACKED = 256 << 20
 #: Elements that run on in the line. All others begin a new one.
 INLINE = frozenset(
     "a abbr b bdi bdo cite code data dfn em font i kbd label mark q s samp small span strike strong sub sup time tt u "
     "var wbr".split())
-_TITLE = re.compile(r"<title\b[^>]*>(.*?)</title\s*>", re.DOTALL | re.IGNORECASE)
-_LINK = re.compile(r"<a\b[^>]*?\bhref\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
+_TITLE = re.compile(r"<title\b[^>]*+>(.*)</title\s*>\Z", re.DOTALL | re.IGNORECASE)
+_LINK = re.compile(r"(?:^|[\s\"'/])href\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
 _CHUNK = re.compile(rb"([0-9a-fA-F]+)[ \t]*(?:;[^\r\n]*)?\r\n")
 _CHARSET = re.compile(r"charset\s*=\s*[\"']?([\w.:-]+)", re.IGNORECASE)
 
@@ -43,7 +46,7 @@ def plain_text(page: str) -> str:
         name = (match[2] or "").lower().lstrip("/")
         return "\n" if name and name not in INLINE else ""
 
-    text = html.unescape(_TOKEN.sub(piece, _TITLE.sub("", page)))
+    text = html.unescape(_TOKEN.sub(piece, page))
     lines = (" ".join(line.split()) for line in text.split("\n"))
     return "\n".join(line for line in lines if line)
 
@@ -76,10 +79,13 @@ def _without_chunks(body: bytes) -> bytes:
 
 def _inflated(body: bytes, window: int) -> bytes:
     """All gzip members or the one deflate stream; a body that was cut off keeps what is there."""
-    parts = []
+    parts, room = [], MOST_UNPACKED
     while body:
         stream = zlib.decompressobj(window)
-        parts.append(stream.decompress(body) + stream.flush())
+        parts.append(stream.decompress(body, room + 1))
+        room -= len(parts[-1])
+        if room < 0:
+            raise OSError("the payload unpacks to too much")
         body = stream.unused_data if stream.unused_data[:2] == b"\x1f\x8b" else b""
     return b"".join(parts)
 
@@ -106,7 +112,9 @@ def unpacked(payload: bytes, http: dict[str, str]) -> bytes | None:
                     payload = _inflated(payload, -15)
             elif name in ("br", "zstd"):
                 codec = "brotli" if name == "br" else name
-                payload = pa.CompressedInputStream(pa.BufferReader(payload), codec).read()
+                payload = pa.CompressedInputStream(pa.BufferReader(payload), codec).read(MOST_UNPACKED + 1)
+                if len(payload) > MOST_UNPACKED:
+                    return None
             else:
                 return None
         except (zlib.error, OSError):
@@ -146,12 +154,15 @@ def derived_records(headers: dict[str, str], block: bytes) -> list[tuple[dict[st
         }
         return {name: value for name, value in made.items() if value}, body
 
-    title = _TITLE.search(page)
+    tokens = list(_TOKEN.finditer(page))
+    title = next((_TITLE.match(token[0]) for token in tokens if (token[1] or "").lower() == "title"), None)
+    found = (_LINK.search(token[3]) for token in tokens if (token[2] or "").lower() == "a")
+    links = [next(filter(None, link.groups()), "") for link in found if link]
     fields = [("http-status", status), ("title", " ".join(html.unescape(title[1]).split()) if title else "")]
     fields.append(("payload-unreadable", "yes" if unreadable else ""))
     fields += [(f"source-{name.lower()}", headers.get(name, "")) for name in ("WARC-Payload-Digest", "WARC-Block-Digest")]
     fields += [(f"http-{name}", value) for name, value in sorted(http.items())]
-    for link in dict.fromkeys(next(filter(None, m.groups()), "") for m in _LINK.finditer(page)):
+    for link in dict.fromkeys(links):
         try:
             fields.append(("outlink", urljoin(target, html.unescape(link).strip())))
         except ValueError:  # not an address, such as an unclosed bracket

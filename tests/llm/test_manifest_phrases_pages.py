@@ -109,6 +109,7 @@ def plain_phrases(rows, longest: int, at_least: int, absorbed: int, top: int) ->
 def test_phrases_match_plain_counts(spark, monkeypatch, longest, at_least, absorbed, top):
     """Also with shards so small that every phrase is counted in many of them."""
     monkeypatch.setattr(collocations, "SHARD_WORDS", 50)
+    monkeypatch.setattr(collocations, "HELD_COUNTS", 40)
     chance = random.Random(8)
     stock = "The the river, old bridge. of stones é! ZÜ x a\tb c\nd ... : ? a a".split(" ")
     rows = [(chance.choice(["en", "de", None, "und"]), " ".join(chance.choices(stock, k=chance.randint(0, 80)))) for _ in range(150)]

@@ -6,7 +6,9 @@ import gzip
 import hashlib
 import itertools
 import math
+import random
 import re
+import time
 import zlib
 from collections import Counter, defaultdict
 
@@ -58,25 +60,50 @@ def test_common_prefixes_are_exact():
         assert shared[b] == length
 
 
-def test_repeated_strings_are_removed(docs, nothing):
+def removed_plainly(docs, length: int = 50) -> list[tuple]:
     expected, seen, by_id = [], set(), defaultdict(list)
     for number, text in texts_of(docs):
         by_id[number].append(text.encode())
     for number in sorted(by_id):
         for data in by_id[number]:
             gone = np.zeros(len(data), bool)
-            for k in range(len(data) - 49):
-                if data[k:k + 50] in seen:
-                    gone[k:k + 50] = True
+            for k in range(len(data) - length + 1):
+                if data[k:k + length] in seen:
+                    gone[k:k + length] = True
             spans = int((np.diff(np.concatenate(([0], gone.astype(int)))) == 1).sum())
             kept = np.frombuffer(data, np.uint8)[~gone].tobytes()
             expected.append((number, len(data), int(gone.sum()), spans, hashlib.sha256(kept).hexdigest()))
-        seen |= {data[k:k + 50] for data in by_id[number] for k in range(len(data) - 49)}
+        seen |= {data[k:k + length] for data in by_id[number] for k in range(len(data) - length + 1)}
+    return sorted(expected)
+
+
+def test_repeated_strings_are_removed(docs, nothing):
     found = suffix_dedup.remove_repeats(docs).drop("kept").collect()
-    assert sorted(map(tuple, found)) == sorted(expected)
+    assert sorted(map(tuple, found)) == removed_plainly(docs)
     assert suffix_dedup.remove_repeats(nothing).count() == 0
 
 
+@pytest.mark.parametrize("crowded", [3, 2000])
+def test_common_phrases_in_different_surroundings(spark, monkeypatch, crowded):
+    """A phrase of 38 bytes stands in a third of all documents; some share what is around it, too."""
+    monkeypatch.setattr(suffix_dedup, "CROWDED", crowded)
+    monkeypatch.setattr(suffix_dedup, "HELD_STRETCHES", 500)
+    monkeypatch.setattr(suffix_dedup, "HELD_BYTES", 2000)
+    monkeypatch.setattr(suffix_dedup, "SHARD_BYTES", 9000)
+    chance = random.Random(3)
+    letters = lambda amount: "".join(chance.choices("abcdefg ", k=amount))
+    around = [letters(15) for _ in range(6)]
+    rows = []
+    for number in range(300):
+        phrase = f"{chance.choice([*around, letters(15)])}this phrase stands in very many texts.{chance.choice([*around, letters(15)])}"
+        rows.append((number, letters(60) + (phrase if number % 3 == 0 else letters(70)) + letters(60)))
+    rows += [(301, rows[3][1]), (302, "x" + rows[3][1][5:]), (303, "é" * 200), (304, "é" * 90)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(4)
+    found = suffix_dedup.remove_repeats(docs).drop("kept").collect()
+    assert sorted(map(tuple, found)) == removed_plainly(docs)
+    assert 20 < sum(row.n_removed > 0 for row in found) < 200
+
+
 def test_quality_counts_and_outliers(spark, docs, nothing):
     rows = quality_rules.judge_quality(docs, least=5).collect()
     texts = dict(texts_of(docs))
@@ -286,6 +313,36 @@ def test_short_items_are_found_in_running_text(spark):
     assert found == {(1, 1.0, True), (2, 1.0, True), (3, 1.0, True)}
 
 
+def test_items_are_found_in_any_punctuation(spark):
+    item = "What is the capital of France?"
+    around = ['He asked: "{}"', "({})", "\u201c{}\u201d he said", "'{}', and so on", "Say \u00ab{}\u00bb.", "[{}] 5.", "so, {}!", "{}"]
+    texts = [(k, frame.format(text)) for k, (frame, text) in enumerate((f, t) for f in around for t in (item, item[:-1]))]
+    texts += [(99, "What is the price of bread in the capital?"), (98, "5.- (3.5) .5 a.b What is the capital, of 7, France?")]
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    found = decontamination.find_leaks(docs, spark.createDataFrame([(1, item)], "item_id long, text string")).collect()
+    assert {(row["doc_id"], row["same_values"]) for row in found} == {(k, True) for k in range(2 * len(around))}
+
+
+def test_shards_of_rows_with_maps(spark, docs):
+    rows = docs.withColumn("place", F.create_map("lang", "source")).filter("lang IS NOT NULL")
+    placed = sharding.assign_shards(rows, shards=3).select("row.doc_id", "shard", "slot").collect()
+    counts = Counter(row["shard"] for row in placed)
+    assert max(counts.values()) - min(counts.values()) <= 1
+    assert {(row["shard"], row["slot"]) for row in placed} == {(shard, slot) for shard in counts for slot in range(counts[shard])}
+
+
+def test_archived_pages_that_never_end(monkeypatch):
+    """Made-up cut-off pages take linear time, and a small body that unpacks to very much is marked unreadable."""
+    for part in ('"', "'", "<a ", "<a href=' ", "<title>", "<!", "<script ", "= "):
+        start = time.perf_counter()
+        made = warc.derived_records({}, f"HTTP/1.1 200 OK\r\n\r\n<p>text</p><a x={part * 20_000}".encode())
+        assert time.perf_counter() - start < 1 and made[1][1].startswith(b"text")
+    monkeypatch.setattr(warc, "MOST_UNPACKED", 100_000)
+    for name, body in (("gzip", gzip.compress(b"x" * 100_001)), ("br", pa.compress(b"x" * 100_001, codec="brotli", asbytes=True))):
+        made = warc.derived_records({}, f"HTTP/1.1 200 OK\r\nContent-Encoding: {name}\r\n\r\n".encode() + body)
+        assert len(made) == 1 and b"payload-unreadable: yes\r\n" in made[0][1]
+
+
 def test_archive_records_round_trip(spark):
     page = ("<html><head><title>A &amp; B</title><script>var x='<p>';</script></head><body><p>One <b>two</b></p>"
             "<!-- no --><div>three&nbsp;four</div><a href='/next?a=1&amp;b=2'>more</a></body></html>")
