@@ -5,15 +5,17 @@ document with a smaller id. Equal strings must meet in one suffix array, so text
 cut at anchors: the k-gram with the smallest hash in every string of that length.
 Equal strings have equal anchors.
 
-1. Anchors that occur once cannot belong to a repeated string. Their hashes are
-   compared first, four bytes an anchor, and only texts around shared anchors go on.
-2. Stretches around shared anchors are dealt to shards by anchor. Each shard sorts
-   its suffixes by induced sorting, computes the permuted common prefixes, and finds
-   for every string the smallest document that holds it.
+1. An anchor and the strings that start around it make a stretch of text. Hashes of
+   anchors and whole stretches are compared first. Anchors that occur once cannot belong
+   to a repeated string, and of equal stretches all but the first document's are removed
+   whole, so copies and shared passages need no sorting.
+2. The different stretches around a shared anchor are dealt to shards by anchor. Each
+   shard sorts its suffixes by induced sorting, computes the permuted common prefixes,
+   and finds for every string the smallest document that holds it.
 3. The repeated strings of a document are merged, cut out, and counted.
 
-Copies within one portion of a task are settled there, and one of them stands for all,
-so a passage that a third of all documents share sends one row per portion.
+An anchor that very many different stretches share, such as a common phrase, is split:
+the strings around it are dealt one by one, by a hash of their own.
 """
 
 from __future__ import annotations
@@ -27,12 +29,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .arrays import mixed, pieces, text_bytes
+from .common import stored
 
 #: Bytes of an anchor. Shorter ones meet by chance more often, longer ones lie closer together.
 ANCHOR = 20
 #: Text bytes that one shard answers for, and bytes that it sorts at once.
-SHARD_BYTES = 16 << 20
+SHARD_BYTES = 32 << 20
 SORT_BYTES = 3 << 20
+#: Stretches, and bytes of them, that a task holds before it deals them to the shards.
+HELD_STRETCHES = 3_000_000
+HELD_BYTES = 64 << 20
+#: Different stretches around one anchor beyond which its strings are dealt one by one.
+CROWDED = 2_000
 
 # ---------------------------------------------------------------- suffix arrays
 
@@ -229,6 +237,16 @@ def anchors(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndar
     return first[keep], end[keep], least[first[keep]]
 
 
+def stretch_hashes(data: np.ndarray, first: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of every stretch [first, end) from sums over the whole text."""
+    base = 0xD6E8FEB86659FD93
+    powers, inverse = (np.cumprod(np.append(np.uint64(1), np.full(len(data), factor, np.uint64)))
+                       for factor in (base, pow(base, -1, 1 << 64)))
+    letters = mixed(np.arange(1, 257, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
+    sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(letters[data] * powers[:-1])))
+    return mixed((sums[end] - sums[first]) * inverse[first] + (end - first).astype(np.uint64))
+
+
 def _slices(keys: np.ndarray, amount: int) -> tuple[np.ndarray, np.ndarray]:
     """Order by key and the boundaries of `amount` keys in it."""
     order = np.argsort(keys, kind="stable")
@@ -248,7 +266,36 @@ def _restored(data: bytes) -> np.ndarray:
     return np.cumsum(np.ascontiguousarray(planes.reshape(8, amount).T).view(np.int64).ravel())
 
 
-_FOUND = "doc long, runs binary"
+# What is known about the strings that start in a run: that they repeat, or that they have to be sorted, by
+# anchor or, around a crowded anchor, one by one.
+REPEATED, BY_ANCHOR, BY_STRING = 0, 1, 2
+
+_RUNS = "bucket long, kind int, docs binary, firsts binary, ends binary"
+_NAMES = ["bucket", "kind", "docs", "firsts", "ends"]
+
+
+def _bundled(kind: int, docs: np.ndarray, first: np.ndarray, end: np.ndarray, buckets: int) -> pa.RecordBatch:
+    """Runs [first, end) of documents in one row per bucket of documents."""
+    order, edges = _slices(docs % buckets, buckets)
+    used = np.flatnonzero(np.diff(edges))
+    columns = [[_squeezed(values[order[edges[k]:edges[k + 1]]]) for k in used] for values in (docs, first, end)]
+    return pa.RecordBatch.from_arrays(
+        [pa.array(used, pa.int64()), pa.array([kind] * len(used), pa.int32()), *[pa.array(c, pa.binary()) for c in columns]], names=_NAMES)
+
+
+def _by_document(bundles: DataFrame) -> DataFrame:
+    """(doc, kind, runs) from bundles: one row per document and kind."""
+    def gather(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found: dict[int, list[tuple[np.ndarray, ...]]] = {}
+        for batch in batches:
+            for kind, *packed in zip(*(batch.column(name).to_pylist() for name in _NAMES[1:]), strict=True):
+                found.setdefault(kind, []).append(tuple(map(_restored, packed)))
+        for kind, parts in found.items():
+            rows = _per_document(*(np.concatenate(column) for column in zip(*parts, strict=True)))
+            yield pa.RecordBatch.from_arrays(
+                [rows.column("doc"), pa.array([kind] * len(rows), pa.int32()), rows.column("runs")], names=["doc", "kind", "runs"])
+
+    return bundles.groupBy("bucket").applyInArrow(gather, "doc long, kind int, runs binary")
 
 
 def _per_document(docs: np.ndarray, first: np.ndarray, end: np.ndarray) -> pa.RecordBatch:
@@ -275,118 +322,110 @@ def _covered(runs: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
     return runs[new, 0], reach[np.append(np.flatnonzero(new)[1:], len(runs)) - 1]
 
 
-def _shared_anchors(texts: DataFrame, length: int, shards: int) -> DataFrame:
-    """(doc, runs) around anchors that occur twice or more."""
+def _compared(texts: DataFrame, length: int, shards: int) -> DataFrame:
+    """Bundles of runs around shared anchors, each known to repeat or to be sorted."""
+    names = ["shard", "anchors", "stretches", "docs", "firsts", "sizes"]
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def deal(held: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
+            hashes, stretches, docs, first, size = (np.concatenate(column) for column in zip(*held, strict=True))
+            order, edges = _slices(((hashes & np.uint64(0xFFFFFFFF)) % np.uint64(shards)).astype(np.int64), shards)
+            short = (hashes >> np.uint64(32)).astype(np.uint32)
+            used = np.flatnonzero(np.diff(edges))
+            cut = [order[edges[k]:edges[k + 1]] for k in used]
+            return pa.RecordBatch.from_arrays([
+                pa.array(used, pa.int64()), *[pa.array([values[c].tobytes() for c in cut], pa.binary()) for values in (short, stretches)],
+                *[pa.array([_squeezed(values[c]) for c in cut], pa.binary()) for values in (docs, first, size)]], names=names)
+
+        held, amount = [], 0
         for rows, data, offsets in pieces(batches):
-            first, _, hashes = anchors(data, offsets, length)
+            first, end, hashes = anchors(data, offsets, length)
             text = np.searchsorted(offsets, first, "right") - 1
-            docs, own = rows.column("doc").to_numpy()[text], first - offsets[text]
-            shard = ((hashes & np.uint64(0xFFFFFFFF)) % np.uint64(shards)).astype(np.int64)
-            order, inverse, amount = np.unique(hashes, return_inverse=True, return_counts=True)
-            # Repeated here: known to be shared. One of them still tells the other portions.
-            known = amount[inverse] > 1
-            told = np.zeros(len(first), bool)
-            told[np.unique(inverse, return_index=True)[1]] = True
-            for flag, pick in ((True, known), (False, told)):
-                where = docs[pick] % shards if flag else shard[pick]
-                by, edges = _slices(where, shards)
-                short, doc, start = (hashes[pick][by] >> np.uint64(32)).astype(np.uint32), docs[pick][by], own[pick][by]
-                used = np.flatnonzero(np.diff(edges))
-                cut = [slice(edges[k], edges[k + 1]) for k in used]
-                yield pa.RecordBatch.from_arrays([
-                    pa.array(used, pa.int64()), pa.array([flag] * len(used), pa.bool_()),
-                    pa.array([b"" if flag else short[c].tobytes() for c in cut], pa.binary()),
-                    pa.array([_squeezed(doc[c]) for c in cut], pa.binary()),
-                    pa.array([_squeezed(start[c]) for c in cut], pa.binary())], names=names)
+            held.append((hashes, stretch_hashes(data, first, end + length - 1), rows.column("doc").to_numpy()[text],
+                         (first - offsets[text]).astype(np.int32), (end - first).astype(np.int32)))
+            amount += len(first)
+            if amount >= HELD_STRETCHES:
+                yield deal(held)
+                held, amount = [], 0
+        if amount:
+            yield deal(held)
 
     def meet(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        docs, starts, hashes = [], [], []
+        parts = []
         for batch in batches:
-            for known, short, doc, start in zip(*(batch.column(n).to_pylist() for n in names[1:]), strict=True):
-                doc, start = _restored(doc), _restored(start)
-                if known:
-                    yield _per_document(doc, start, start + 1)
-                else:
-                    docs.append(doc)
-                    starts.append(start.astype(np.int32))
-                    hashes.append(np.frombuffer(short, np.uint32))
-        if docs:
-            short = np.concatenate(hashes)
-            order = np.argsort(short, kind="stable")
-            same = short[order][1:] == short[order][:-1]
-            twice = order[np.append(same, False) | np.concatenate(([False], same))]
-            start = np.concatenate(starts)[twice]
-            yield _per_document(np.concatenate(docs)[twice], start, start + 1)
-
-    names = ["shard", "known", "hashes", "docs", "starts"]
-    kind = "shard long, known boolean, hashes binary, docs binary, starts binary"
-    return texts.mapInArrow(send, kind).groupBy("shard").applyInArrow(meet, _FOUND)
-
-
-def _repeated(marked: DataFrame, length: int, shards: int) -> DataFrame:
-    """(doc, runs of starts of repeated strings), from texts with the `runs` around their shared anchors."""
+            for short, stretch, *packed in zip(*(batch.column(name).to_pylist() for name in names[1:]), strict=True):
+                parts.append((np.frombuffer(short, np.uint32), np.frombuffer(stretch, np.uint64), *map(_restored, packed)))
+        anchor, stretch, docs, first, size = (np.concatenate(column) for column in zip(*parts, strict=True))
+        order = np.lexsort((docs, stretch, anchor))
+        anchor, stretch, docs = anchor[order], stretch[order], docs[order]
+        new_anchor = np.concatenate(([True], anchor[1:] != anchor[:-1]))
+        new = new_anchor | np.concatenate(([True], stretch[1:] != stretch[:-1]))
+        repeats = docs > docs[np.flatnonzero(new)][np.cumsum(new) - 1]
+        different = np.add.reduceat(new.astype(np.int64), np.flatnonzero(new_anchor))[np.cumsum(new_anchor) - 1]
+        for kind, pick in ((REPEATED, repeats), (BY_ANCHOR, ~repeats & (different > 1) & (different <= CROWDED)),
+                           (BY_STRING, ~repeats & (different > CROWDED))):
+            if pick.any():
+                own = first[order[pick]]
+                yield _bundled(kind, docs[pick], own, own + size[order[pick]], shards)
+
+    kind = "shard long, anchors binary, stretches binary, docs binary, firsts binary, sizes binary"
+    return texts.mapInArrow(send, kind).groupBy("shard").applyInArrow(meet, _RUNS)
+
+
+def _sorted_out(marked: DataFrame, length: int, shards: int) -> DataFrame:
+    """Bundles of runs that repeat, from texts with the runs to sort `by_anchor` and `by_string`."""
+    names = ["shard", "docs", "starts", "bins", "segments"]
+
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, data, offsets in pieces(batches):
-            first, end, hashes = anchors(data, offsets, length)
-            text = np.searchsorted(offsets, first, "right") - 1
-            wanted = np.zeros(len(data) + 1, bool)
-            for k, parts in enumerate(rows.column("runs").to_pylist()):
-                for a, b in _pairs(parts).tolist():
-                    wanted[offsets[k] + a:offsets[k] + b] = True
-            pick = wanted[first]
-            first, end, hashes, text = first[pick], end[pick], hashes[pick], text[pick]
-            docs, raw = rows.column("doc").to_numpy()[text], data.tobytes()
-            segments = [raw[a:b] for a, b in zip(first.tolist(), (end + length - 1).tolist(), strict=True)]
-            sent, settled = settle_copies(segments, docs.tolist())
-            shard = (hashes % np.uint64(shards)).astype(np.int64)
-            groups: dict[int, list[int]] = {}
-            for k in sent:
-                groups.setdefault(int(shard[k]), []).append(k)
-            own = first - offsets[text]
-            for number, members in groups.items():
+        def deal(held: list[tuple], segments: list[bytes]) -> Iterator[pa.RecordBatch]:
+            hashes, docs, own = (np.concatenate(column) for column in zip(*held, strict=True))
+            order, edges = _slices((hashes % np.uint64(shards)).astype(np.int64), shards)
+            for k in np.flatnonzero(np.diff(edges)).tolist():
+                members = order[edges[k]:edges[k + 1]]
                 yield pa.RecordBatch.from_arrays([
-                    pa.array([number]), pa.array([docs[members].astype(np.int64).tobytes()], pa.binary()),
-                    pa.array([own[members].astype(np.int64).tobytes()], pa.binary()),
+                    pa.array([k]), pa.array([_squeezed(docs[members])], pa.binary()), pa.array([_squeezed(own[members])], pa.binary()),
                     pa.array([(hashes[members] >> np.uint64(32)).astype(np.uint32).tobytes()], pa.binary()),
-                    pa.array([_zipped(b"\xff".join(segments[k] for k in members))], pa.binary())], names=names)
-            if settled:
-                found = _per_document(docs[settled], own[settled], own[settled] + (end - first)[settled])
-                doc = found.column("doc").to_numpy()
-                yield pa.RecordBatch.from_arrays([
-                    pa.array(-1 - doc % shards), pa.array([d.tobytes() for d in doc], pa.binary()),
-                    found.column("runs"), *[pa.nulls(len(found), pa.binary())] * 2], names=names)
+                    pa.array([_zipped(b"\xff".join([segments[m] for m in members.tolist()]))], pa.binary())], names=names)
+
+        held, segments, amount = [], [], 0
+        for rows, data, offsets in pieces(batches):
+            first, end, hashes = anchors(data, offsets, length)
+            kinds = np.zeros(len(data) + 1, np.int8)
+            for kind, column in ((BY_ANCHOR, "by_anchor"), (BY_STRING, "by_string")):
+                for start, runs in zip(offsets.tolist(), rows.column(column), strict=False):
+                    for a, b in _pairs([runs.as_py()] if runs.is_valid else []).tolist():
+                        kinds[start + a:start + b] = kind
+            single = np.flatnonzero(kinds == BY_STRING)
+            pick = kinds[first] == BY_ANCHOR
+            hashes = np.concatenate((hashes[pick], stretch_hashes(data, single, single + length)))
+            first, end = np.concatenate((first[pick], single)), np.concatenate((end[pick], single + 1)) + length - 1
+            text, raw = np.searchsorted(offsets, first, "right") - 1, data.tobytes()
+            held.append((hashes, rows.column("doc").to_numpy()[text], first - offsets[text]))
+            segments += [raw[a:b] for a, b in zip(first.tolist(), end.tolist(), strict=True)]
+            amount += int((end - first).sum())
+            if amount >= HELD_BYTES:
+                yield from deal(held, segments)
+                held, segments, amount = [], [], 0
+        if amount:
+            yield from deal(held, segments)
 
     def sort(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         docs, starts, bins, segments = [], [], [], []
         for batch in batches:
-            if key[0].as_py() < 0:  # settled before
-                owner = np.frombuffer(b"".join(batch.column("docs").to_pylist()), np.int64)
-                yield pa.RecordBatch.from_arrays([pa.array(owner), batch.column("starts")], names=["doc", "runs"])
-                continue
-            docs += batch.column("docs").to_pylist()
-            starts += batch.column("starts").to_pylist()
+            docs += map(_restored, batch.column("docs").to_pylist())
+            starts += map(_restored, batch.column("starts").to_pylist())
             bins += batch.column("bins").to_pylist()
             for joined in batch.column("segments"):
                 segments += _unzipped(joined.as_py()).split(b"\xff")
-        if not segments:
-            return
-        owners, own = np.frombuffer(b"".join(docs), np.int64), np.frombuffer(b"".join(starts), np.int64)
-        anchor = np.frombuffer(b"".join(bins), np.uint32)
+        owners, own, anchor = np.concatenate(docs), np.concatenate(starts), np.frombuffer(b"".join(bins), np.uint32)
         first, settled = settle_copies(segments, owners.tolist())
-        if settled:
-            amount = np.array([len(segments[k]) - length + 1 for k in settled])
-            yield _per_document(owners[settled], own[settled], own[settled] + amount)
+        found = [(owners[settled], own[settled], own[settled] + np.array([len(segments[k]) - length + 1 for k in settled], np.int64))]
         # Equal strings have equal anchors, so anchors are sorted in portions, and one stretch alone cannot repeat.
         first = np.array(first)[np.argsort(anchor[first], kind="stable")]
         edges = np.flatnonzero(np.concatenate(([True], anchor[first][1:] != anchor[first][:-1], [True])))
-        several = np.repeat(np.diff(edges) > 1, np.diff(edges))
-        first = first[several]
-        if not len(first):
-            return
+        first = first[np.repeat(np.diff(edges) > 1, np.diff(edges))]
         portion = np.cumsum([len(segments[k]) for k in first]) // SORT_BYTES
-        closes = np.append(anchor[first][1:] != anchor[first][:-1], True)
+        closes = np.append(anchor[first][1:] != anchor[first][:-1], True)[:len(first)]
         cuts, reached = [0], 0
         for k in np.flatnonzero(closes).tolist():
             if portion[k] > reached or k == len(first) - 1:
@@ -395,13 +434,12 @@ def _repeated(marked: DataFrame, length: int, shards: int) -> DataFrame:
         for a, b in zip(cuts[:-1], cuts[1:], strict=True):
             part = first[a:b]
             segment, offset = repeated_starts([segments[k] for k in part], owners[part], length)
-            if len(segment):
-                start = own[part][segment] + offset
-                yield _per_document(owners[part][segment], start, start + 1)
+            start = own[part][segment] + offset
+            found.append((owners[part][segment], start, start + 1))
+        yield _bundled(REPEATED, *(np.concatenate(column) for column in zip(*found, strict=True)), shards)
 
-    names = ["shard", "docs", "starts", "bins", "segments"]
     kind = "shard long, docs binary, starts binary, bins binary, segments binary"
-    return marked.mapInArrow(send, kind).groupBy("shard").applyInArrow(sort, _FOUND)
+    return marked.mapInArrow(send, kind).groupBy("shard").applyInArrow(sort, _RUNS)
 
 
 def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
@@ -417,12 +455,13 @@ def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     shards = max(8, -(-size // SHARD_BYTES))
 
-    def with_runs(found: DataFrame) -> DataFrame:
-        return rows.join(found.groupBy("doc").agg(F.collect_list("runs").alias("runs")), "doc", "left")
-
+    compared = stored(_by_document(_compared(rows, length, shards)))
+    to_sort = compared.filter(F.col("kind") != REPEATED).groupBy("doc").agg(*[
+        F.max(F.when(F.col("kind") == kind, F.col("runs"))).alias(name)
+        for kind, name in ((BY_ANCHOR, "by_anchor"), (BY_STRING, "by_string"))])
     # Both joins deal the texts out by document, which Spark does once.
-    near = with_runs(_shared_anchors(rows, length, shards)).filter("runs IS NOT NULL")
-    repeated = _repeated(near, length, shards)
+    repeated = _by_document(_sorted_out(rows.join(to_sort, "doc"), length, shards))
+    found = compared.filter(F.col("kind") == REPEATED).union(repeated).groupBy("doc").agg(F.collect_list("runs").alias("runs"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -445,7 +484,7 @@ def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
                 [batch.column("doc"), *[pa.array(c, kind) for c, kind in zip(columns, kinds, strict=True)]],
                 names=["doc", "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept"])
 
-    done = with_runs(repeated).mapInArrow(
+    done = rows.join(found, "doc", "left").mapInArrow(
         cut, "doc long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary")
     return done.select(
         F.when(F.col("doc") != -(1 << 63), F.col("doc")).alias("doc_id"), "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept")
