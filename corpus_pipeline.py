@@ -9,6 +9,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stockrecon.llm import decontamination, language, mixing, sharding, simhash
 from stockrecon.llm.common import checkpoint_folder, read
@@ -35,8 +36,9 @@ def target_mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every document in one of eight shards of equal row counts."""
-    return sharding.assign_shards(docs).select("row.*", "shard", "slot")
+    """Place every document in one of eight shards of equal row counts; `shard` and `slot` replace columns of that name."""
+    kept = [F.col("row")[name].alias(name) for name in docs.columns if name.lower() not in ("shard", "slot")]
+    return sharding.assign_shards(docs).select(*kept, "shard", "slot")
 
 
 STAGES = [
