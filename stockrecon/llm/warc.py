@@ -40,13 +40,14 @@ _CHUNK = re.compile(rb"([0-9a-fA-F]+)[ \t]*(?:;[^\r\n]*)?\r\n")
 _CHARSET = re.compile(r"charset\s*=\s*[\"']?([\w.:-]+)", re.IGNORECASE)
 
 
-def plain_text(page: str) -> str:
-    """The readable text of an HTML page, one line per block element, without its title."""
-    def piece(match: re.Match) -> str:
-        name = (match[2] or "").lower().lstrip("/")
-        return "\n" if name and name not in INLINE else ""
-
-    text = html.unescape(_TOKEN.sub(piece, page))
+def plain_text(page: str, tokens: list[re.Match]) -> str:
+    """The readable text of an HTML page between its tokens, one line per block element, without its title."""
+    parts, at = [], 0
+    for token in tokens:
+        name = token[2]
+        parts += page[at:token.start()], "\n" if name and name.lower().lstrip("/") not in INLINE else ""
+        at = token.end()
+    text = html.unescape("".join([*parts, page[at:]]))
     lines = (" ".join(line.split()) for line in text.split("\n"))
     return "\n".join(line for line in lines if line)
 
@@ -170,7 +171,7 @@ def derived_records(headers: dict[str, str], block: bytes) -> list[tuple[dict[st
     lines = (f"{name}: {' '.join(value.split())}\r\n" for name, value in fields if value)
     out = [record("metadata", "application/warc-fields", "".join(lines).encode("utf-8", "replace"))]
     if is_text:
-        text = page if content_type.lower().startswith("text/plain") else plain_text(page)
+        text = page if content_type.lower().startswith("text/plain") else plain_text(page, tokens)
         out.append(record("conversion", "text/plain; charset=utf-8", text.encode("utf-8", "replace")))
     return out
 
