@@ -100,7 +100,7 @@ def ledger_changes(spark: SparkSession, root: str) -> DataFrame:
     """Rows that a current-rule finalize run changes, from the versions before and after it."""
     store = loaded_store(spark, root, "changes")
     result = accepted(finalize(store))
-    return _ledger_changes(store.read(result.base_version), result.ledger)
+    return _ledger_changes(*store.differing(result.base_version, store.latest_version()))
 
 
 def repair_ledger_run(spark: SparkSession, root: str) -> DataFrame:

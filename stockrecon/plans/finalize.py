@@ -162,7 +162,7 @@ def finalize(
         if policy in OLDER_POLICIES:
             write_audit(store, skips, run_id, run_ts, "finalize", policy, "skipped")
         return result(EMPTY, verification=verify_finalization(ledger, plan))
-    kept, part = store.split(base, touched)
+    kept, part = store.split(base, touched, open_lines=True)
     _, specs, written = store.write_changed(apply_finalize(part, plan), kept, run_id)
     verification = store.stage(verify_finalization(written, plan), run_id, "verification")
     failures = verification.where(F.col("status") != "ok").count()

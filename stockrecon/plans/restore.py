@@ -29,16 +29,13 @@ def _count(df: DataFrame, alias: str) -> DataFrame:
 
 def restore_report(store: SnapshotStore, version: int) -> DataFrame:
     """Per table: rows now and in ``version``, and whole rows only in each."""
-    now_specs = store.marker(store.latest_version())["tables"]
-    then_specs = store.marker(version)["tables"]
+    latest = store.latest_version()
+    now, then = store.read(latest), store.read(version)
+    only_now, only_then = store.differing(latest, version)
     parts = []
     for name in LEDGER_TABLES:
-        now_spec, then_spec = now_specs[name], then_specs[name]
-        shared = set(now_spec["paths"]) & set(then_spec["paths"])
-        now_all = store.read_table(now_spec, name)
-        then_all = store.read_table(then_spec, name)
-        now_diff = store.read_table(now_spec, name, [p for p in now_spec["paths"] if p not in shared])
-        then_diff = store.read_table(then_spec, name, [p for p in then_spec["paths"] if p not in shared])
+        now_all, then_all = now.table(name), then.table(name)
+        now_diff, then_diff = only_now.table(name), only_then.table(name)
         then_diff = then_diff.select(*now_diff.columns) if set(then_diff.columns) == set(now_diff.columns) else then_diff
         row = side_by_side(
             _count(now_all, "current_rows"),

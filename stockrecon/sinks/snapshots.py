@@ -10,7 +10,9 @@ Layout under ``root``::
     quarantine/<run_id>/                rows set aside on load
     set_aside/<dir>.json                partial writes a restart set aside
 
-Tables are stored in ranges of their key (``key div range_width``). A run
+Tables are stored in ranges of their key (``key div range_width``), and finalized
+lines in folders of their own (``key_range=<n>-closed``), because finalizing changes
+open lines only and a mature ledger holds far more closed ones. A run
 rewrites only the ranges that hold planned rows, into a fresh data folder no
 reader follows, and the next version's marker names those new range folders
 plus the base version's folders for every untouched range. So a run's write
@@ -41,7 +43,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from stockrecon.model import KEYS, LEDGER_TABLES, Ledger
+from stockrecon.functions.predicates import is_finalized
+from stockrecon.model import KEYS, LEDGER_TABLES, LINES, Ledger
 from stockrecon.sinks.fs import FileSystemView
 from stockrecon.sources.files import conform
 
@@ -49,7 +52,8 @@ RANGE_COLUMN = "key_range"
 AUDIT_SCHEMA = (
     "run_id string, run_ts timestamp, mode string, policy string, step int, table_name string, action string, "
     "row_key bigint, line_id bigint, outcome string, reason string")
-_RANGE_DIR = re.compile(rf"/{RANGE_COLUMN}=(-?\d+)$")
+_CLOSED = "-closed"
+_RANGE_DIR = re.compile(rf"/{RANGE_COLUMN}=(-?\d+)(?:{_CLOSED})?$")
 
 
 class StalePublishError(RuntimeError):
@@ -128,6 +132,14 @@ class SnapshotStore:
     def read_spec(self, specs: dict) -> Ledger:
         return Ledger(*(self.read_table(specs[t], t) for t in LEDGER_TABLES))
 
+    def differing(self, one: int, other: int) -> tuple[Ledger, Ledger]:
+        """Two versions without the folders that both name, whose rows are the same."""
+        specs = self.marker(one)["tables"], self.marker(other)["tables"]
+        shared = {t: set(specs[0][t]["paths"]) & set(specs[1][t]["paths"]) for t in LEDGER_TABLES}
+        return tuple(
+            Ledger(*(self.read_table(spec[t], t, [p for p in spec[t]["paths"] if p not in shared[t]]) for t in LEDGER_TABLES))
+            for spec in specs)
+
     # -- writes ----------------------------------------------------------------
     def new_dir_name(self, run_id: str) -> str:
         return f"{run_id}-{uuid.uuid4().hex[:8]}"
@@ -141,7 +153,10 @@ class SnapshotStore:
         """
         base = f"{self.data_dir(name)}/{table}"
         cols = df.columns
-        ranged = df.withColumn(RANGE_COLUMN, self.key_range(table))
+        part = self.key_range(table).cast("string")
+        if table == LINES:
+            part = F.concat(part, F.when(is_finalized(), _CLOSED).otherwise(""))
+        ranged = df.withColumn(RANGE_COLUMN, part)
         ranged.hint("rebalance", RANGE_COLUMN).write.mode("errorifexists").partitionBy(RANGE_COLUMN).parquet(base)
         folders = [n for n in self.fs.list_names(base) if n.startswith(f"{RANGE_COLUMN}=")]
         return {"paths": [f"{base}/{n}" for n in folders], "schema": df.select(*cols).schema.json()}
@@ -210,10 +225,11 @@ class SnapshotStore:
         rows = keys.where(F.col(key).isNotNull()).select(self.key_range(table, key).alias("r")).distinct().collect()
         return {int(r["r"]) for r in rows}
 
-    def split(self, version: int, touched: dict[str, set[int]]) -> tuple[dict, Ledger]:
+    def split(self, version: int, touched: dict[str, set[int]], open_lines: bool = False) -> tuple[dict, Ledger]:
         """The untouched part of ``version`` and the touched part as a Ledger.
 
-        A table stored whole (not in ranges) counts as touched everywhere.
+        A table stored whole (not in ranges) counts as touched everywhere. With
+        ``open_lines`` the run changes no finalized line, so those are untouched.
         Returns ``(kept, touched_ledger)`` where ``kept[t]`` lists the range
         folders carried over unchanged.
         """
@@ -227,8 +243,9 @@ class SnapshotStore:
                 parts[t] = self.read_table(spec, t)
                 continue
             hit = touched.get(t, set())
-            kept[t] = [p for p in spec["paths"] if range_of(p) not in hit]
-            parts[t] = self.read_table(spec, t, [p for p in spec["paths"] if range_of(p) in hit])
+            rewritten = [p for p in spec["paths"] if range_of(p) in hit and not (open_lines and p.endswith(_CLOSED))]
+            kept[t] = [p for p in spec["paths"] if p not in set(rewritten)]
+            parts[t] = self.read_table(spec, t, rewritten)
         return kept, Ledger(*(parts[t] for t in LEDGER_TABLES))
 
     def write_changed(self, new_parts: Ledger, kept: dict, run_id: str) -> tuple[str, dict, Ledger]:

@@ -6,15 +6,18 @@ import pytest
 from pyspark.sql import functions as F
 
 from stockrecon.model import ITEMS, LINES, ORDERS
+from stockrecon.operators.compare import ledger_changes
 from stockrecon.operators.selections import finalize_candidates
 from stockrecon.plans import finalize as finalize_module
 from stockrecon.plans.finalize import apply_finalize, decide, finalize, plan_of
 from stockrecon.plans.load import load_ledger
+from stockrecon.plans.reopen import reopen
 from stockrecon.plans.restart import restart_finalize
 from stockrecon.plans.restore import restore_snapshot
 from stockrecon.session import new_work_dir
 from stockrecon.sinks.snapshots import SnapshotStore, StalePublishError
 from tests.conftest import data_dir
+from tests.ledger_rows import item, ledger, line, order, store_with
 
 
 @pytest.fixture()
@@ -253,3 +256,26 @@ def test_stopped_marker_write_leaves_the_store_readable(spark, store, monkeypatc
     result, partial = restart_finalize(store)
     assert result.status == "applied" and len(partial) == 1
     assert restart_finalize(store)[1] == []
+
+
+def test_finalize_writes_open_lines_only(spark):
+    """Finalized lines stay in the folders they are in, and a comparison of versions reads none of them."""
+    led = ledger(
+        spark, [order(1, "A", 90)],
+        [*[line(k, 1, None, 1, 5, 5) for k in range(90)], *[line(k, 1, k, 0, 5, 5) for k in range(90, 100)]],
+        [item(k, 0 if k < 93 else 5, 1) for k in range(90, 100)])
+    store = store_with(spark, led)
+    base = store.latest_version()
+    result = finalize(store)
+    assert result.status == "applied" and result.ledger.lines.count() == 100
+    before, after = (set(store.table_paths(version)[LINES]) for version in (base, result.version))
+    assert {path.rsplit("/", 1)[1] for path in before & after} == {"key_range=0-closed"}
+    assert {path.rsplit("/", 1)[1]: spark.read.parquet(path).count() for path in after - before} == {
+        "key_range=0": 7, "key_range=0-closed": 3}
+    older, newer = store.differing(base, result.version)
+    assert (older.lines.count(), newer.lines.count()) == (10, 10)
+    changes = ledger_changes(older, newer).collect()
+    assert sorted((r.table_name, r.row_key) for r in changes) == sorted(
+        [("po_lines", k) for k in (90, 91, 92)] + [("inventory_items", k) for k in (90, 91, 92)] + [("purchase_orders", 1)])
+    # Reopening takes finalized lines up again.
+    assert reopen(store).status == "empty"
