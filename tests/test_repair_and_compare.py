@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
+
+from pyspark.sql import functions as F
 
 from stockrecon.jobs.runs import audit_of
 from stockrecon.model import LINES, MOVEMENTS, RUN_LOG, struct_type
@@ -102,3 +105,25 @@ def test_waiting_time_of_received_lines(spark):
     ], struct_type(RUN_LOG))
     rows = {r.line_id: r.wait_seconds for r in finalization_lag(log, movements, lines).collect()}
     assert rows == {1: 3 * 3600, 2: None, 4: -3600}
+
+
+def test_day_of_full_receipt_matches_a_plain_running_total(spark):
+    chance = random.Random(8)
+    start = dt.datetime(2024, 3, 1, tzinfo=dt.timezone.utc)
+    receipts = [  # line 1 has a third of all receipts; returns make its total fall at times
+        (key, 1, chance.choice([1, 1, 2, 3, 4]), "RECEIVE", d(chance.randint(-3, 6)),
+         start + dt.timedelta(hours=chance.randint(0, 400)), start, None, None) for key in range(600)]
+    wanted = {1: d(150), 2: d(0), 3: d(90), 4: d(100_000)}
+    expected = {}
+    for line_id, quantity in wanted.items():
+        total = 0
+        for row in sorted((r for r in receipts if r[2] == line_id), key=lambda r: (r[5], r[0])):
+            total += row[4]
+            if total >= quantity:
+                expected[line_id] = row[5]
+                break
+    lines = spark.createDataFrame([line(k, 1, None, 0, q, q) for k, q in wanted.items()], struct_type(LINES))
+    found = finalization_lag(
+        spark.createDataFrame([], struct_type(RUN_LOG)), spark.createDataFrame(receipts, struct_type(MOVEMENTS)), lines)
+    seconds = found.select("line_id", F.unix_seconds("received_at").alias("at")).collect()
+    assert {row.line_id: row.at for row in seconds} == {k: int(t.timestamp()) for k, t in expected.items()}
