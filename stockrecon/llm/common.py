@@ -43,6 +43,21 @@ def small_side(df: DataFrame) -> DataFrame:
     return F.broadcast(df) if df.count() <= BROADCAST_ROWS else df
 
 
+def below_share(key: Column, share: Column) -> Column:
+    """Whether a 64-bit hash lies in the lowest `share` (0 to 1) of all hashes."""
+    return key / 2.0**64 + 0.5 <= share
+
+
+def first_by_hash(rows: DataFrame, key: str, number: int) -> DataFrame:
+    """The `number` rows with the lowest hashes in the column `key`.
+
+    A bound on the hash leaves about twice as many rows to sort, so what the tasks send
+    does not grow with their number.
+    """
+    share = (2.0 * number + 100) / max(rows.count(), 1)
+    return rows.filter(below_share(F.col(key), F.lit(share))).orderBy(*rows.columns).limit(number)
+
+
 def words(text: Column) -> Column:
     """The words of a text in order; none for null."""
     return F.array_remove(F.split(F.coalesce(text, F.lit("")), SPACE), "")

@@ -93,6 +93,37 @@ def _item_windows(benchmark: DataFrame) -> DataFrame:
         F.col("template").alias("item_template")))
 
 
+def _plain_words(text: Column) -> Column:
+    return F.transform(_words(text), F.lower)
+
+
+def short_leaks(texts: DataFrame, benchmark: DataFrame, shortest: int = 2) -> DataFrame | None:
+    """Pairs of (doc_id, text_key, text) and items too short for a template window; None without such items.
+
+    So few words leave no room for changed values: the document must hold all words of the
+    item in a row, in any letter case.
+    """
+    items = benchmark.filter(F.size(_words(template(F.col("text")))) < WINDOW).select(
+        "item_id", _plain_words(F.col("text")).alias("words")).filter(F.size("words") >= shortest).distinct()
+    lengths = sorted(row[0] for row in items.select(F.size("words")).distinct().collect())  # a few small numbers
+    if not lengths:
+        return None
+
+    def runs_of(n: int) -> Column:
+        starts = F.sequence(F.lit(1), F.size("tokens") - n + 1)
+        return F.when(F.size("tokens") >= n, F.transform(starts, lambda i: F.slice("tokens", i, n))).otherwise(
+            F.array().cast("array<array<string>>"))
+
+    runs = F.flatten(F.array(*[runs_of(n) for n in lengths]))
+    return (
+        texts.select("doc_id", "text_key", _plain_words(F.col("text")).alias("tokens"))
+        .select("doc_id", "text_key", F.explode_outer(runs).alias("words"))
+        .join(small_side(items), "words")
+        .select("doc_id", "text_key", "item_id", F.lit(1.0).alias("similarity"), F.lit(True).alias("same_values"))
+        .distinct()
+    )
+
+
 def find_leaks(docs: DataFrame, benchmark: DataFrame, least: float = 0.8) -> DataFrame:
     """Pairs (doc_id, text_key, item_id, similarity, same_values) of documents and the items they contain.
 
@@ -101,7 +132,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, least: float = 0.8) -> Dat
     `similarity` is the share of the item's distinct template windows that the
     document holds in consistent stretches, and at least `least`. `same_values`
     tells a plain copy from one with changed parameters. Null texts hold nothing.
-    Items under five words are not searched for, because they occur by chance.
+    Items of two to four words count where a document holds them word for word; a single
+    word is no passage and is never a leak.
     Repeated documents and repeated items are reported once for each id and text;
     `text_key`, a hash of the text, tells apart texts that share an id or have none.
     Extra columns are ignored. Empty tables give no rows.
@@ -133,7 +165,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, least: float = 0.8) -> Dat
              F.array_distinct(F.flatten(F.collect_set(slots))).alias("slots"))
         .filter(F.size("slots") == F.size(F.array_distinct(F.transform("slots", lambda x: x["item"]))))
     )
-    return (
+    leaks = (
         stretches.groupBy("doc_id", "text_key", "item_id")
         .agg(F.size(F.array_distinct(F.flatten(F.collect_list("hashes")))).alias("found"),
              F.min(F.forall("slots", lambda x: x["item"] == x["doc"])).alias("same_values"))
@@ -142,6 +174,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, least: float = 0.8) -> Dat
         .filter(F.col("similarity") >= least)
         .select("doc_id", "text_key", "item_id", "similarity", "same_values")
     )
+    short = short_leaks(texts, benchmark)
+    return leaks if short is None else leaks.unionByName(short)
 
 
 def without_leaks(docs: DataFrame, benchmark: DataFrame, least: float = 0.8) -> DataFrame:

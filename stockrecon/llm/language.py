@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from .arrays import summed
-from .common import packed, small_side, stored
+from .common import below_share, packed, small_side, stored
 
 #: Hashed n-gram features.
 FEATURES = 1 << 13
@@ -114,14 +114,17 @@ def fit_temperature(logits: np.ndarray, labels: np.ndarray, prior: np.ndarray, s
     return float(choices[int(np.argmin(losses))])
 
 
-def _sample(labelled: DataFrame, rows_per_language: int) -> DataFrame:
+def _sample(labelled: DataFrame, counts: DataFrame, rows_per_language: int) -> DataFrame:
     """(lang, key, text) of the rows of every language whose hashes come first, equal rows once.
 
-    The hashes are ranked without their texts, and every task passes on only its first ones.
+    The hashes are ranked without their texts. A bound on the hash, from the rows of each
+    language in `counts`, leaves about twice as many to rank, however large the language is.
     """
     keyed = labelled.select("lang", F.xxhash64("doc_id", "text").alias("key"), "text")
     place = F.row_number().over(Window.partitionBy("lang").orderBy("key"))
-    first = keyed.select("lang", "key").withColumn("place", place).filter(F.col("place") <= rows_per_language)
+    share = F.lit(2.0 * rows_per_language + 100) / F.col("count")
+    low = keyed.select("lang", "key").join(small_side(counts), "lang").filter(below_share(F.col("key"), share))
+    first = low.withColumn("place", place).filter(F.col("place") <= rows_per_language)
     first = stored(first.select("lang", "key").distinct())
     return keyed.join(small_side(first), ["lang", "key"]).dropDuplicates(["lang", "key"])
 
@@ -137,7 +140,8 @@ def train(labelled: DataFrame, rows_per_language: int = 400) -> LanguageModel:
     labelled = labelled.filter("text IS NOT NULL AND lang IS NOT NULL")
     seen, texts = document_frequencies(labelled)
     idf = (np.log((1 + texts) / (1 + seen)) + 1).astype(np.float32)
-    true_counts = {row["lang"]: row["count"] for row in labelled.groupBy("lang").count().collect()}
+    counts = stored(labelled.groupBy("lang").count())
+    true_counts = {row["lang"]: row["count"] for row in counts.collect()}
 
     def vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -149,7 +153,7 @@ def train(labelled: DataFrame, rows_per_language: int = 400) -> LanguageModel:
                 pa.array([f[p].astype(np.uint32).tobytes() for f, p in zip(found, places, strict=True)], pa.binary())],
                 names=["lang", "key", "grams", "counts"])
 
-    rows = sorted(_sample(labelled, rows_per_language).mapInArrow(
+    rows = sorted(_sample(labelled, counts, rows_per_language).mapInArrow(
         vectors, "lang string, key long, grams binary, counts binary").collect())
     languages = sorted(true_counts)
     if not rows:

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .arrays import pieces, summed, word_hashes
+from .common import first_by_hash
 
 #: Words share this many vectors by hash, so the table is bounded and every word counts.
 VECTORS = 1 << 14
@@ -140,10 +141,9 @@ def score_quality(docs: DataFrame, labels: DataFrame, sample_rows: int = 20_000)
     any label every score is 0.5. Repeated rows get equal scores. Extra columns are ignored.
     """
     vectors = word_vectors(docs)
-    chosen = (
-        labels.filter("doc_id IS NOT NULL AND quality IS NOT NULL").select("doc_id", "quality").distinct()
-        .orderBy(F.xxhash64("doc_id"), "doc_id", "quality").limit(sample_rows)
-    )
+    labelled = labels.filter("doc_id IS NOT NULL AND quality IS NOT NULL")
+    chosen = first_by_hash(
+        labelled.select(F.xxhash64("doc_id").alias("key"), "doc_id", "quality").distinct(), "key", sample_rows).drop("key")
     known = document_vectors(
         docs.join(F.broadcast(chosen), "doc_id"), vectors, ["doc_id", "quality"],
         lambda pooled: [pa.array([row.tobytes() for row in pooled], pa.binary())], "pooled binary")

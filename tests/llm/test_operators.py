@@ -30,6 +30,7 @@ from stockrecon.llm import (
     suffix_dedup,
     warc,
 )
+from stockrecon.llm.common import first_by_hash
 from tests.llm.rows import SCHEMA, documents, texts_of
 
 
@@ -233,6 +234,14 @@ def test_language_model_scores(docs, nothing):
     assert language_model.score_texts(nothing, F.lit(True)).count() == 0
 
 
+def test_samples_are_the_lowest_hashes(spark):
+    rows = spark.range(5000).select(F.xxhash64("id").alias("key"), "id").repartition(40)
+    expected = sorted(tuple(row) for row in rows.collect())
+    for number in (0, 1, 300, 4999, 6000):
+        assert [tuple(row) for row in first_by_hash(rows, "key", number).collect()] == expected[:number]
+    assert first_by_hash(rows.limit(0), "key", 5).count() == 0
+
+
 def test_likelihood_is_the_sum_over_all_state_paths():
     chance = np.random.default_rng(3)
     share = lambda *shape: (lambda x: x / x.sum(axis=-1, keepdims=True))(chance.uniform(0.1, 1, shape))
@@ -313,6 +322,19 @@ def test_short_items_are_found_in_running_text(spark):
     assert found == {(1, 1.0, True), (2, 1.0, True), (3, 1.0, True)}
 
 
+def test_items_below_a_window_count_word_for_word(spark):
+    items = {1: "Who wrote Hamlet?", 2: "Define entropy.", 3: "Yes", 4: "", 5: None, 6: "Is 7 prime?"}
+    texts = {1: "They asked: who wrote Hamlet? Nobody knew.", 2: "Who never wrote Hamlet", 3: "define\n(entropy)", 4: "Yes", 5: None,
+             6: "Is 8 prime?", 7: "hamlet", 8: "Is 7 prime? Who wrote Hamlet?"}
+    found = decontamination.find_leaks(
+        spark.createDataFrame([*texts.items(), (1, texts[1])], "doc_id long, text string"),
+        spark.createDataFrame([*items.items(), (1, items[1])], "item_id long, text string")).collect()
+    words = lambda text: f" {' '.join(re.findall(r'[a-z0-9]+', (text or '').lower()))} "
+    expected = [(d, i) for d, text in texts.items() for i, item in items.items()
+                if len(words(item).split()) > 1 and words(item) in words(text)]
+    assert sorted((row["doc_id"], row["item_id"]) for row in found) == sorted(expected)
+
+
 def test_items_are_found_in_any_punctuation(spark):
     item = "What is the capital of France?"
     around = ['He asked: "{}"', "({})", "\u201c{}\u201d he said", "'{}', and so on", "Say \u00ab{}\u00bb.", "[{}] 5.", "so, {}!", "{}"]
