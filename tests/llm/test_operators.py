@@ -226,11 +226,15 @@ def test_language_model_scores(docs, nothing):
     counts = Counter(token for text in learned for token in tokens(text))
     total, mass = sum(counts.values()), sum(counts.values()) + 0.1 * (len(counts) + 1)
     texts = dict(texts_of(docs))
-    for row in language_model.score_texts(docs, F.col("doc_id") % 5 != 0, states=2, rounds=1).collect():
+    training = F.col("doc_id") % 5 != 0
+    joined = language_model.score_texts(docs, training, states=2, rounds=2, known_words=7).collect()  # most words are joined
+    for row in language_model.score_texts(docs, training, states=2, rounds=1).collect() + joined:
         own = tokens(texts[row["doc_id"]])
         assert (row["n_tokens"], row["n_known"], row["train_tokens"]) == (len(own), sum(t in counts for t in own), total)
         assert row["base_score"] == pytest.approx(sum(math.log10((counts.get(t, 0) + 0.1) / mass) for t in own))
         assert row["score"] < 0
+    for row in language_model.score_texts(docs, training, states=1, rounds=1, known_words=7).collect():
+        assert row["score"] == pytest.approx(row["base_score"])  # one state is the unigram model
     assert language_model.score_texts(nothing, F.lit(True)).count() == 0
 
 
@@ -242,12 +246,16 @@ def test_samples_are_the_lowest_hashes(spark):
     assert first_by_hash(rows.limit(0), "key", 5).count() == 0
 
 
+def random_states(chance: np.random.Generator, states: int, symbols: int) -> language_model.MarkovModel:
+    share = lambda *shape: (lambda x: x / x.sum(axis=-1, keepdims=True))(chance.uniform(0.1, 1, shape))
+    return language_model.MarkovModel(share(states), share(states, states), share(states, symbols).T, share(states))
+
+
 def test_likelihood_is_the_sum_over_all_state_paths():
     chance = np.random.default_rng(3)
-    share = lambda *shape: (lambda x: x / x.sum(axis=-1, keepdims=True))(chance.uniform(0.1, 1, shape))
-    model = language_model.MarkovModel(share(3), share(3, 3), share(3, 6).T)
-    texts = [chance.integers(0, 6, n) for n in (1, 4, 150)]
-    found = language_model.likelihoods(model, np.concatenate(texts), np.cumsum([0, *map(len, texts)]))
+    model = random_states(chance, 3, 6)
+    texts = [chance.integers(0, 6, n) for n in (1, 4, 64, 65, 150)]
+    found = language_model.likelihoods(model, model.emits[np.concatenate(texts)].T, np.cumsum([0, *map(len, texts)]))
     for text, value in zip(texts, found, strict=True):
         forward = model.start * model.emits[text[0]]
         for symbol in text[1:]:
@@ -255,6 +263,25 @@ def test_likelihood_is_the_sum_over_all_state_paths():
         assert value == pytest.approx(math.log10(forward.sum()))
 
 
+def test_expected_counts_add_up_all_state_paths():
+    chance = np.random.default_rng(4)
+    model = random_states(chance, 2, 3)
+    texts = [chance.integers(0, 3, n) for n in (1, 2, 7, 9)]
+    start, moves, emits = np.zeros(2), np.zeros((2, 2)), np.zeros((3, 2))
+    for text in texts:
+        paths = list(itertools.product(range(2), repeat=len(text)))
+        weights = np.array([model.start[p[0]] * math.prod(model.moves[a, b] for a, b in itertools.pairwise(p))
+                            * math.prod(model.emits[w, k] for w, k in zip(text, p, strict=True)) for p in paths])
+        for path, weight in zip(paths, weights / weights.sum(), strict=True):
+            start[path[0]] += weight
+            for a, b in itertools.pairwise(path):
+                moves[a, b] += weight
+            for word, state in zip(text, path, strict=True):
+                emits[word, state] += weight
+    found = language_model.expected_counts(model, np.concatenate(texts), np.cumsum([0, *map(len, texts)]))
+    assert found == pytest.approx(np.concatenate([start, moves.ravel(), emits.ravel()]), rel=1e-4)
+
+
 def test_mix_meets_its_targets(spark, nothing):
     rows = [(k, source, " ".join(["w"] * (k % 9 + 1))) for k, source in enumerate(
         ["a"] * 300 + ["b"] * 300 + ["c"] * 30 + [None] * 200)]
