@@ -6,6 +6,9 @@
     python -m stockrecon store load     STORE --source ROOT [--copy]
     python -m stockrecon store finalize STORE [--policy P] [--order-id N] [--limit N] [--dry-run]
     python -m stockrecon store reopen   STORE [--line-id N] [--first-id N] [--dry-run]
+    python -m stockrecon store undo     STORE --source ROOT [--run-name NAME]
+    python -m stockrecon store repair   STORE
+    python -m stockrecon store resync   STORE [--dry-run]
     python -m stockrecon store restart  STORE [--policy P]
     python -m stockrecon store restore  STORE --version V [--dry-run]
     python -m stockrecon store versions STORE
@@ -14,7 +17,8 @@
 ``--set`` passes a parameter of the job, such as ``order_id=7`` to
 ``line_status``; a value is read as a Python literal if it is one, else as text.
 ``ROOT`` holds the tables as ``<ROOT>/<table>.parquet``; ``STORE`` is a
-snapshot store folder on storage every executor can reach. A job's result is
+snapshot store folder on storage every executor can reach. ``undo`` reads the
+run logs under ``--source``. A job's result is
 written as Parquet to ``--out`` when given, otherwise its first rows are
 shown. Store commands print the run's status and its summary.
 """
@@ -31,14 +35,19 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from stockrecon.jobs import ledger, movements, runlogs, runs
+from stockrecon.model import RUN_LOG
 from stockrecon.operators.checks import POLICIES, ZERO_PLACEHOLDER
 from stockrecon.operators.reports import planned_by_order
 from stockrecon.plans.finalize import finalize, summarize_run
 from stockrecon.plans.load import load_ledger
 from stockrecon.plans.reopen import reopen
+from stockrecon.plans.repair import repair
 from stockrecon.plans.restart import restart_finalize
 from stockrecon.plans.restore import restore_snapshot
+from stockrecon.plans.resync import resync_placeholders
+from stockrecon.plans.undo import undo_finalize
 from stockrecon.sinks.snapshots import SnapshotStore
+from stockrecon.sources.files import read_table
 
 _MODULES = (ledger, runs, movements, runlogs)
 _HELPERS = {"new_store", "loaded_store", "audit_of"}
@@ -70,7 +79,8 @@ def job_parameters(job: Callable, settings: list[str]) -> dict:
 
 def _store_parser() -> argparse.ArgumentParser:
     p = argparse.ArgumentParser(prog="stockrecon store")
-    p.add_argument("command", choices=["load", "finalize", "reopen", "restart", "restore", "versions", "audit"])
+    p.add_argument("command", choices=[
+        "load", "finalize", "reopen", "undo", "repair", "resync", "restart", "restore", "versions", "audit"])
     p.add_argument("store")
     p.add_argument("--source")
     p.add_argument("--copy", action="store_true", help="copy the source instead of registering it in place")
@@ -81,6 +91,7 @@ def _store_parser() -> argparse.ArgumentParser:
     p.add_argument("--limit", type=int)
     p.add_argument("--version", type=int)
     p.add_argument("--run-id")
+    p.add_argument("--run-name")
     p.add_argument("--dry-run", action="store_true")
     p.add_argument("--show", type=int, default=20)
     return p
@@ -95,6 +106,15 @@ def store_command(spark: SparkSession, argv: list[str]) -> None:
         version, report = load_ledger(spark, a.source, store, copy=a.copy)
         print(f"published version {version}")
         report.show(truncate=False)
+    elif a.command in ("undo", "repair", "resync"):
+        if a.command == "undo":
+            if not a.source:
+                raise SystemExit("undo needs --source ROOT")
+            result = undo_finalize(store, read_table(spark, a.source, RUN_LOG), a.run_name)
+        else:
+            result = repair(store) if a.command == "repair" else resync_placeholders(store, a.dry_run)
+        print(f"run {result.run_id}: {result.status}, base {result.base_version}, version {result.version}")
+        result.changes.groupBy("table_name", "action").count().show(truncate=False)
     elif a.command in ("finalize", "reopen", "restart"):
         if a.command == "finalize":
             result = finalize(store, a.policy, a.order_id, a.limit, a.dry_run)

@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stockrecon.model import LINES, MOVEMENTS, RUN_LOG
-from stockrecon.operators import logs
+from stockrecon.model import LINES, MOVEMENTS, ORDERS, RUN_LOG
+from stockrecon.operators import history, logs
 from stockrecon.session import new_work_dir
 from stockrecon.sources.files import read_ledger, read_table
 from stockrecon.sources.runlog import dedupe_run_log, parse_run_log
@@ -36,3 +36,13 @@ def verify_logged_finalizations(spark: SparkSession, root: str) -> DataFrame:
 
 def finalization_lag(spark: SparkSession, root: str) -> DataFrame:
     return logs.finalization_lag(*(read_table(spark, root, t) for t in (RUN_LOG, MOVEMENTS, LINES)))
+
+
+def early_finalization_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Lines that earlier runs finalized too early, what was missing then and what has come since."""
+    return history.early_finalization_audit(*(read_table(spark, root, t) for t in (RUN_LOG, LINES, MOVEMENTS)))
+
+
+def line_history(spark: SparkSession, root: str, line_id: int | None = None) -> DataFrame:
+    """All events of every order line in time order, or of one line."""
+    return history.line_history(*(read_table(spark, root, t) for t in (ORDERS, LINES, MOVEMENTS, RUN_LOG)), line_id)

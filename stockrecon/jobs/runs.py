@@ -19,6 +19,7 @@ from stockrecon.plans.finalize import decision_outcome, finalize, outcome_by_ord
 from stockrecon.plans.repair import repair
 from stockrecon.plans.runs import REJECTED, RunResult
 from stockrecon.plans.load import load_ledger as _load_ledger
+from stockrecon.plans.resync import resync_placeholders
 from stockrecon.plans.undo import undo_finalize, undo_outcome
 from stockrecon.session import ensure_checkpoint_dir, new_work_dir
 from stockrecon.sinks.snapshots import SnapshotStore
@@ -109,5 +110,11 @@ def repair_ledger_run(spark: SparkSession, root: str) -> DataFrame:
         "table_name", "row_key", "action", "old_value", "new_value")
 
 
+def resync_placeholders_run(spark: SparkSession, root: str) -> DataFrame:
+    """Give every open line a placeholder of its own for what it still awaits; one row per changed item."""
+    return accepted(resync_placeholders(loaded_store(spark, root, "resync"))).decisions.select(
+        "item_id", "line_id", "action", "old_qty", "new_qty")
+
+
 def audit_of(store: SnapshotStore, run_id: str) -> DataFrame:
     return store.read_audit().where(F.col("run_id") == run_id)

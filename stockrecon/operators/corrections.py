@@ -23,6 +23,12 @@ def _replace(df: DataFrame, changes: dict[str, Column]) -> DataFrame:
     return df.select(*[changes[c].alias(c) if c in changes else F.col(c) for c in df.columns])
 
 
+def set_column(df: DataFrame, key: str, column: str, values: DataFrame) -> DataFrame:
+    """Give ``column`` its new value, null included, in the rows that ``values`` (``_key``, ``_new``) names."""
+    new = F.when(F.col("_key").isNotNull(), F.col("_new").cast(df.schema[column].dataType)).otherwise(F.col(column))
+    return df.join(values, F.col(key) == F.col("_key"), "left").withColumn(column, new).select(*df.columns)
+
+
 def delete_placeholders(items: DataFrame, plan: DataFrame, key: str = "item_id") -> DataFrame:
     """Remove each planned item (plan column ``key``)."""
     ids = plan.select(F.col(key).alias("_del")).where(F.col("_del").isNotNull()).distinct()

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from stockrecon.functions.predicates import is_finalized, is_zero
 from stockrecon.model import ITEMS, LINES, ORDERS, Ledger
-from stockrecon.operators.corrections import delete_placeholders
+from stockrecon.operators.corrections import delete_placeholders, set_column
 from stockrecon.plans.runs import (
     APPLIED,
     EMPTY,
@@ -61,16 +61,10 @@ def _of(changes: DataFrame, table: str) -> DataFrame:
     return changes.where(F.col("table_name") == table).select(F.col("row_key").alias("_key"), F.col("new_value").alias("_new"))
 
 
-def _set(df: DataFrame, key: str, column: str, values: DataFrame) -> DataFrame:
-    """Give ``column`` its new value, null included, in the rows that ``values`` names."""
-    new = F.when(F.col("_key").isNotNull(), F.col("_new").cast(df.schema[column].dataType)).otherwise(F.col(column))
-    return df.join(values, F.col(key) == F.col("_key"), "left").withColumn(column, new).select(*df.columns)
-
-
 def apply_repair(ledger: Ledger, changes: DataFrame) -> Ledger:
     return Ledger(
-        orders=_set(ledger.orders, "order_id", "finalized_count", _of(changes, ORDERS)),
-        lines=_set(ledger.lines, "line_id", "placeholder_id", _of(changes, LINES)),
+        orders=set_column(ledger.orders, "order_id", "finalized_count", _of(changes, ORDERS)),
+        lines=set_column(ledger.lines, "line_id", "placeholder_id", _of(changes, LINES)),
         items=delete_placeholders(ledger.items, _of(changes, ITEMS), "_key"),
     )
 

@@ -49,3 +49,8 @@ def test_store_commands_run_a_verified_finalize(spark, capsys):
     assert SnapshotStore(spark, root).latest_version() == 2
     main(["store", "restore", root, "--version", "1"])
     assert SnapshotStore(spark, root).latest_version() == 3
+    main(["store", "resync", root])
+    main(["store", "repair", root])
+    main(["store", "undo", root, "--source", data_dir("sf0.001")])
+    assert capsys.readouterr().out.count(": applied,") == 3
+    assert SnapshotStore(spark, root).latest_version() == 6
