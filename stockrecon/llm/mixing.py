@@ -13,8 +13,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.window import WindowSpec
 
-from .common import null_safe_hash, packed, small_side, word_count
+from stockrecon.functions.numbering import number_rows
+
+from .common import null_safe_hash, packed, stored, word_count
 
 #: Key ranges per source. A source of three thousand million rows sorts under a million rows a range.
 RANGE_BITS = 12
@@ -26,31 +29,46 @@ def source_targets(sizes: DataFrame, weights: Sequence[float], max_epochs: float
     Sources are ordered by code point, null last, and take the weights in turn.
     Together they get as many words as all sources hold. None gets more than
     `max_epochs` times its size: what it cannot take goes to the others by weight,
-    so the rest share one level of words per weight. The sources that stop are those
-    with the least room per weight, which a running sum over the sorted sources finds.
+    so the rest share one level of words per weight.
     """
-    ranked = sizes.withColumn(
-        "place", F.row_number().over(Window.orderBy(F.col("source").isNull(), "source")) - 1
+    ranked = number_rows(
+        sizes.withColumn("nameless", F.col("source").isNull()), ["nameless", "source"], 0, "place"
     ).withColumn(
         "weight",
         F.element_at(F.array(*[F.lit(float(w)) for w in weights]), (F.col("place") % len(weights) + 1).cast("int")),
     ).withColumn("room", max_epochs * F.col("source_size"))
-    order = Window.orderBy(F.col("room") / F.col("weight"), "place")
-    before = order.rowsBetween(Window.unboundedPreceding, -1)
-    after = order.rowsBetween(Window.currentRow, Window.unboundedFollowing)
-    everything = Window.partitionBy()
-    level = (
-        F.sum("source_size").over(everything) - F.coalesce(F.sum("room").over(before), F.lit(0.0))
-    ) / F.sum("weight").over(after)
-    # The level at the first source that does not stop holds for all later ones.
-    stops = F.col("level") * F.col("weight") >= F.col("room")
+    level = shared_level(ranked)
+    target = F.col("room") if level is None else F.least("room", F.lit(level) * F.col("weight"))
+    return ranked.select("source", "source_size", target.alias("target"))
+
+
+def shared_level(ranked: DataFrame) -> float | None:
+    """Words per weight of the sources that do not reach their room; None if all do.
+
+    The sources that stop at their room are those with the least room per weight.
+    Running sums find where they end: over bands of room per weight (64 for each
+    doubling, so a few thousand at most) and then over the values within a band.
+    """
+    stop = F.col("room") / F.col("weight")
+    sums = [F.sum(name).alias(name) for name in ("room", "weight", "source_size")]
+    stops = ranked.groupBy(stop.alias("stop")).agg(*sums).withColumn("band", F.floor(F.log2(F.col("stop") + 1) * 64))
+
+    def earlier(name: str, window: WindowSpec) -> Column:
+        return F.coalesce(F.sum(name).over(window.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0.0))
+
+    bands, everything = Window.orderBy("band"), Window.partitionBy()
+    rest = stops.groupBy("band").agg(*sums).select(
+        "band",
+        (F.sum("source_size").over(everything) - earlier("room", bands)).alias("words_left"),
+        (F.sum("weight").over(everything) - earlier("weight", bands)).alias("weight_left"),
+    )
+    inside = Window.partitionBy("band").orderBy("stop")
+    # The weight left includes the source's own, whatever rounding does to the difference.
+    level = (F.col("words_left") - earlier("room", inside)) / F.greatest(
+        F.col("weight_left") - earlier("weight", inside), "weight")
     return (
-        ranked.withColumn("level", level)
-        .withColumn("first_free", F.min(F.when(~stops, F.struct(F.col("room") / F.col("weight"), "place", "level")))
-                    .over(everything))
-        .withColumn("target", F.when(F.col("first_free").isNull(), F.col("room"))
-                    .otherwise(F.least("room", F.col("first_free.level") * F.col("weight"))))
-        .select("source", "source_size", "target")
+        stops.join(rest, "band").select("stop", level.alias("level")).where("level < stop")
+        .agg(F.min_by("level", "stop")).first()[0]
     )
 
 
@@ -78,9 +96,9 @@ def mix(
         null_safe_hash(F.col("source")).alias("source_key"),
         F.xxhash64(F.lit(seed), F.col("doc_id")).alias("key"),
     ).withColumn("range", F.shiftright("key", 64 - RANGE_BITS))
-    ranges = keyed.groupBy("source_key", "range").agg(
+    ranges = stored(keyed.groupBy("source_key", "range").agg(
         F.first("source").alias("source"), F.sum("size").alias("range_size")
-    )
+    ))
     sizes = ranges.groupBy("source_key").agg(
         F.first("source").alias("source"), F.sum("range_size").alias("source_size")
     )

@@ -308,6 +308,20 @@ def test_mix_meets_its_targets(spark, nothing):
     assert mixing.mix(nothing).count() == 0
 
 
+def test_targets_of_many_sources_match_a_plain_sharing_out(spark):
+    chance = random.Random(3)
+    sizes = {f"s{k:04}": int(chance.paretovariate(0.6)) - (k % 50 == 0) for k in range(1500)}
+    for weights, most in (((5, 2, 1), 3), ((0.1, 0.7), 1.5), ((1,), 1)):
+        weight = {name: weights[k % len(weights)] for k, name in enumerate(sorted(sizes))}
+        left, share, target = sum(sizes.values()), sum(weight.values()), {}
+        for name in sorted(sizes, key=lambda s: most * sizes[s] / weight[s]):
+            target[name] = min(most * sizes[name], left * weight[name] / share)
+            left, share = left - target[name], max(share - weight[name], 1e-9)
+        table = spark.createDataFrame(list(sizes.items()), "source string, source_size long")
+        found = {r.source: r.target for r in mixing.source_targets(table, weights, most).collect()}
+        assert found == pytest.approx(target, rel=1e-6)
+
+
 def test_shards_are_even_and_stable(docs, nothing):
     rows = sharding.assign_shards(docs).collect()
     by_shard = defaultdict(list)
