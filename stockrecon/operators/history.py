@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockrecon.functions.movements import HOUR_MICROS
+from stockrecon.session import dealt
 from stockrecon.sources.movements import unique_movements
 from stockrecon.sources.runlog import starts
 
@@ -45,37 +46,44 @@ def committed_line_events(run_log: DataFrame, words: tuple[str, ...] = tuple(RUN
     )
 
 
+def with_other_events(received: DataFrame, *others: DataFrame) -> DataFrame:
+    """Receipts and other events of lines as one table; columns that one lacks are null.
+
+    The others are dealt anew before they are stacked. Adaptive execution gives each part
+    of a union tasks by its bytes, so their joins would else run in one or two tasks.
+    """
+    anew = [other.repartition("line_id", "event_at") for other in others]
+    return reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), anew, received)
+
+
 def with_running_totals(events: DataFrame, lines: DataFrame, order: list[str]) -> DataFrame:
     """Events of ``lines`` in time order, with their place, the quantity so far and the line's whole quantity.
 
     ``events`` has line_id, event_at, quantity and the columns of ``order``, which settle
     equal times. Adds the columns of ``lines``, seq (from 1), so_far and whole. Places and
-    sums are worked out within each hour of a line. Only one row per hour meets the
+    sums are worked out within each hour of a line. Only the last row of an hour meets the
     line's other hours, so a line with very many events is spread over tasks. Events
     without a time come first.
     """
     hour = F.coalesce(F.floor(F.unix_micros("event_at") / HOUR_MICROS), F.lit(-1 << 62))
-    timed = events.withColumn("hour", hour)
+    within = Window.partitionBy("line_id", "hour").orderBy("event_at", *order)
+    so_far = F.coalesce(F.sum("quantity").over(within.rowsBetween(Window.unboundedPreceding, 0)), F.lit(0))
+    placed = dealt(events.withColumn("hour", hour), "line_id", "hour").withColumns(
+        {"place": F.row_number().over(within), "within": so_far, "last": F.lead("line_id").over(within).isNull()})
     line = Window.partitionBy("line_id")
     earlier = line.orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
     hours = (
-        timed.groupBy("line_id", "hour").agg(F.count(F.lit(1)).alias("events"), F.sum("quantity").alias("quantity"))
-        .join(lines, "line_id")
+        dealt(placed.where("last").select("line_id", "hour", "place", "within"), "line_id").join(lines, "line_id")
         .select(
-            *lines.columns, "hour", F.coalesce(F.sum("events").over(earlier), F.lit(0)).alias("events_before"),
-            F.coalesce(F.sum("quantity").over(earlier), F.lit(0)).alias("quantity_before"),
-            F.coalesce(F.sum("quantity").over(line), F.lit(0)).cast(TOTAL).alias("whole"))
+            *lines.columns, "hour", F.coalesce(F.sum("place").over(earlier), F.lit(0)).alias("events_before"),
+            F.coalesce(F.sum("within").over(earlier), F.lit(0)).alias("quantity_before"),
+            F.coalesce(F.sum("within").over(line), F.lit(0)).cast(TOTAL).alias("whole"))
     )
-    within = Window.partitionBy("line_id", "hour").orderBy("event_at", *order)
-    so_far = F.coalesce(F.sum("quantity").over(within.rowsBetween(Window.unboundedPreceding, 0)), F.lit(0))
     return (
-        # Dealt by hour too: the events may come in dealt by line alone.
-        timed.repartition("line_id", "hour")
-        .withColumns({"place": F.row_number().over(within), "within": so_far})
-        .join(hours, ["line_id", "hour"])
+        placed.join(hours, ["line_id", "hour"])
         .withColumn("seq", F.col("events_before") + F.col("place"))
         .withColumn("so_far", (F.col("quantity_before") + F.col("within")).cast(TOTAL))
-        .drop("hour", "place", "within", "events_before", "quantity_before")
+        .drop("hour", "place", "within", "last", "events_before", "quantity_before")
     )
 
 
@@ -94,9 +102,7 @@ def line_history(
     entered = known.join(orders.select("order_id", F.col("created_at").alias("event_at")), "order_id").where(
         "event_at IS NOT NULL").select("line_id", "event_at", F.lit("entered").alias("event"))
     received = of_line(receipts(movements)).withColumn("event", F.lit("received"))
-    events = reduce(
-        lambda one, other: one.unionByName(other, allowMissingColumns=True),
-        [received, entered, of_line(committed_line_events(run_log))])
+    events = with_other_events(received, entered, of_line(committed_line_events(run_log)))
     return with_running_totals(events, known.select("line_id"), ["event", "transaction_id", "run_name"]).select(
         "line_id", F.col("seq").cast("bigint").alias("seq"), "event", "event_at", "transaction_id", "run_name", "quantity",
         F.col("so_far").alias("received_so_far"))
@@ -112,7 +118,7 @@ def early_finalization_audit(run_log: DataFrame, lines: DataFrame, movements: Da
     finalized = committed_line_events(run_log, ("FINALIZED",)).drop("event")
     ordered = lines.where("ordered_qty IS NOT NULL").select("line_id", "order_id", "ordered_qty", "finalized").join(
         finalized.select("line_id").distinct(), "line_id", "left_semi")
-    events = receipts(movements).where("event_at IS NOT NULL").drop("transaction_id").unionByName(finalized, allowMissingColumns=True)
+    events = with_other_events(receipts(movements).where("event_at IS NOT NULL").drop("transaction_id"), finalized)
     then = F.col("so_far")
     # Receipts have no run name, so they sort before runs of the same time.
     return with_running_totals(events, ordered, ["run_name"]).where("run_name IS NOT NULL").where(then < F.col("ordered_qty")).select(

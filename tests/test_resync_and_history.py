@@ -106,6 +106,15 @@ def test_history_of_lines(spark):
     assert line_history(orders, lines.limit(0), movements, log).isEmpty()
 
 
+def test_history_is_dealt_to_all_tasks(spark):
+    orders = spark.createDataFrame([(1, at(0))], "order_id long, created_at timestamp")
+    lines = spark.createDataFrame([line(k, 1, None, 0, 5, 5) for k in range(200)], struct_type(LINES))
+    movements = spark.createDataFrame([receipt(k, k, 1, at(1)) for k in range(200)], struct_type(MOVEMENTS))
+    per_task = line_history(orders, lines, movements, _log(spark, ("a", at(2), "COMMIT"))).groupBy(F.spark_partition_id()).count()
+    counts = [r["count"] for r in per_task.collect()]
+    assert sum(counts) == 400 and max(counts) < 200
+
+
 def test_early_finalizations_match_plain_sums(spark):
     chance = random.Random(5)
     receipts = [  # line 1 has a third of all receipts; some fall on the very time of a run
