@@ -26,6 +26,7 @@ from stockrecon.functions.movements import utc_date
 from stockrecon.model import Ledger
 from stockrecon.operators.checks import OLDER_POLICIES, ZERO_PLACEHOLDER, guard_decisions
 from stockrecon.operators.selections import current_rule_pairs, order_numbers
+from stockrecon.session import dealt
 
 
 def count_if(cond: Column) -> Column:
@@ -504,21 +505,22 @@ def order_finalization_progress(ledger: Ledger) -> DataFrame:
 
     ``ready_share`` is the share of open lines the current rule would
     finalize (null for an order with no open lines). Lines are aggregated per
-    order before the join, so a blanket order costs one row per task.
+    order before the join, so a blanket order costs one row per task. Only open
+    lines with a placeholder meet the items; the others, half of all lines or
+    more, would gather in one task for want of a key.
     """
-    zero = ledger.items.where(is_zero()).select(F.col("item_id").alias("_z")).distinct()
-    lines = ledger.lines.select("line_id", "order_id", "placeholder_id", "finalized",
-                                "ordered_qty", "received_qty")
-    lz = lines.join(zero, lines.placeholder_id == zero._z, "left")
-    per_order = lz.groupBy("order_id").agg(
+    per_order = ledger.lines.groupBy("order_id").agg(
         F.count(F.lit(1)).cast("bigint").alias("lines"),
         count_if(is_finalized()).alias("finalized_lines"),
         count_if(is_open()).alias("open_lines"),
         count_if(F.col("received_qty") >= F.col("ordered_qty")).alias("fully_received_lines"),
-        count_if(is_open() & F.col("_z").isNotNull()).alias("ready_lines"),
     )
-    orders = ledger.orders.select("order_id", "order_number", "finalized_count")
-    j = orders.join(per_order, "order_id", "left")
+    linked = ledger.lines.where(is_open() & F.col("placeholder_id").isNotNull()).select("order_id", "placeholder_id")
+    zero = ledger.items.where(is_zero()).select("item_id")
+    ready = linked.join(zero, F.col("placeholder_id") == F.col("item_id"), "left_semi").groupBy("order_id").agg(
+        F.count(F.lit(1)).cast("bigint").alias("ready_lines"))
+    orders = dealt(ledger.orders.select("order_id", "order_number", "finalized_count"), "order_id")
+    j = orders.join(per_order, "order_id", "left").join(ready, "order_id", "left")
     zero_l = F.lit(0).cast("bigint")
     out = j.select(
         "order_id", "order_number", "finalized_count",
