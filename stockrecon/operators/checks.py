@@ -29,6 +29,7 @@ from stockrecon.operators.selections import (
     limited,
     order_numbers,
     remaining,
+    with_linked_items,
 )
 
 ANY_RECEIPT = "any_receipt"
@@ -183,9 +184,7 @@ def line_status(
         F.col("on_order").alias("item_on_order"),
         "item_qty",
     )
-    joined = lines.join(order_numbers(ledger.orders), "order_id", "inner").join(
-        items, F.col("placeholder_id") == F.col("_item"), "left"
-    )
+    joined = with_linked_items(lines, items, "_item").join(order_numbers(ledger.orders), "order_id", "inner")
     link_state = (
         F.when(F.col("placeholder_id").isNull(), F.lit("none"))
         .when(F.col("_item").isNotNull(), F.lit("exists"))

@@ -25,7 +25,7 @@ from stockrecon.functions.predicates import (
 from stockrecon.functions.movements import utc_date
 from stockrecon.model import Ledger
 from stockrecon.operators.checks import OLDER_POLICIES, ZERO_PLACEHOLDER, guard_decisions
-from stockrecon.operators.selections import current_rule_pairs, order_numbers
+from stockrecon.operators.selections import current_rule_pairs, order_numbers, with_linked_items
 from stockrecon.session import dealt
 
 
@@ -427,9 +427,7 @@ def ledger_health_report(ledger: Ledger) -> DataFrame:
     lines = ledger.lines.select(
         "line_id", "order_id", "placeholder_id", "finalized", "ordered_qty", "received_qty"
     )
-    lj = lines.join(order_keys, F.col("order_id") == F.col("_o"), "left").join(
-        items, F.col("placeholder_id") == F.col("_i"), "left"
-    )
+    lj = with_linked_items(lines, items, "_i").join(order_keys, F.col("order_id") == F.col("_o"), "left")
     has_order = F.col("_has_order").isNotNull()
     item_zero = F.col("_i").isNotNull() & (F.col("_iq") == 0)
     line_counts = lj.agg(

@@ -38,6 +38,17 @@ def order_numbers(orders: DataFrame) -> DataFrame:
     return orders.select("order_id", "order_number")
 
 
+def with_linked_items(lines: DataFrame, items: DataFrame, item_id: str) -> DataFrame:
+    """Every line beside the item it links to; item columns are null if there is none.
+
+    Lines without a link, about half of all, stay out of the join: as they have
+    no key, they would all gather in one task.
+    """
+    link = F.col("placeholder_id")
+    linked = lines.where(link.isNotNull()).join(items, link == F.col(item_id), "left")
+    return linked.unionByName(lines.where(link.isNull()), allowMissingColumns=True)
+
+
 def remaining() -> Column:
     """Quantity still outstanding: ordered minus received (null if either is)."""
     return (F.col("ordered_qty") - F.col("received_qty")).alias("remaining")

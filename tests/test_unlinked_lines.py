@@ -5,9 +5,11 @@ from __future__ import annotations
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
+from stockrecon.operators.checks import line_status
 from stockrecon.operators.reports import order_finalization_progress
-from tests.ledger_rows import item, ledger, line, order
+from tests.ledger_rows import d, item, ledger, line, order
 
 
 @pytest.fixture
@@ -27,6 +29,14 @@ def some_ledger(spark):
     return ledger(spark, [order(k, str(k), 0) for k in range(400)], lines, [item(11, 0, 1), item(12, 3, 1)])
 
 
+def test_status_of_unlinked_lines_is_spread(spark, shuffled_joins):
+    rows = line_status(some_ledger(spark)).withColumn("task", F.spark_partition_id())
+    assert max(r["count"] for r in rows.groupBy("task").count().collect()) < 200
+    states = {r.line_id: (r.link_state, r.item_on_order, r.item_qty) for r in rows.collect()}
+    assert len(states) == 404 and states[7] == ("none", None, None)
+    assert [states[k] for k in range(400, 404)] == [("exists", 1, d(0)), ("exists", 1, d(3)), ("missing", None, None), ("exists", 1, d(0))]
+
+
 def test_progress_leaves_unlinked_lines_out_of_joins(spark, shuffled_joins, capsys):
     order_finalization_progress(some_ledger(spark)).explain()
     joins = re.findall(r"SortMergeJoin \[(\w+)#\w+\], \[\w+#\w+\], (\w+)", capsys.readouterr().out)
